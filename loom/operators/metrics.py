@@ -25,13 +25,13 @@ def class_counts(df: DataFrame, by: list[str], label: str = "label", prediction:
         F.explode(
             F.array(
                 F.struct(
-                    F.col(label).cast("int").alias("class_id"),
+                    F.col(label).alias("class_id"),
                     F.lit(1).alias("support"),
                     (F.col(label) == F.col(prediction)).cast("int").alias("tp"),
                     F.lit(0).alias("predicted"),
                 ),
                 F.struct(
-                    F.col(prediction).cast("int").alias("class_id"),
+                    F.col(prediction).alias("class_id"),
                     F.lit(0).alias("support"),
                     F.lit(0).alias("tp"),
                     F.lit(1).alias("predicted"),
