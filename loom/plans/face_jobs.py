@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.arrays import argmax, cross_entropy, softmax_confidence
+from loom.operators import augment as A
 from loom.operators import datasets as D
+from loom.operators.activation_maps import grad_cam, scale_heatmap
 from loom.operators import linear as L
 from loom.operators import metrics as M
 from loom.session import read_table, work_dir
-from loom.sources.pixels import EMOTION_NAMES, emotion_name, parse_pixels, rejected_pixels, usage_split
+from loom.sources.pixels import emotion_name, parse_pixels, rejected_pixels, usage_split
 from loom.sources.sinks import write_by_class
 
 EMOTION_MODEL = "emotion-linear-v1"
@@ -90,16 +92,11 @@ def image_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     write_by_class(emotion_dataset(valid_faces(spark, data_dir)), path)
     images = spark.read.parquet(path).select("row_id", "split", "class_name")
     names = images.where(F.col("split") == "train").select("class_name").distinct()
-    labels = names.select("class_name", (F.row_number().over(_by_name()) - 1).cast("int").alias("folder_label"))
+    by_name = Window.orderBy("class_name")
+    labels = names.select("class_name", (F.row_number().over(by_name) - 1).cast("int").alias("folder_label"))
     return images.join(F.broadcast(labels), "class_name", "left").select("row_id", "split", "class_name", "folder_label")
 
 
-def _by_name():
-    from pyspark.sql import Window
-
-    return Window.orderBy("class_name")
-
-
 def emotion_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = D.class_balance(valid_faces(spark, data_dir), "split", "emotion")
     return balance.select("split", "emotion", emotion_name(F.col("emotion")).alias("class_name"), "n", "imbalance")
@@ -330,4 +327,59 @@ UNION ALL SELECT 'face_pixels', usage, count(*) FROM face_pixels GROUP BY usage
 UNION ALL SELECT 'sign_images', split, count(*) FROM sign_images GROUP BY split
 """
 
-__all__ = ["EMOTION_NAMES"]
+
+
+# ------------------------------------------------------------ activation maps
+
+
+def emotion_grad_cam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min-max scaled class-activation maps of the captured feature maps."""
+    maps = read_table(spark, data_dir, "feature_maps")
+    return scale_heatmap(grad_cam(maps)).select("map_id", "row_id", "target_class", "heatmap")
+
+
+EMOTION_GRAD_CAM_SQL = """
+WITH f AS (
+  SELECT map_id, row_id, target_class, channels AS c, height * width AS hw,
+         list_transform(activations, lambda v: CAST(v AS DOUBLE)) AS a,
+         list_transform(gradients, lambda v: CAST(v AS DOUBLE)) AS g
+  FROM feature_maps),
+al AS (SELECT *, list_transform(range(c), lambda k: list_sum(g[k * hw + 1 : (k + 1) * hw]) / hw) AS alpha FROM f),
+x AS (SELECT map_id, row_id, target_class, unnest(range(hw)) AS j, a, alpha, hw FROM al),
+cam AS (
+  SELECT map_id, row_id, target_class, j,
+         greatest(0.0, list_sum(list_transform(range(len(alpha)), lambda k: alpha[k + 1] * a[k * hw + j + 1]))) AS v
+  FROM x),
+mm AS (SELECT map_id, min(v) AS lo, max(v) AS hi FROM cam GROUP BY map_id)
+SELECT cam.map_id, any_value(row_id) AS row_id, any_value(target_class) AS target_class,
+       list(CASE WHEN hi > lo THEN CAST(floor(255.0 * (v - lo) / (hi - lo)) AS INTEGER) ELSE 0 END ORDER BY j) AS heatmap
+FROM cam JOIN mm USING (map_id) GROUP BY cam.map_id
+"""
+
+
+# ------------------------------------------------------------- augmentation
+
+AUGMENT_EPOCH = 0
+
+
+def affine_augment(spark: SparkSession, data_dir: str, seed=SEED, epoch: int = AUGMENT_EPOCH) -> DataFrame:
+    """Random rotation, shift, shear and zoom of the valid training pictures."""
+    return A.affine_augment(training_faces(spark, data_dir), "pixels", 48, 48, seed, epoch)
+
+
+def color_jitter_augment(spark: SparkSession, data_dir: str, seed=SEED, epoch: int = AUGMENT_EPOCH) -> DataFrame:
+    """Random brightness, contrast, saturation and hue changes of the valid training pictures."""
+    return A.color_jitter_augment(training_faces(spark, data_dir), "pixels", 48 * 48, seed, epoch)
+
+
+def cutout_noise_augment(spark: SparkSession, data_dir: str, seed=SEED, epoch: int = AUGMENT_EPOCH) -> DataFrame:
+    """Random cut-out patches and Gaussian noise on the valid training pictures."""
+    return A.cutout_noise_augment(training_faces(spark, data_dir), "pixels", 48, 48, seed, epoch)
+
+
+def overlay_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each activation map, resized and colour-mapped, blended half and half into its picture."""
+    maps = emotion_grad_cam(spark, data_dir).select("map_id", "row_id", "target_class", F.col("heatmap"))
+    faces = valid_faces(spark, data_dir).select("row_id", "pixels")
+    joined = maps.join(faces, "row_id")
+    return A.overlay_heatmaps(joined, "heatmap", 6, 6, "pixels", 48, 48, 0.5)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,14 +64,18 @@ def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: lis
 
 
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bag-of-words logistic regression fitted on the train split; predicts every test review."""
+    """Multinomial naive Bayes over word counts, fitted on the train split (vocabulary: words
+    of at least two training reviews); predicts every test review.
+
+    Fitting is one distributed counting pass, so it scales with the corpus.
+    """
     rows = reviews(spark, data_dir).select(
         "review_id", "split", binary_label(F.col("label")).cast("int").alias("label"), review_tokens(F.col("text")).alias("tokens")
     )
     train = rows.where(F.col("split") == "train")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0).fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=1e-2)
-    model = lr.fit(vectorizer.transform(train).withColumn("y", F.col("label").cast("double")))
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0).fit(train)
+    bayes = NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial")
+    model = bayes.fit(vectorizer.transform(train).withColumn("y", F.col("label").cast("double")))
     base = work_dir(spark, "fit_sentiment_classifier")
     vectorizer.write().save(os.path.join(base, "vocabulary"))
     model.write().save(os.path.join(base, "weights"))

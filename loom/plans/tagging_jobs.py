@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loom.functions.pos_rules import raw_tokens, tag_tokens
 from loom.functions.text import pad_truncate, render_tagged, tagged_items
 from loom.operators import metrics as M
 from loom.operators import vocab as V
@@ -221,3 +222,10 @@ SELECT r.run, cls AS tag, precision, recall,
        support, a.accuracy
 FROM r JOIN (SELECT run, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy FROM tok GROUP BY run) a USING (run)
 """
+
+
+def tag_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file, line_no, tokens, tags)``: every word and mark of each raw corpus line, tagged by rule."""
+    lines = read_table(spark, data_dir, "corpus_lines")
+    tokens = lines.select("file", "line_no", raw_tokens(F.col("line")).alias("tokens"))
+    return tokens.select("file", "line_no", "tokens", tag_tokens(F.col("tokens")).alias("tags"))
