@@ -71,6 +71,17 @@ def softmax(s: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def targeted_step(x: np.ndarray, grad: np.ndarray, eps: float, clip: tuple[float, float]) -> np.ndarray:
+    """Step against the gradient of the target-class loss: ``clip(x - eps sign(g))``."""
+    return np.clip(x - eps * np.sign(grad), clip[0], clip[1])
+
+
+def untargeted_step(x: np.ndarray, grad: np.ndarray, eps: float) -> np.ndarray:
+    """Step along the gradient in 0..1 space for inputs normalized with mean and std 0.5."""
+    u = np.clip(x * 0.5 + 0.5 + eps * np.sign(grad), 0.0, 1.0)
+    return (u - 0.5) / 0.5
+
+
 def list_matrix(column: pa.Array, width: int) -> np.ndarray:
     """An Arrow list column whose rows all hold ``width`` numbers, as a float64 matrix."""
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -141,7 +152,7 @@ def targeted_sign_step(df: DataFrame, head: LinearHead, pixels: str, target: int
     def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         x = normalized(list_matrix(batch.column(pixels), head.features))
         g = head.loss_gradient(x, np.full(len(x), target, dtype=np.int64))
-        adv = np.clip(x - eps * np.sign(g), clip[0], clip[1])
+        adv = targeted_step(x, g, eps, clip)
         out = {k: batch.column(k) for k in keep}
         out["clean_prediction"] = pa.array(head.predict(x))
         out["adv_prediction"] = pa.array(head.predict(adv))
@@ -160,14 +171,13 @@ def untargeted_sign_steps(df: DataFrame, head: LinearHead, x_col: str, label: st
     def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         x = list_matrix(batch.column(x_col), head.features)
         y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
-        sign = np.sign(head.loss_gradient(x, y))
+        grad = head.loss_gradient(x, y)
         clean = head.predict(x)
         out: dict[str, list] = {k: [] for k in keep}
         out.update(epsilon=[], clean_prediction=[], adv_prediction=[])
         keep_cols = {k: batch.column(k).to_pylist() for k in keep}
         for eps in epsilons:
-            u = np.clip(x * 0.5 + 0.5 + eps * sign, 0.0, 1.0)
-            adv = head.predict((u - 0.5) / 0.5)
+            adv = head.predict(untargeted_step(x, grad, eps))
             for k in keep:
                 out[k].extend(keep_cols[k])
             out["epsilon"].extend([float(eps)] * len(x))

@@ -342,3 +342,22 @@ SELECT p.y AS a, p.x AS b, q.y AS c
 FROM sym p JOIN sym q ON p.x = q.x AND p.y < q.y
 WHERE EXISTS (SELECT 1 FROM sym r WHERE r.x = p.y AND r.y = q.y)
 """
+
+
+def edge_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file, line_no, line)`` of every edge-list line that gives no edge."""
+    return rejected_edge_lines(edge_lines(spark, data_dir)).select("file", "line_no", "line")
+
+
+def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(degree, nodes)``: how many nodes have each degree, the shape that thresholds cut."""
+    degrees = G.node_degrees(graph_edges(spark, data_dir))
+    return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("nodes"))
+
+
+EDGE_LINE_QUARANTINE_SQL = r"""
+SELECT file, line_no, line FROM edge_lines
+WHERE TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 1) AS BIGINT) IS NULL
+   OR TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 2) AS BIGINT) IS NULL
+"""
+DEGREE_HISTOGRAM_SQL = _EDGES_SQL + "SELECT degree, count(*) AS nodes FROM deg GROUP BY degree"
