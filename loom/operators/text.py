@@ -33,26 +33,18 @@ def word_cooccurrence(lines: DataFrame, line_col: str = "line", tokenizer=unicod
     per_term = terms.select("terms", F.posexplode_outer("terms").alias("i", "t"))
     k = F.size("terms")
     later = F.slice(F.col("terms"), F.col("i") + 2, F.greatest(k - F.col("i") - 1, F.lit(0)))
-    cross = F.transform(
-        later,
-        lambda u: F.struct(
-            F.col("t.w").alias("word1"), u["w"].alias("word2"), (F.col("t.c") * u["c"]).alias("n")
-        ),
+    # Pairs of a term with each later term: a plain explode, so the product below is
+    # ordinary generated code rather than a lambda per element.
+    cross = per_term.select("t", F.explode_outer(later).alias("u")).where(F.col("u").isNotNull()).select(
+        F.col("t.w").alias("word1"), F.col("u.w").alias("word2"), (F.col("t.c") * F.col("u.c")).alias("n")
     )
-    self_pair = F.when(
-        F.col("t.c") >= 2,
-        F.array(
-            F.struct(
-                F.col("t.w").alias("word1"),
-                F.col("t.w").alias("word2"),
-                (F.col("t.c") * (F.col("t.c") - 1) / 2).cast("long").alias("n"),
-            )
-        ),
-    ).otherwise(F.array().cast("array<struct<word1:string,word2:string,n:bigint>>"))
-    pairs = per_term.select(F.explode(F.concat(self_pair, cross)).alias("p"))
-    return pairs.groupBy(F.col("p.word1").alias("word1"), F.col("p.word2").alias("word2")).agg(
-        F.sum("p.n").cast("long").alias("n")
+    self_pairs = per_term.where(F.col("t.c") >= 2).select(
+        F.col("t.w").alias("word1"),
+        F.col("t.w").alias("word2"),
+        (F.col("t.c") * (F.col("t.c") - 1) / 2).cast("long").alias("n"),
     )
+    pairs = cross.unionByName(self_pairs)
+    return pairs.groupBy("word1", "word2").agg(F.sum("n").cast("long").alias("n"))
 
 
 def top_pairs(pairs: DataFrame, k: int = 20) -> DataFrame:

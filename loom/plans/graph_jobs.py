@@ -110,7 +110,9 @@ def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     ``key value`` text report), ``trace/`` (the stage listing as text, in order)
     and ``quarantine/`` (lines that give no edge, with file and line number).
     """
-    graph = G.HeavyGraph(undirected_edges(lines))
+    # Four outputs read the same edges: checkpoint them once (to the shared checkpoint
+    # folder) so the lines are parsed and de-duplicated a single time.
+    graph = G.HeavyGraph(undirected_edges(lines).checkpoint())
     paths = {name: os.path.join(out_dir, name) for name in ("triangles", "summary", "trace", "quarantine")}
     write_triples(graph.triangles(), paths["triangles"])
     summary = triangle_summary_of(graph)

@@ -49,16 +49,18 @@ def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: lis
         binary_label(F.col("label")).cast("int").alias("label"),
         F.filter(review_tokens(F.col("text")), lambda t: ~t.isin(*stop) if stop else F.lit(True)).alias("tokens"),
     )
-    split = D.exact_split(pooled, "review_id", [0.7, 0.15, 0.15], ["train", "val", "test"], seed, col="split")
+    split = D.exact_split(pooled, "review_id", [0.7, 0.15, 0.15], ["train", "val", "test"], seed, col="split").checkpoint()
     positions = V.token_positions(split, "review_id", "tokens", ("split",))
-    vocab = V.build_vocab(positions.where(F.col("split") == "train"), "review_id", ties="alpha", start=1)
+    base = work_dir(spark, "review_sentiment_dataset")
+    V.build_vocab(positions.where(F.col("split") == "train"), "review_id", ties="alpha", start=1).write.parquet(
+        os.path.join(base, "vocabulary")
+    )
+    vocab = spark.read.parquet(os.path.join(base, "vocabulary"))
     encoded = V.encode(positions.select("review_id", "position", "token"), vocab, "review_id", unknown=0, out="ids")
     dataset = split.join(encoded.select("review_id", "ids"), "review_id", "left").select(
         "review_id", "split", "label",
         pad_truncate(F.coalesce(F.col("ids"), F.array().cast("array<int>")), SEQ_LEN, 0).alias("input_ids"),
     )
-    base = work_dir(spark, "review_sentiment_dataset")
-    vocab.write.parquet(os.path.join(base, "vocabulary"))
     dataset.write.partitionBy("split").parquet(os.path.join(base, "splits"))
     return spark.read.parquet(os.path.join(base, "splits")).select("review_id", "split", "label", "input_ids")
 

@@ -16,6 +16,7 @@ from loom.functions.pos_rules import raw_tokens, tag_tokens
 from loom.functions.text import pad_truncate, render_tagged, tagged_items
 from loom.operators import metrics as M
 from loom.operators import vocab as V
+from loom.operators.subwords import build_subword_vocab, subword_encode
 from loom.session import read_table, work_dir
 
 MAX_LEN = 64
@@ -76,10 +77,10 @@ def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_sentences(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def encoded_sentences(spark: SparkSession, data_dir: str, words: DataFrame | None = None, tags: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Word- and tag-encoded sentences of every split, with the two indexes."""
-    words = token_vocabulary(spark, data_dir)
-    tags = tag_index(spark, data_dir)
+    words = token_vocabulary(spark, data_dir) if words is None else words
+    tags = tag_index(spark, data_dir) if tags is None else tags
     items = item_rows(spark, data_dir)
     word_ids = V.encode(
         items.select("sent_id", "split", "position", F.col("word").alias("token")),
@@ -94,11 +95,18 @@ def encoded_sentences(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def pos_tagging_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed-length ids per sentence; also writes both indexes, the quarantine and each split."""
-    both, words, tags = encoded_sentences(spark, data_dir)
+    """Fixed-length ids per sentence; also writes both indexes, the quarantine and each split.
+
+    The indexes are written first and read back for encoding, and the encoded
+    sentences are checkpointed, so each stage runs once for all outputs.
+    """
     base = work_dir(spark, "pos_tagging_dataset")
-    words.write.parquet(os.path.join(base, "word_index"))
-    tags.write.parquet(os.path.join(base, "tag_index"))
+    token_vocabulary(spark, data_dir).write.parquet(os.path.join(base, "word_index"))
+    tag_index(spark, data_dir).write.parquet(os.path.join(base, "tag_index"))
+    words = spark.read.parquet(os.path.join(base, "word_index"))
+    tags = spark.read.parquet(os.path.join(base, "tag_index"))
+    both, _, _ = encoded_sentences(spark, data_dir, words, tags)
+    both = both.checkpoint()
     both.where(F.col("_unknown") > 0).select("sent_id", "split", F.col("_unknown").alias("unknown_tags")).write.parquet(
         os.path.join(base, "quarantine")
     )
@@ -229,3 +237,17 @@ def tag_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "corpus_lines")
     tokens = lines.select("file", "line_no", raw_tokens(F.col("line")).alias("tokens"))
     return tokens.select("file", "line_no", "tokens", tag_tokens(F.col("tokens")).alias("tags"))
+
+
+def pos_subword_dataset(spark: SparkSession, data_dir: str, vocab_size: int = 8000) -> DataFrame:
+    """Subword ids, attention mask, word index and word-aligned tag labels (length 64) for
+    every sentence; writes the subword vocabulary and leaves out sentences with unknown tags."""
+    both, _, _ = encoded_sentences(spark, data_dir)
+    train_words = item_rows(spark, data_dir).where(F.col("split") == "train").select("word")
+    vocab = build_subword_vocab(train_words, vocab_size)
+    base = work_dir(spark, "pos_subword_dataset")
+    vocab.write.parquet(os.path.join(base, "subword_vocabulary"))
+    pieces = {r["piece"]: r["piece_id"] for r in spark.read.parquet(os.path.join(base, "subword_vocabulary")).toLocalIterator()}
+    sentences = parsed_sentences(spark, data_dir).select("sent_id", "tokens")
+    rows = both.where(F.col("_unknown") == 0).select("sent_id", "split", F.col("tag_ids")).join(sentences, "sent_id")
+    return subword_encode(rows, pieces, MAX_LEN)
