@@ -28,6 +28,12 @@ def review_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(REVIEW_TOKEN), 0)
 
 
+def clean_tokens(text: Column, stop_words: list[str]) -> Column:
+    """Review tokens without the given (lower-case) stop words; repeats are kept."""
+    tokens = review_tokens(text)
+    return F.filter(tokens, lambda t: ~t.isin(*stop_words)) if stop_words else tokens
+
+
 def whitespace_items(text: Column) -> Column:
     """Non-empty pieces of ``text`` split on runs of ASCII whitespace."""
     return F.filter(F.split(text, ASCII_SPACE_RUN, -1), lambda x: x != "")

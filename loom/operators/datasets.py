@@ -40,8 +40,15 @@ def exact_split(df: DataFrame, id_col: str, fractions: list[float], names: list[
     return ranked.withColumn(col, part).drop("_r")
 
 
+def shuffled_order(seed, epoch: int, id_col: str) -> list[Column]:
+    """A fresh pseudo-random order for every epoch: hash order of ``seed:epoch``."""
+    return hash_order(f"{seed}:{epoch}", id_col)
+
+
 def assign_batches(df: DataFrame, order: list[Column], size: int) -> DataFrame:
-    """Adds ``batch`` and ``position``: consecutive batches of ``size`` rows in ``order``."""
+    """Adds ``batch`` and ``position``: consecutive batches of ``size`` rows in ``order``
+    (the row order for an unshuffled loader, ``shuffled_order`` for a shuffled one);
+    the last batch may be short."""
     ranked = global_rank(df, order, "_r")
     r = F.col("_r") - 1
     return ranked.withColumn("batch", F.floor(r / size).cast("int")).withColumn(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,14 @@ def fit_logistic(
     return lr.fit(data)
 
 
+def fit_multilayer(train: DataFrame, features: str, label: str, hidden: list[int], classes: int, max_iter: int = 200, seed: int = 17):
+    """A multi-layer perceptron head (sigmoid hidden layers, softmax output) trained with L-BFGS."""
+    data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
+    width = data.first()["features"].size
+    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[width, *hidden, classes], maxIter=max_iter, seed=seed)
+    return mlp.fit(data)
+
+
 def predict_logistic(model: LogisticRegressionModel, df: DataFrame, features: str, keep: list[str]) -> DataFrame:
     """``keep + [prediction int]`` for each row."""
     data = df.select(*keep, array_to_vector(F.col(features)).alias("features"))

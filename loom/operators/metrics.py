@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loom.functions.arrays import cross_entropy
+
 
 def _ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, 0 when the denominator is 0."""
@@ -102,3 +104,13 @@ def confusion_matrix(df: DataFrame, by: list[str], classes: Column, label: str =
         F.col("prediction").cast("int").alias("prediction"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
+
+
+def mean_cross_entropy(df: DataFrame, scores: str, label: str, weight: str | None = None, ignore: int = -100) -> DataFrame:
+    """One row ``(n, loss)``: ``sum(w * -log softmax(scores)[label]) / sum(w)`` over rows whose
+    label is not ``ignore`` (all weights 1 without ``weight``)."""
+    kept = df.where(F.col(label).isNotNull() & (F.col(label) != ignore))
+    w = F.col(weight) if weight else F.lit(1.0)
+    nll = cross_entropy(F.col(scores), F.col(label))
+    agg = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(w * nll).alias("_num"), F.sum(w).alias("_den"))
+    return agg.select(F.col("n").cast("long"), F.when(F.col("_den") > 0, F.col("_num") / F.col("_den")).alias("loss"))

@@ -26,17 +26,26 @@ def cubic(t: np.ndarray, a: float = CUBIC_A) -> np.ndarray:
     return np.where(t <= 1, near, np.where(t < 2, far, 0.0))
 
 
+def triangle(t: np.ndarray) -> np.ndarray:
+    """The linear (bilinear when applied on both axes) kernel."""
+    return np.clip(1.0 - np.abs(t), 0.0, None)
+
+
+KERNELS = {"bicubic": (cubic, 2.0), "bilinear": (triangle, 1.0)}
+
+
 @lru_cache(maxsize=256)
-def resample_matrix(src: int, dst: int) -> np.ndarray:
+def resample_matrix(src: int, dst: int, method: str = "bicubic") -> np.ndarray:
     """``(dst, src)`` weights mapping a line of ``src`` samples to ``dst`` samples."""
+    kernel, support = KERNELS[method]
     scale = src / dst
     stretch = max(scale, 1.0)
     centre = (np.arange(dst) + 0.5) * scale - 0.5
-    reach = 2.0 * stretch
+    reach = support * stretch
     m = np.zeros((dst, src))
     for i, c in enumerate(centre):
         taps = np.arange(int(np.floor(c - reach)), int(np.ceil(c + reach)) + 1)
-        w = cubic((taps - c) / stretch)
+        w = kernel((taps - c) / stretch)
         total = w.sum()
         if total != 0:
             w = w / total
@@ -44,19 +53,20 @@ def resample_matrix(src: int, dst: int) -> np.ndarray:
     return m
 
 
-def resize_picture(data: np.ndarray, height: int, width: int, size: int, channels: int = 3) -> np.ndarray:
+def resize_picture(data: np.ndarray, height: int, width: int, size: int, channels: int = 3, method: str = "bicubic") -> np.ndarray:
     """One interleaved picture to ``size x size``, rounded and clipped to 0..255."""
     img = data.reshape(height, width, channels).astype(np.float64)
     if height == size and width == size:
         return data.astype(np.int32)
-    rows = resample_matrix(height, size)
-    cols = resample_matrix(width, size)
+    rows = resample_matrix(height, size, method)
+    cols = resample_matrix(width, size, method)
     out = np.einsum("ih,hwc,jw->ijc", rows, img, cols)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.int32).reshape(-1)
 
 
-def resize_images(df: DataFrame, size: int, data: str, height: str, width: str, keep: list[str], keep_types: str) -> DataFrame:
-    """Adds ``data`` resized to ``size x size`` (3 interleaved channels in and out)."""
+def resize_images(df: DataFrame, size: int, data: str, height: str, width: str, keep: list[str], keep_types: str, method: str = "bicubic") -> DataFrame:
+    """Adds ``data`` resized to ``size x size`` (3 interleaved channels in and out) by
+    ``'bicubic'`` or ``'bilinear'`` resampling."""
 
     def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         hs = batch.column(height).to_numpy(zero_copy_only=False)
@@ -66,7 +76,7 @@ def resize_images(df: DataFrame, size: int, data: str, height: str, width: str,
         values = pictures.values.to_numpy(zero_copy_only=False)
         out = np.empty((batch.num_rows, size * size * 3), dtype=np.int32)
         for i in range(batch.num_rows):
-            out[i] = resize_picture(values[offsets[i]:offsets[i + 1]], int(hs[i]), int(ws[i]), size)
+            out[i] = resize_picture(values[offsets[i]:offsets[i + 1]], int(hs[i]), int(ws[i]), size, method=method)
         cols = {k: batch.column(k) for k in keep}
         offsets_out = pa.array(np.arange(0, out.size + 1, size * size * 3, dtype=np.int32))
         cols["data"] = pa.ListArray.from_arrays(offsets_out, pa.array(out.reshape(-1), type=pa.int32()))
