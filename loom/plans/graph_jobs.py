@@ -46,19 +46,32 @@ def heavy_hitter_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.HeavyGraph(graph_edges(spark, data_dir)).triangles()
 
 
-def triangle_summary_of(graph: G.HeavyGraph) -> DataFrame:
-    """One row: edges, threshold, heavy_nodes, heavy_edges, wedges, triangles."""
+def triangle_summary_of(graph: G.HeavyGraph, triangles: DataFrame | None = None) -> DataFrame:
+    """One row: edges, threshold, heavy_nodes, heavy_edges, wedges, triangles.
+
+    Heavy edges and wedges come from one aggregate of per-node heavy out-degrees;
+    wedges are counted as ``sum k(k-1)/2`` without being listed.
+    """
     spark = graph.edges.sparkSession
+    triangles = graph.triangles() if triangles is None else triangles
+
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()
 
+    per_node = graph.heavy_edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
+    arms = per_node.agg(
+        F.struct(
+            F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("heavy_edges"),
+            F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("wedges"),
+        )
+    ).scalar()
     return spark.range(1).select(
         G.edge_count(graph.edges).cast("long").alias("edges"),
         F.coalesce(graph.threshold.cast("long"), F.lit(0)).alias("threshold"),
         count(graph.heavy).cast("long").alias("heavy_nodes"),
-        count(graph.heavy_edges).cast("long").alias("heavy_edges"),
-        G.wedge_count(graph.heavy_edges).alias("wedges"),
-        count(graph.triangles()).cast("long").alias("triangles"),
+        arms["heavy_edges"].alias("heavy_edges"),
+        arms["wedges"].alias("wedges"),
+        count(triangles).cast("long").alias("triangles"),
     )
 
 
@@ -69,8 +82,9 @@ def triangle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACE_STAGES = ["edge", "degree", "heavy_node", "heavy_edge", "wedge_arm_ab", "wedge_arm_ac", "wedge", "closing_edge", "triangle"]
 
 
-def triangle_trace_of(graph: G.HeavyGraph) -> DataFrame:
+def triangle_trace_of(graph: G.HeavyGraph, triangles: DataFrame | None = None) -> DataFrame:
     """``(stage, a, b, c)`` rows of every stage, ordered by stage then a, b, c."""
+    triangles = graph.triangles() if triangles is None else triangles
     null = F.lit(None).cast("long")
 
     def stage(name: str, df: DataFrame, a: str, b: str | None = None, c: str | None = None) -> DataFrame:
@@ -90,7 +104,7 @@ def triangle_trace_of(graph: G.HeavyGraph) -> DataFrame:
         stage("wedge_arm_ac", graph.heavy_edges, "src", "dst"),
         stage("wedge", graph.wedges(), "a", "b", "c"),
         stage("closing_edge", graph.edges, "src", "dst"),
-        stage("triangle", graph.triangles(), "a", "b", "c"),
+        stage("triangle", triangles, "a", "b", "c"),
     ]
     trace = parts[0]
     for part in parts[1:]:
@@ -113,16 +127,19 @@ def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     # Four outputs read the same edges: checkpoint them once (to the shared checkpoint
     # folder) so the lines are parsed and de-duplicated a single time.
     graph = G.HeavyGraph(undirected_edges(lines).checkpoint())
+    # Heavy edges feed the wedges, the counts and the trace; at most about 2m of them.
+    graph.heavy_edges = graph.heavy_edges.checkpoint()
     paths = {name: os.path.join(out_dir, name) for name in ("triangles", "summary", "trace", "quarantine")}
     write_triples(graph.triangles(), paths["triangles"])
-    summary = triangle_summary_of(graph)
+    triangles = read_triples(lines.sparkSession, paths["triangles"])
+    summary = triangle_summary_of(graph, triangles)
     report = summary.select(
         F.explode(
             F.array(*[F.concat_ws(" ", F.lit(c), F.col(c).cast("string")) for c in summary.columns])
         ).alias("line")
     )
     write_lines(report, paths["summary"])
-    trace = triangle_trace_of(graph).select(
+    trace = triangle_trace_of(graph, triangles).select(
         F.concat_ws(" ", "stage", F.col("a").cast("string"), F.col("b").cast("string"), F.col("c").cast("string")).alias("line")
     )
     write_lines(trace, paths["trace"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import text as T
-from loom.session import read_table, work_dir
+from loom.session import read_table, spread, work_dir
 from loom.sources.json_lines import extract_field, parse_records, print_schema_tree, schema_inventory
 from loom.sources.sinks import write_lines
 
@@ -38,15 +38,15 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.word_cooccurrence(corpus_lines(spark, data_dir))
+    return T.word_cooccurrence(spread(corpus_lines(spark, data_dir)))
 
 
 def cooccurrence_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.top_pairs(T.word_cooccurrence(corpus_lines(spark, data_dir)), 20)
+    return T.top_pairs(T.word_cooccurrence(spread(corpus_lines(spark, data_dir))), 20)
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "json_records")
+    return spread(read_table(spark, data_dir, "json_records"))
 
 
 def json_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
