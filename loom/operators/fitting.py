@@ -23,11 +23,12 @@ def fit_logistic(
     weight: str | None = None,
     max_iter: int = 100,
     reg: float = 1e-3,
+    standardize: bool = False,
 ) -> LogisticRegressionModel:
     """Multinomial logistic regression on an ``array<double>`` feature column."""
     data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"), *([weight] if weight else []))
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=standardize
     )
     if weight:
         lr.setWeightCol(weight)

@@ -60,7 +60,9 @@ def resize_picture(data: np.ndarray, height: int, width: int, size: int, channel
         return data.astype(np.int32)
     rows = resample_matrix(height, size, method)
     cols = resample_matrix(width, size, method)
-    out = np.einsum("ih,hwc,jw->ijc", rows, img, cols)
+    # Rows first, then columns: two small contractions instead of one five-index one.
+    tall = np.tensordot(rows, img, axes=(1, 0))
+    out = np.tensordot(tall, cols, axes=(1, 1)).transpose(0, 2, 1)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.int32).reshape(-1)
 
 

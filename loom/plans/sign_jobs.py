@@ -16,6 +16,7 @@ from loom.operators import fitting as FT
 from loom.operators import linear as L
 from loom.operators import metrics as M
 from loom.operators.datasets import uniform_draw
+from loom.operators.encoders import encode_pictures
 from loom.operators.resize import resize_images
 from loom.session import read_table, work_dir
 from loom.sources.images import channel_first, luma, mirror, rgb_data, usable_images
@@ -107,3 +108,25 @@ def fit_sign_head(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(base, "predictions")
     preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
     return spark.read.parquet(path)
+
+
+TRANSFER_SIZE = 224
+
+
+def sign_transfer_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pictures resized to 224 x 224, encoded once by the frozen encoder, and a logistic
+    head fitted on the training features; predicts every usable test picture."""
+    resized = resize_images(
+        usable_signs(spark, data_dir), TRANSFER_SIZE, "rgb", "height", "width",
+        ["image_id", "split", "class_id"], "image_id long, split string, class_id int",
+    )
+    encoded = encode_pictures(resized, "data", TRANSFER_SIZE, ["image_id", "split", "class_id"], "image_id long, split string, class_id int")
+    base = work_dir(spark, "sign_transfer_head")
+    encoded.write.parquet(os.path.join(base, "features"))
+    features = spark.read.parquet(os.path.join(base, "features"))
+    model = FT.fit_logistic(features.where(F.col("split") == "train"), "features", "class_id", max_iter=100, reg=1e-3)
+    FT.save_weights(model, base)
+    preds = FT.predict_logistic(model, features.where(F.col("split") == "test"), "features", ["image_id", "class_id"])
+    path = os.path.join(base, "predictions")
+    preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
+    return spark.read.parquet(path)

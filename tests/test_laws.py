@@ -108,3 +108,10 @@ def test_robustness_at_zero_epsilon_is_clean_accuracy(spark, mid_dir):
     assert sorted(rows) == sign_jobs.EPSILONS
     assert len({r["n"] for r in rows.values()}) == 1
     assert rows[0.0]["accuracy"] >= rows[0.1]["accuracy"]
+
+
+def test_transfer_head_on_frozen_features(spark, mid_dir):
+    rows = sign_jobs.sign_transfer_head(spark, mid_dir)
+    test_rows = sign_jobs.usable_signs(spark, mid_dir).where(F.col("split") == "test").count()
+    assert rows.count() == test_rows
+    assert rows.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] >= 0.6
