@@ -130,3 +130,16 @@ def sign_transfer_head(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(base, "predictions")
     preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
     return spark.read.parquet(path)
+
+
+GRAYSCALE_SIGN_IMAGES_SQL = """
+SELECT image_id, image.height AS height, image.width AS width,
+       CASE WHEN image.channels = 1 THEN list_transform(image.data, lambda v: CAST(v AS DOUBLE))
+            ELSE list_transform(range(image.height * image.width), lambda p:
+                   0.299::DOUBLE * image.data[p * image.channels + 1]
+                 + 0.587::DOUBLE * image.data[p * image.channels + 2]
+                 + 0.114::DOUBLE * image.data[p * image.channels + 3]) END AS gray
+FROM sign_images
+WHERE image IS NOT NULL AND image.data IS NOT NULL AND image.height > 0 AND image.width > 0
+  AND image.channels IN (1, 3, 4) AND len(image.data) = image.height * image.width * image.channels
+"""

@@ -192,16 +192,31 @@ SELECT split, tag, n, n / sum(n) OVER (PARTITION BY split) AS share,
        CAST(row_number() OVER (PARTITION BY split ORDER BY n DESC, tag) AS INTEGER) AS rank
 FROM (SELECT split, tag, count(*) AS n FROM it GROUP BY ALL)
 """
-TOKEN_VOCABULARY_SQL = _ITEMS_SQL + """
+_VOCAB_BODY = """
 SELECT '<PAD>' AS token, 0 AS token_id, 0 AS n UNION ALL SELECT '<UNK>', 1, 0
 UNION ALL
 SELECT word, CAST(row_number() OVER (ORDER BY n DESC, f) + 1 AS INTEGER), n FROM (
   SELECT word, count(*) AS n, min((sent_id, position)) AS f FROM it WHERE split = 'train' GROUP BY word)
 """
-TAG_INDEX_SQL = _ITEMS_SQL + """
+_TAG_INDEX_BODY = """
 SELECT tag, CAST(row_number() OVER (ORDER BY n DESC, f) - 1 AS INTEGER) AS tag_id, n FROM (
   SELECT tag, count(*) AS n, min((sent_id, position)) AS f FROM it WHERE split = 'train' GROUP BY tag)
 """
+TOKEN_VOCABULARY_SQL = _ITEMS_SQL + _VOCAB_BODY
+TAG_INDEX_SQL = _ITEMS_SQL + _TAG_INDEX_BODY
+POS_TAGGING_DATASET_SQL = _ITEMS_SQL + f""",
+vocab AS ({_VOCAB_BODY}),
+tagix AS ({_TAG_INDEX_BODY}),
+enc AS (
+  SELECT it.sent_id, any_value(it.split) AS split,
+         list(coalesce(v.token_id, 1) ORDER BY it.position) AS w,
+         list(t.tag_id ORDER BY it.position) AS g,
+         count(*) FILTER (WHERE t.tag_id IS NULL) AS unknown
+  FROM it LEFT JOIN vocab v ON v.token = it.word LEFT JOIN tagix t ON t.tag = it.tag
+  GROUP BY it.sent_id)
+SELECT sent_id, split, list_resize(w, 64, 0) AS input_ids, list_resize(g, 64, -100) AS label_ids
+FROM enc WHERE unknown = 0
+"""
 VOCABULARY_COVERAGE_SQL = _ITEMS_SQL + """
 SELECT split, count(*) AS tokens, count(*) FILTER (WHERE word NOT IN (SELECT word FROM it WHERE split = 'train')) AS unknown,
        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE word NOT IN (SELECT word FROM it WHERE split = 'train')) / count(*) END AS unknown_share

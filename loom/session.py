@@ -64,7 +64,9 @@ def spread(df):
     have at least as many splits as cores and are left untouched, so it never adds a
     shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without access to the underlying RDD keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -17,9 +17,15 @@ from pyspark.errors import AnalysisException
 BATCH_COL = "_batch"
 
 
-def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
+def batch_path(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"{BATCH_COL}={int(batch_id)}")
+
+
+def write_changes(changes: DataFrame, batch_id: int, path: str) -> str:
     """Store one micro-batch's changed rows (idempotent for a replayed batch id)."""
-    changes.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}"))
+    target = batch_path(path, batch_id)
+    changes.write.mode("overwrite").parquet(target)
+    return target
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
