@@ -76,7 +76,12 @@ def triangle_summary_of(graph: G.HeavyGraph, triangles: DataFrame | None = None)
 
 
 def triangle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triangle_summary_of(G.HeavyGraph(graph_edges(spark, data_dir)))
+    """The one-row report, written as text (one JSON line) and read back."""
+    summary = triangle_summary_of(G.HeavyGraph(graph_edges(spark, data_dir)))
+    path = os.path.join(work_dir(spark, "triangle_summary"), "report")
+    write_lines(summary.select(F.to_json(F.struct(*summary.columns)).alias("line")), path)
+    schema = "edges long, threshold long, heavy_nodes long, heavy_edges long, wedges long, triangles long"
+    return spark.read.schema(schema).json(path)
 
 
 TRACE_STAGES = ["edge", "degree", "heavy_node", "heavy_edge", "wedge_arm_ab", "wedge_arm_ac", "wedge", "closing_edge", "triangle"]
@@ -113,8 +118,26 @@ def triangle_trace_of(graph: G.HeavyGraph, triangles: DataFrame | None = None) -
     return trace.orderBy(order, "a", "b", "c")
 
 
+def trace_lines(trace: DataFrame) -> DataFrame:
+    """``stage a [b [c]]`` text lines of a trace, in its order."""
+    return trace.select(
+        F.concat_ws(" ", "stage", F.col("a").cast("string"), F.col("b").cast("string"), F.col("c").cast("string")).alias("line")
+    )
+
+
+def read_trace(spark: SparkSession, path: str) -> DataFrame:
+    parts = F.split(F.col("value"), " ")
+    return spark.read.text(path).select(
+        F.get(parts, 0).alias("stage"), *[F.get(parts, i).cast("long").alias(n) for i, n in ((1, "a"), (2, "b"), (3, "c"))]
+    )
+
+
 def triangle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triangle_trace_of(G.HeavyGraph(graph_edges(spark, data_dir)))
+    """The stage listing, written as one ordered text report and read back."""
+    trace = triangle_trace_of(G.HeavyGraph(graph_edges(spark, data_dir)))
+    path = os.path.join(work_dir(spark, "triangle_trace"), "trace")
+    write_lines(trace_lines(trace), path)
+    return read_trace(spark, path)
 
 
 def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -139,10 +162,7 @@ def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
         ).alias("line")
     )
     write_lines(report, paths["summary"])
-    trace = triangle_trace_of(graph, triangles).select(
-        F.concat_ws(" ", "stage", F.col("a").cast("string"), F.col("b").cast("string"), F.col("c").cast("string")).alias("line")
-    )
-    write_lines(trace, paths["trace"])
+    write_lines(trace_lines(triangle_trace_of(graph, triangles)), paths["trace"])
     keep = [c for c in ("file", "line_no", "line") if c in lines.columns]
     rejected_edge_lines(lines).select(*keep).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
@@ -164,7 +184,9 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def edge_list_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_edges(spark, data_dir)
+    """Writes the clean edge table and the quarantine, and returns the table as written."""
+    paths = run_edge_cleaning(edge_lines(spark, data_dir), work_dir(spark, "edge_list_cleaning"))
+    return spark.read.parquet(paths["edges"])
 
 
 def run_edge_cleaning(lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -336,7 +358,7 @@ SIGMA_THRESHOLD_SQL = _EDGES_SQL + """SELECT count(*) AS nodes, avg(degree) AS m
 DELIMITED_EDGE_PARSE_SQL = r"""
 WITH f AS (
   SELECT file, line_no,
-         string_split_regex(regexp_replace(line, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g'), '[ \t\r\n\f\v]+') AS fields
+         string_split_regex(regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g'), '[ \t\r]+') AS fields
   FROM edge_lines)
 SELECT file, line_no,
        CASE WHEN regexp_full_match(fields[1], '-?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS u,

@@ -47,11 +47,11 @@ def rejected_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_delimited_edges(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """First two whitespace-delimited fields as ``(u, v)``; lines without two usable fields are dropped.
 
-    Whitespace is space, tab, carriage return, newline, form feed and vertical tab.
-    Later fields are ignored, nothing is de-duplicated and self-loops are kept.
+    Whitespace is space, tab and carriage return. Later fields are ignored, nothing
+    is de-duplicated and self-loops are kept.
     """
-    stripped = F.regexp_replace(F.col(line_col), r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$", "")
-    fields = F.split(stripped, r"[ \t\r\n\f\x0B]+")
+    stripped = F.regexp_replace(F.col(line_col), r"^[ \t\r]+|[ \t\r]+$", "")
+    fields = F.split(stripped, r"[ \t\r]+")
     first, second = F.get(fields, 0), F.get(fields, 1)
 
     def field_value(field: Column) -> Column:

@@ -110,3 +110,15 @@ def test_degree_ranking_is_total(spark):
     ranked = G.degree_ranking(G.node_degrees(edges), G.sqrt_threshold(edges)).collect()
     order = sorted(ranked, key=lambda r: (-r["degree"], r["node"]))
     assert [r["rank"] for r in order] == list(range(1, len(order) + 1))
+
+
+def test_triangles_do_not_depend_on_partitioning(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows(graph_jobs.heavy_hitter_triangles(spark, small_dir))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = rows(graph_jobs.heavy_hitter_triangles(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many and few
