@@ -176,3 +176,29 @@ def test_schema_inventory_matches_a_direct_walk(spark):
         return "double" if kinds <= {"long", "double"} else "string"
 
     assert got == {p: merge(k) for p, k in seen.items()}
+
+
+def test_resampling_matches_the_formula_pixel_by_pixel():
+    from loom.operators.resize import cubic
+
+    rng = np.random.default_rng(7)
+    h, w, size = 9, 13, 5
+    img = rng.integers(0, 256, (h, w, 3)).astype(float)
+
+    def weights(src, dst, out):
+        scale = src / dst
+        stretch = max(scale, 1.0)
+        centre = (out + 0.5) * scale - 0.5
+        taps = np.arange(int(np.floor(centre - 2 * stretch)), int(np.ceil(centre + 2 * stretch)) + 1)
+        wts = cubic((taps - centre) / stretch)
+        return np.clip(taps, 0, src - 1), wts / wts.sum()
+
+    expected = np.zeros((size, size, 3))
+    for y in range(size):
+        ys, wy = weights(h, size, y)
+        for x in range(size):
+            xs, wx = weights(w, size, x)
+            for c in range(3):
+                expected[y, x, c] = sum(wy[i] * wx[j] * img[ys[i], xs[j], c] for i in range(len(ys)) for j in range(len(xs)))
+    expected = np.clip(np.floor(expected + 0.5), 0, 255).reshape(-1)
+    assert (resize_picture(img.reshape(-1).astype(int), h, w, size) == expected).all()
