@@ -75,7 +75,6 @@ def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
     Integers and decimals together give 'double'; any other conflict gives
     'string'; a path only ever null gives 'string'.
     """
-    spark = records.sparkSession
     level = records.select(F.lit("").alias("path"), F.col("record").alias("value"), F.lit("struct").alias("kind"))
     seen: list[DataFrame] = []
     for _ in range(max_levels):
@@ -94,10 +93,10 @@ def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
     kinds = seen[0]
     for part in seen[1:]:
         kinds = kinds.unionByName(part)
-    return merge_kinds(kinds, spark)
+    return merge_kinds(kinds)
 
 
-def merge_kinds(kinds: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def merge_kinds(kinds: DataFrame) -> DataFrame:
     """Merge the kinds seen for each path into one type name."""
     merged = kinds.groupBy("path").agg(F.array_sort(F.collect_set("kind")).alias("ks"))
     ks = F.col("ks")
