@@ -94,6 +94,7 @@ def image_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     names = images.where(F.col("split") == "train").select("class_name").distinct()
     by_name = Window.orderBy("class_name")
     labels = names.select("class_name", (F.row_number().over(by_name) - 1).cast("int").alias("folder_label"))
+    # At most seven class names exist (the emotion names), so the label table is tiny.
     return images.join(F.broadcast(labels), "class_name", "left").select("row_id", "split", "class_name", "folder_label")
 
 
@@ -186,7 +187,7 @@ def emotion_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = emotion_class_weights(spark, data_dir).select(F.col("emotion"), "weight")
     scored = scored_faces(spark, data_dir, test_faces(spark, data_dir))
     nll = scored.select("emotion", cross_entropy(F.col("scores"), F.col("emotion")).alias("nll"))
-    weighted = nll.join(F.broadcast(weights), "emotion", "left").withColumn("w", F.coalesce(F.col("weight"), F.lit(0.0)))
+    weighted = nll.join(weights, "emotion", "left").withColumn("w", F.coalesce(F.col("weight"), F.lit(0.0)))
     agg = weighted.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("w") * F.col("nll")).alias("wl"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import graph as G
-from loom.session import read_table, work_dir
+from loom.session import cut_lineage, read_table, work_dir
 from loom.sources.edges import parse_delimited_edges, parse_edge_lines, rejected_edge_lines
 from loom.sources.sinks import write_csv, write_lines, write_triples
 
@@ -149,9 +149,9 @@ def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """
     # Four outputs read the same edges: checkpoint them once (to the shared checkpoint
     # folder) so the lines are parsed and de-duplicated a single time.
-    graph = G.HeavyGraph(undirected_edges(lines).checkpoint())
+    graph = G.HeavyGraph(cut_lineage(undirected_edges(lines)))
     # Heavy edges feed the wedges, the counts and the trace; at most about 2m of them.
-    graph.heavy_edges = graph.heavy_edges.checkpoint()
+    graph.heavy_edges = cut_lineage(graph.heavy_edges)
     paths = {name: os.path.join(out_dir, name) for name in ("triangles", "summary", "trace", "quarantine")}
     write_triples(graph.triangles(), paths["triangles"])
     triangles = read_triples(lines.sparkSession, paths["triangles"])

@@ -26,7 +26,7 @@ def fit_emotion_head(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     train = faces.where(F.col("usage") == face_jobs.TRAIN_USAGE)
     weights = face_jobs.emotion_class_weights(spark, data_dir).select("emotion", F.col("weight").alias("w"))
-    weighted = train.join(F.broadcast(weights), "emotion")
+    weighted = train.join(weights, "emotion")
     model = FT.fit_logistic(weighted, "x", "emotion", weight="w", max_iter=100, reg=1e-2)
     base = work_dir(spark, "fit_emotion_head")
     coefficients = model.coefficientMatrix.toArray()

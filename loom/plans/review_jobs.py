@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loom.functions.text import pad_truncate, review_tokens
 from loom.operators import datasets as D
 from loom.operators import vocab as V
-from loom.session import read_table, work_dir
+from loom.session import cut_lineage, read_table, work_dir
 
 SEQ_LEN = 256
 SEED = 17
@@ -49,7 +49,8 @@ def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: lis
         binary_label(F.col("label")).cast("int").alias("label"),
         F.filter(review_tokens(F.col("text")), lambda t: ~t.isin(*stop) if stop else F.lit(True)).alias("tokens"),
     )
-    split = D.exact_split(pooled, "review_id", [0.7, 0.15, 0.15], ["train", "val", "test"], seed, col="split").checkpoint()
+    split = D.exact_split(pooled, "review_id", [0.7, 0.15, 0.15], ["train", "val", "test"], seed, col="split")
+    split = cut_lineage(split)
     positions = V.token_positions(split, "review_id", "tokens", ("split",))
     base = work_dir(spark, "review_sentiment_dataset")
     V.build_vocab(positions.where(F.col("split") == "train"), "review_id", ties="alpha", start=1).write.parquet(

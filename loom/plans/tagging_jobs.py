@@ -17,7 +17,7 @@ from loom.functions.text import pad_truncate, render_tagged, tagged_items
 from loom.operators import metrics as M
 from loom.operators import vocab as V
 from loom.operators.subwords import build_subword_vocab, subword_encode
-from loom.session import read_table, work_dir
+from loom.session import cut_lineage, read_table, work_dir
 
 MAX_LEN = 64
 PAD, UNK = "<PAD>", "<UNK>"
@@ -106,7 +106,7 @@ def pos_tagging_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     words = spark.read.parquet(os.path.join(base, "word_index"))
     tags = spark.read.parquet(os.path.join(base, "tag_index"))
     both, _, _ = encoded_sentences(spark, data_dir, words, tags)
-    both = both.checkpoint()
+    both = cut_lineage(both)
     both.where(F.col("_unknown") > 0).select("sent_id", "split", F.col("_unknown").alias("unknown_tags")).write.parquet(
         os.path.join(base, "quarantine")
     )

@@ -28,20 +28,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared checkpoint folder of the session, registered with the context.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in a local session, a private folder is created and
-    registered, so later calls in the same session reuse it.
+    Uses the context's checkpoint directory, else the ``spark.checkpoint.dir``
+    setting. Only when neither is set, as in a local session, a private folder is
+    created and registered, so later calls in the same session reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="loom-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="loom-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def cut_lineage(df):
+    """A reliable checkpoint of ``df`` in the shared checkpoint folder (survives lost executors)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

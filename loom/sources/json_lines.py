@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loom.session import cut_lineage
+
 
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``record`` (a variant) and keeps only lines that are one JSON object."""
@@ -82,8 +84,8 @@ def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
             level.select(F.explode(_children(F.col("path"), F.col("value"), F.col("kind"))).alias("f"))
             .select(F.col("f.path").alias("path"), F.col("f.value").alias("value"))
             .withColumn("kind", variant_kind(F.col("value")))
-            .checkpoint()
         )
+        found = cut_lineage(found)
         seen.append(found.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n")).select("path", "kind"))
         level = found.where(F.col("kind").isin("struct", "array"))
         if level.isEmpty():
