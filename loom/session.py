@@ -43,10 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def cut_lineage(df):
-    """A reliable checkpoint of ``df`` in the shared checkpoint folder (survives lost executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+def cut_lineage(df, name: str = "lineage"):
+    """``df`` written once as a Parquet table in a fresh folder under the shared
+    checkpoint folder and read back: later steps start from the table (it survives
+    lost executors), and the data is computed in a single pass."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
