@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loom.operators import graph as G
 from loom.session import cut_lineage, read_table, work_dir
-from loom.sources.edges import parse_delimited_edges, parse_edge_lines, rejected_edge_lines
+from loom.sources.edges import edge_endpoints, parse_delimited_edges, parse_edge_lines, rejected_edge_lines
 from loom.sources.sinks import write_csv, write_lines, write_triples
 
 # Threshold used by the fixed-threshold triangle query when none is given.
@@ -402,3 +402,45 @@ WHERE TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 1) AS BIGINT) IS N
    OR TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 2) AS BIGINT) IS NULL
 """
 DEGREE_HISTOGRAM_SQL = _EDGES_SQL + "SELECT degree, count(*) AS nodes FROM deg GROUP BY degree"
+
+
+def edge_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edge-list file: lines, lines giving an edge, self-loops among them, lines
+    giving no edge, and distinct undirected edges of the file - to find bad files
+    before they are merged."""
+    lines = edge_lines(spark, data_dir)
+    u, v = edge_endpoints(F.col("line"))
+    marked = lines.select("file", u.alias("u"), v.alias("v"))
+    has_edge = F.col("u").isNotNull() & F.col("v").isNotNull()
+    counts = marked.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(has_edge & (F.col("u") != F.col("v"))).alias("edge_lines"),
+        F.count_if(has_edge & (F.col("u") == F.col("v"))).alias("self_loops"),
+        F.count_if(~has_edge).alias("rejected"),
+    )
+    distinct = (
+        marked.where(has_edge & (F.col("u") != F.col("v")))
+        .select("file", F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst"))
+        .distinct()
+        .groupBy("file")
+        .agg(F.count(F.lit(1)).alias("distinct_edges"))
+    )
+    return counts.join(distinct, "file", "left").select(
+        "file", "lines", "edge_lines", "self_loops", "rejected",
+        F.coalesce(F.col("distinct_edges"), F.lit(0)).alias("distinct_edges"),
+    )
+
+
+EDGE_FILE_REPORT_SQL = r"""
+WITH p AS (
+  SELECT file,
+         TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 1) AS BIGINT) AS u,
+         TRY_CAST(regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', 2) AS BIGINT) AS v
+  FROM edge_lines)
+SELECT file, count(*) AS lines,
+       count(*) FILTER (WHERE u IS NOT NULL AND v IS NOT NULL AND u <> v) AS edge_lines,
+       count(*) FILTER (WHERE u IS NOT NULL AND v IS NOT NULL AND u = v) AS self_loops,
+       count(*) FILTER (WHERE u IS NULL OR v IS NULL) AS rejected,
+       count(DISTINCT CASE WHEN u IS NOT NULL AND v IS NOT NULL AND u <> v THEN (least(u, v), greatest(u, v)) END) AS distinct_edges
+FROM p GROUP BY file
+"""
