@@ -62,26 +62,33 @@ def tag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("split", "tag", "n", "share", "rank")
 
 
-def _train_positions(spark: SparkSession, data_dir: str, what: str) -> DataFrame:
-    items = item_rows(spark, data_dir).where(F.col("split") == "train")
-    return items.select("sent_id", "position", F.col(what).alias("token"))
+def _train_positions(items: DataFrame, what: str) -> DataFrame:
+    train = items.where(F.col("split") == "train")
+    return train.select("sent_id", "position", F.col(what).alias("token"))
 
 
-def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.build_vocab(_train_positions(spark, data_dir, "word"), "sent_id", specials=(PAD, UNK))
+def word_index_of(items: DataFrame) -> DataFrame:
+    return V.build_vocab(_train_positions(items, "word"), "sent_id", specials=(PAD, UNK))
 
 
-def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.build_vocab(_train_positions(spark, data_dir, "tag"), "sent_id", name="tag", id_name="tag_id", start=0).select(
+def tag_index_of(items: DataFrame) -> DataFrame:
+    return V.build_vocab(_train_positions(items, "tag"), "sent_id", name="tag", id_name="tag_id", start=0).select(
         "tag", "tag_id", "n"
     )
 
 
-def encoded_sentences(spark: SparkSession, data_dir: str, words: DataFrame | None = None, tags: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_index_of(item_rows(spark, data_dir))
+
+
+def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_index_of(item_rows(spark, data_dir))
+
+
+def encoded_sentences(items: DataFrame, words: DataFrame | None = None, tags: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Word- and tag-encoded sentences of every split, with the two indexes."""
-    words = token_vocabulary(spark, data_dir) if words is None else words
-    tags = tag_index(spark, data_dir) if tags is None else tags
-    items = item_rows(spark, data_dir)
+    words = word_index_of(items) if words is None else words
+    tags = tag_index_of(items) if tags is None else tags
     word_ids = V.encode(
         items.select("sent_id", "split", "position", F.col("word").alias("token")),
         words, "sent_id", ("split",), unknown=1, out="word_ids",
@@ -101,11 +108,12 @@ def pos_tagging_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     sentences are checkpointed, so each stage runs once for all outputs.
     """
     base = work_dir(spark, "pos_tagging_dataset")
-    token_vocabulary(spark, data_dir).write.parquet(os.path.join(base, "word_index"))
-    tag_index(spark, data_dir).write.parquet(os.path.join(base, "tag_index"))
+    items = cut_lineage(item_rows(spark, data_dir), "pos_tagging_items")
+    word_index_of(items).write.parquet(os.path.join(base, "word_index"))
+    tag_index_of(items).write.parquet(os.path.join(base, "tag_index"))
     words = spark.read.parquet(os.path.join(base, "word_index"))
     tags = spark.read.parquet(os.path.join(base, "tag_index"))
-    both, _, _ = encoded_sentences(spark, data_dir, words, tags)
+    both, _, _ = encoded_sentences(items, words, tags)
     both = cut_lineage(both)
     both.where(F.col("_unknown") > 0).select("sent_id", "split", F.col("_unknown").alias("unknown_tags")).write.parquet(
         os.path.join(base, "quarantine")
@@ -257,12 +265,15 @@ def tag_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_subword_dataset(spark: SparkSession, data_dir: str, vocab_size: int = 8000) -> DataFrame:
     """Subword ids, attention mask, word index and word-aligned tag labels (length 64) for
     every sentence; writes the subword vocabulary and leaves out sentences with unknown tags."""
-    both, _, _ = encoded_sentences(spark, data_dir)
-    train_words = item_rows(spark, data_dir).where(F.col("split") == "train").select("word")
+    items = cut_lineage(item_rows(spark, data_dir), "pos_subword_items")
+    both, _, _ = encoded_sentences(items)
+    train_words = items.where(F.col("split") == "train").select("word")
     vocab = build_subword_vocab(train_words, vocab_size)
     base = work_dir(spark, "pos_subword_dataset")
     vocab.write.parquet(os.path.join(base, "subword_vocabulary"))
     pieces = {r["piece"]: r["piece_id"] for r in spark.read.parquet(os.path.join(base, "subword_vocabulary")).toLocalIterator()}
-    sentences = parsed_sentences(spark, data_dir).select("sent_id", "tokens")
+    sentences = items.groupBy("sent_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "word"))).alias("_w")
+    ).select("sent_id", F.transform("_w", lambda x: x["word"]).alias("tokens"))
     rows = both.where(F.col("_unknown") == 0).select("sent_id", "split", F.col("tag_ids")).join(sentences, "sent_id")
     return subword_encode(rows, pieces, MAX_LEN)
