@@ -157,11 +157,15 @@ def input_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_targeted_attack(spark: SparkSession, data_dir: str, source: int = 2, target: int = 3, eps: float = 0.03, clip=(-1.0, 1.0)) -> DataFrame:
-    """Success rate (percent) of a targeted sign step on correctly classified ``source`` test faces."""
-    scored = scored_faces(spark, data_dir, test_faces(spark, data_dir)).select("row_id", "emotion", "prediction")
-    attacked = scored.where((F.col("emotion") == source) & (F.col("prediction") == source))
-    faces = test_faces(spark, data_dir).join(attacked.select("row_id"), "row_id", "left_semi")
-    stepped = L.targeted_sign_step(faces, emotion_head(spark, data_dir), "pixels", target, eps, clip, ["row_id"], "row_id long")
+    """Success rate (percent) of a targeted sign step on correctly classified ``source`` test faces.
+
+    One batched pass scores each test face and its perturbed copy; the attacked rows
+    are those of class ``source`` that the clean prediction gets right.
+    """
+    faces = test_faces(spark, data_dir).where(F.col("emotion") == source)
+    stepped = L.targeted_sign_step(
+        faces, emotion_head(spark, data_dir), "pixels", target, eps, clip, ["row_id", "emotion"], "row_id long, emotion int"
+    ).where(F.col("clean_prediction") == source)
     stats = stepped.agg(
         F.count(F.lit(1)).alias("attacked"), F.count_if(F.col("adv_prediction") == target).alias("succeeded")
     )
