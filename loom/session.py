@@ -9,10 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loom") -> SparkSession:
-    """A session with the settings these jobs assume (AQE on, UTC, no UI)."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "loom") -> SparkSession:
+    """A session with the settings these jobs assume (AQE on, UTC, no UI).
+
+    ``master=None`` keeps the master given by the environment (``spark-submit``).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
