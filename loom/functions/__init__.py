@@ -1,0 +1 @@
+"""``Column -> Column`` helpers that run inside the JVM."""
