@@ -13,8 +13,12 @@ def write_triples(df: DataFrame, path: str, cols: tuple[str, str, str] = ("a", "
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headerless CSV, replacing whatever is at ``path``."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    """Headerless CSV into a new folder ``path``.
+
+    Nothing existing is removed: a job that replaces earlier output writes each run
+    into a fresh folder (see ``loom.session.work_dir``) and readers take the newest.
+    """
+    df.write.mode("errorifexists").option("header", "false").csv(path)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line") -> None:

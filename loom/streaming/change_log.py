@@ -1,33 +1,38 @@
 """A keyed result table kept current by a streaming query, stored as a change log.
 
-Each micro-batch writes the rows it changed into its own folder
-``_batch=<id>``, replacing that folder if the batch is replayed after a
-restart, so every batch lands exactly once. The current table is the newest
-row of each key across the log; it can be compacted by writing that view out.
+Each micro-batch writes the rows it changed into ``_batch=<id>/_attempt=<uuid>``.
+A batch replayed after a restart writes the same rows again under a new attempt;
+nothing is removed, and readers take one complete attempt per batch (a failed
+write leaves no data files, so it is never seen). The current table is the newest
+row of each key across the batches; it can be compacted by writing that view out.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 BATCH_COL = "_batch"
-
-
-def batch_path(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH_COL}={int(batch_id)}")
+ATTEMPT_COL = "_attempt"
 
 
 def write_changes(changes: DataFrame, batch_id: int, path: str) -> str:
-    """Store one micro-batch's changed rows (idempotent for a replayed batch id)."""
-    target = batch_path(path, batch_id)
-    changes.write.mode("overwrite").parquet(target)
+    """Store one attempt of a micro-batch's changed rows; returns its folder."""
+    target = os.path.join(path, f"{BATCH_COL}={int(batch_id)}", f"{ATTEMPT_COL}={uuid.uuid4().hex}")
+    changes.write.mode("errorifexists").parquet(target)
     return target
 
 
+def one_attempt_per_batch(log: DataFrame) -> DataFrame:
+    """Rows of the first complete attempt of every batch (replays hold the same rows)."""
+    chosen = log.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    return log.join(chosen, [BATCH_COL, ATTEMPT_COL], "left_semi")
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data under ``path``, or ``None`` when nothing was written there yet."""
     try:
@@ -43,5 +48,5 @@ def read_current(spark: SparkSession, path: str, keys: list[str], values: list[s
     log = read_if_present(spark, path)
     if log is None:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    latest = one_attempt_per_batch(log).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

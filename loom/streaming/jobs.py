@@ -120,7 +120,7 @@ def run_training_history(spark: SparkSession, source: str, state_dir: str, trigg
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Read the stored changes back rather than running the micro-batch plan twice.
-        changed = spark.read.parquet(C.write_changes(changed, batch_id, batches_path))
+        changed = spark.read.parquet(C.write_changes(changed, batch_id, batches_path)).drop(C.ATTEMPT_COL, C.BATCH_COL)
         current = C.read_current(
             spark, batches_path, H.BATCH_KEY, ["loss", "batch_size", "correct", "logged_at"],
             "run string, epoch int, split string, batch int, loss double, batch_size int, correct int, logged_at timestamp",

@@ -100,3 +100,16 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     got = sorted(tuple(r) for r in current_edges(spark, table).collect())
     assert got == [(1, 2, "a.txt"), (3, 4, "a.txt")]
     assert spark.read.parquet(f"{table}/quarantine").where(F.col("line") == "junk").count() == 1
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    from loom.streaming import change_log as C
+
+    log = f"{scratch}/log"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n long")
+    C.write_changes(first, 0, log)
+    C.write_changes(first, 0, log)  # the same micro-batch written again after a restart
+    C.write_changes(spark.createDataFrame([("a", 5)], "word string, n long"), 1, log)
+    got = sorted(tuple(r) for r in C.read_current(spark, log, ["word"], ["n"], "word string, n long").collect())
+    assert got == [("a", 5), ("b", 2)]
+    assert C.one_attempt_per_batch(spark.read.parquet(log)).count() == 3
