@@ -113,3 +113,17 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     got = sorted(tuple(r) for r in C.read_current(spark, log, ["word"], ["n"], "word string, n long").collect())
     assert got == [("a", 5), ("b", 2)]
     assert C.one_attempt_per_batch(spark.read.parquet(log)).count() == 3
+
+
+def test_running_word_count_picks_up_new_files(spark, scratch):
+    inbox, state = f"{scratch}/in", f"{scratch}/state"
+    arrive(spark, [("a", 1, "x y")], S.LINES_SCHEMA, inbox, "p1")
+    query = S.run_word_count(spark, f"{inbox}/*", state, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert {r["word"]: r["n"] for r in S.current_word_count(spark, state).collect()} == {"x": 1, "y": 1}
+        arrive(spark, [("b", 1, "y z")], S.LINES_SCHEMA, inbox, "p2")
+        query.processAllAvailable()
+        assert {r["word"]: r["n"] for r in S.current_word_count(spark, state).collect()} == {"x": 1, "y": 2, "z": 1}
+    finally:
+        query.stop()
