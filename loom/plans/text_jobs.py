@@ -22,19 +22,12 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Space-separated tokens of every line, case and punctuation kept; also written as text."""
+    """Space-separated tokens of every line, case and punctuation kept; also written as
+    text, one ``{"word": ..., "n": ...}`` line per word (escaped, so any token survives)."""
     counts = T.word_count(corpus_lines(spark, data_dir))
     path = os.path.join(work_dir(spark, "word_count"), "counts")
-    write_lines(counts.select(F.concat_ws("\t", "word", F.col("n").cast("string")).alias("line")), path)
-    return read_counts(spark, path)
-
-
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>n`` lines back (the word may itself contain tabs)."""
-    value = F.col("value")
-    n = F.substring_index(value, "\t", -1)
-    word = F.substring(value, F.lit(1), F.length(value) - F.length(n) - F.lit(1))
-    return spark.read.text(path).select(word.alias("word"), n.cast("long").alias("n"))
+    write_lines(counts.select(F.to_json(F.struct("word", "n")).alias("line")), path)
+    return spark.read.schema("word string, n long").json(path)
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
