@@ -77,11 +77,13 @@ def run_emotion_dataset_build(raw: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def emotion_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pictures by split and class name, written by class after quarantining bad rows."""
     paths = run_emotion_dataset_build(face_rows(spark, data_dir), work_dir(spark, "emotion_dataset_build"))
     return spark.read.parquet(paths["images"]).select("row_id", "split", "class_name", "pixels")
 
 
 def rejected_pixel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixel rows that are not a 48 x 48 picture, with the value count and the reason."""
     return rejected_pixels(face_rows(spark, data_dir))
 
 
@@ -99,6 +101,7 @@ def image_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pictures per split and emotion, with each split's largest-to-smallest ratio."""
     balance = D.class_balance(valid_faces(spark, data_dir), "split", "emotion")
     return balance.select("split", "emotion", emotion_name(F.col("emotion")).alias("class_name"), "n", "imbalance")
 
@@ -108,24 +111,29 @@ def training_faces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-frequency weights N / (7 n_c) over valid training pictures."""
     return D.class_weights(training_faces(spark, data_dir), "emotion", NUM_EMOTIONS).select("emotion", "n", "weight")
 
 
 def emotion_train_val_split(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Exact seeded 80/20 split of the valid training pictures."""
     split = D.exact_split(training_faces(spark, data_dir), "row_id", [0.8, 0.2], ["train", "val"], seed)
     return split.select("row_id", "part")
 
 
 def first_k_per_class(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The first ``k`` valid training pictures of each emotion by row id."""
     rows = D.first_k_per_class(training_faces(spark, data_dir), "emotion", [F.col("row_id").asc()], k)
     return rows.select("emotion", emotion_name(F.col("emotion")).alias("class_name"), "row_id", F.col("position").cast("int"))
 
 
 def sample_per_class(spark: SparkSession, data_dir: str, k: int = 1, seed=SEED) -> DataFrame:
+    """``k`` seeded random valid test pictures of each emotion."""
     return D.sample_per_class(test_faces(spark, data_dir), "emotion", "row_id", k, seed).select("emotion", "row_id")
 
 
 def assign_batches(spark: SparkSession, data_dir: str, size: int = 64) -> DataFrame:
+    """Valid test pictures numbered into batches of ``size`` in row order."""
     return D.assign_batches(test_faces(spark, data_dir), [F.col("row_id").asc()], size).select("row_id", "batch", "position")
 
 
@@ -151,6 +159,7 @@ def emotion_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-entropy gradient at the true class for every input value of each valid picture."""
     faces = valid_faces(spark, data_dir)
     grads = L.input_gradients(faces, emotion_head(spark, data_dir), "pixels", "emotion", ["row_id", "emotion"], "row_id long, emotion int")
     return grads.select("row_id", F.col("emotion").alias("label"), "grad")
@@ -180,6 +189,7 @@ def emotion_targeted_attack(spark: SparkSession, data_dir: str, source: int = 2,
 
 
 def confident_correct_samples(spark: SparkSession, data_dir: str, above: float = 0.65, seed=SEED) -> DataFrame:
+    """Per emotion, one seeded random test picture classified right with high confidence."""
     scored = scored_faces(spark, data_dir, test_faces(spark, data_dir))
     candidates = scored.where((F.col("prediction") == F.col("emotion")) & (F.col("confidence") > F.lit(above)))
     picked = D.sample_per_class(candidates, "emotion", "row_id", 1, seed)
@@ -206,6 +216,7 @@ def emotion_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split value of each labelled table."""
     parts = [
         D.split_sizes(read_table(spark, data_dir, "reviews"), "reviews", "split"),
         D.split_sizes(read_table(spark, data_dir, "tagged_sentences"), "tagged_sentences", "split"),

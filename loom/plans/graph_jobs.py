@@ -198,48 +198,59 @@ def run_edge_cleaning(lines: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def delimited_edge_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two whitespace-delimited integer fields of every usable edge line."""
     return parse_delimited_edges(edge_lines(spark, data_dir), keep=("file", "line_no"))
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree of every node of the distinct undirected graph."""
     return G.node_degrees(graph_edges(spark, data_dir))
 
 
 def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, how often it is the smaller and the larger endpoint of an edge."""
     return G.endpoint_counts(graph_edges(spark, data_dir))
 
 
 def degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nodes by falling degree (ties by id) with the floored square-root heavy flag."""
     edges = graph_edges(spark, data_dir)
     return G.degree_ranking(G.node_degrees(edges), G.sqrt_threshold(edges))
 
 
 def sigma_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean degree plus one sample deviation, floored, with its parts."""
     return G.sigma_stats(G.node_degrees(graph_edges(spark, data_dir)))
 
 
 def quantile_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 90th percentile of degree (rank error 0.01)."""
     return G.quantile_stats(G.node_degrees(graph_edges(spark, data_dir)))
 
 
 def heavy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges with both endpoints heavy under the floored square-root rule."""
     return G.HeavyGraph(graph_edges(spark, data_dir)).heavy_edges
 
 
 def heavy_wedges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of heavy edges sharing their smallest node, flagged when closed."""
     graph = G.HeavyGraph(graph_edges(spark, data_dir))
     return G.mark_closed(graph.wedges(), graph.heavy_edges)
 
 
 def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths a-b-c of the symmetric heavy subgraph with a < c."""
     return G.two_hop_paths(G.HeavyGraph(graph_edges(spark, data_dir)).heavy_edges)
 
 
 def heavy_triangles_sigma_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter triangles under the mean-plus-deviation threshold."""
     return G.HeavyGraph(graph_edges(spark, data_dir), rule="sigma").triangles()
 
 
 def heavy_triangles_quantile_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter triangles under the approximate 90th-percentile threshold."""
     return G.HeavyGraph(graph_edges(spark, data_dir), rule="quantile").triangles()
 
 
@@ -252,10 +263,12 @@ def heavy_triangles_strict_rule(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def heavy_triangles_fixed_threshold(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_FIXED_THRESHOLD) -> DataFrame:
+    """Heavy-hitter triangles for a given degree threshold."""
     return G.HeavyGraph(graph_edges(spark, data_dir), rule=int(threshold)).triangles()
 
 
 def hub_triangle_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heavy node with its degree and the number of heavy triangles it is in."""
     graph = G.HeavyGraph(graph_edges(spark, data_dir))
     return G.triangle_participation(graph.heavy, graph.triangles())
 

@@ -31,6 +31,7 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct review labels with their 0/1 recoding."""
     labels = reviews(spark, data_dir).select("label").where(F.col("label").isNotNull()).distinct()
     return labels.select("label", binary_label(F.col("label")).cast("int").alias("encoded")).orderBy("label")
 

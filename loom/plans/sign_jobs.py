@@ -46,10 +46,12 @@ def resized_signs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable sign picture at 32 x 32 RGB by cubic resampling."""
     return resized_signs(spark, data_dir)
 
 
 def grayscale_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grey levels of every usable sign picture by luma weights."""
     signs = usable_images(read_table(spark, data_dir, "sign_images"))
     return signs.select(
         "image_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"), luma(F.col("image")).alias("gray")
@@ -86,12 +88,14 @@ def perturbed_test_signs(spark: SparkSession, data_dir: str, epsilons: list[floa
 
 
 def sign_fgsm_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of the stored sign head under sign steps of several sizes."""
     steps = perturbed_test_signs(spark, data_dir, EPSILONS)
     summary = M.summary_metrics(steps, ["epsilon"], "class_id", "adv_prediction")
     return summary.select("epsilon", "n", "accuracy", "weighted_f1")
 
 
 def sign_prediction_flips(spark: SparkSession, data_dir: str, eps: float = 0.01) -> DataFrame:
+    """Test pictures the stored head gets right before and wrong after a sign step."""
     steps = perturbed_test_signs(spark, data_dir, [eps])
     flips = steps.where((F.col("clean_prediction") == F.col("class_id")) & (F.col("adv_prediction") != F.col("class_id")))
     return flips.select("image_id", F.col("class_id").alias("label"), "clean_prediction", "adv_prediction")

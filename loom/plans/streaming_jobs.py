@@ -22,24 +22,28 @@ def _source(data_dir: str, name: str) -> str:
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept current by a streaming query over the corpus files."""
     state = work_dir(spark, "streaming_word_count")
     S.run_word_count(spark, _source(data_dir, "corpus_lines"), state)
     return S.current_word_count(spark, state)
 
 
 def streaming_edge_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node degrees kept current by a streaming query over the edge files."""
     state = work_dir(spark, "streaming_edge_degrees")
     S.run_edge_degrees(spark, _source(data_dir, "edge_lines"), state)
     return S.current_edge_degrees(spark, state)
 
 
 def streaming_json_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text field of each feed line, appended exactly once by a streaming query."""
     state = work_dir(spark, "streaming_json_text_extract")
     S.run_json_extract(spark, _source(data_dir, "json_records"), state)
     return S.current_json_text(spark, state)
 
 
 def streaming_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch history kept current by a streaming query over batch logs."""
     state = work_dir(spark, "streaming_training_history")
     S.run_training_history(spark, _source(data_dir, "batch_log"), state)
     return S.current_training_history(spark, state)

@@ -38,10 +38,12 @@ def parsed_sentences(spark: SparkSession, data_dir: str, keep_empty: bool = Fals
 
 
 def tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parallel word and tag arrays of every non-empty tagged sentence."""
     return parsed_sentences(spark, data_dir)
 
 
 def tagged_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed sentences rendered back to ``word/TAG`` text."""
     return parsed_sentences(spark, data_dir).select("sent_id", render_tagged(F.col("tokens"), F.col("tags")).alias("text"))
 
 
@@ -54,6 +56,7 @@ def item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag counts, shares and ranks per split."""
     counts = item_rows(spark, data_dir).groupBy("split", "tag").agg(F.count(F.lit(1)).alias("n"))
     per_split = Window.partitionBy("split")
     ranked = counts.withColumn("share", F.col("n") / F.sum("n").over(per_split)).withColumn(
@@ -78,10 +81,12 @@ def tag_index_of(items: DataFrame) -> DataFrame:
 
 
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training word vocabulary: padding 0, unknown 1, then by falling count, first-seen ties."""
     return word_index_of(item_rows(spark, data_dir))
 
 
 def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based training tag ids by falling count, first-seen ties."""
     return tag_index_of(item_rows(spark, data_dir))
 
 
@@ -130,6 +135,7 @@ def pos_tagging_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split, the share of tokens the training vocabulary does not know."""
     items = item_rows(spark, data_dir)
     known = items.where(F.col("split") == "train").select("word").distinct().withColumn("_known", F.lit(True))
     marked = items.join(known, "word", "left")
@@ -160,10 +166,12 @@ def token_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_level_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagger output aligned to the parsed sentences, one row per token."""
     return token_predictions(spark, data_dir)
 
 
 def tagging_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tagger run and tag: precision, recall, F1, support and the run's accuracy."""
     tokens = token_predictions(spark, data_dir)
     report = M.classification_report(
         tokens.select("run", F.col("true_tag").alias("label"), F.col("pred_tag").alias("prediction")), ["run"]

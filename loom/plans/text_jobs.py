@@ -31,10 +31,12 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of word pairs over all pairs of token positions in each line."""
     return T.word_cooccurrence(spread(corpus_lines(spark, data_dir)))
 
 
 def cooccurrence_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent co-occurring word pairs, ranked."""
     return T.top_pairs(T.word_cooccurrence(spread(corpus_lines(spark, data_dir))), 20)
 
 
@@ -53,6 +55,7 @@ def json_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the feed with its type merged over records."""
     return schema_inventory(parse_records(json_records(spark, data_dir)))
 
 
