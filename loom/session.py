@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,14 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registered with the context.
 
     Uses the context's checkpoint directory, else the ``spark.checkpoint.dir``
-    setting. Only when neither is set, as in a local session, a private folder is
-    created and registered, so later calls in the same session reuse it.
+    setting. When neither is set, a local session gets a private folder, registered so
+    that later calls reuse it; on a cluster, whose machines share no local disk, this
+    is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="loom-checkpoints-")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        root = tempfile.mkdtemp(prefix="loom-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
