@@ -171,9 +171,26 @@ def mark_closed(wedge_rows: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def from_lower_degree(edges: DataFrame) -> DataFrame:
+    """``(tip, far)``: every edge as seen from its end of lower degree, ties from the smaller
+    node. No node then has more than about ``sqrt(2m)`` far ends, also where it is a hub."""
+    degrees = node_degrees(edges)
+    ends = edges.join(degrees.select(F.col("node").alias("src"), F.col("degree").alias("_s")), "src").join(
+        degrees.select(F.col("node").alias("dst"), F.col("degree").alias("_d")), "dst")
+    first = F.col("_s") <= F.col("_d")
+    return ends.select(F.when(first, F.col("src")).otherwise(F.col("dst")).alias("tip"),
+                       F.when(first, F.col("dst")).otherwise(F.col("src")).alias("far"))
+
+
 def triangles(edges: DataFrame, slice_size: int = PAIR_SLICE) -> DataFrame:
-    """All triangles of an undirected edge table, as ``a < b < c``."""
-    return close_wedges(wedges(edges, slice_size), edges)
+    """All triangles of an undirected edge table ``src < dst``, as ``a < b < c``.
+
+    Each is found once, from its corner of lowest degree.
+    """
+    pairs = neighbour_pairs(from_lower_degree(edges), "tip", "far", slice_size)
+    found = close_wedges(pairs.select(F.col("tip").alias("a"), F.col("lo").alias("b"), F.col("hi").alias("c")), edges)
+    corners = F.array_sort(F.array("a", "b", "c"))
+    return found.select(*[corners[i].alias(n) for i, n in enumerate("abc")])
 
 
 def symmetrize(edges: DataFrame) -> DataFrame:
@@ -251,4 +268,4 @@ class HeavyGraph:
 
     def triangles(self) -> DataFrame:
         # Both ends of a closing edge are heavy, so closing against heavy edges is enough.
-        return close_wedges(self.wedges(), self.heavy_edges)
+        return triangles(self.heavy_edges)

@@ -5,6 +5,9 @@ on the order (Spark samples the keys to pick balanced bounds, so a hot key value
 is spread as long as the order has a unique tie-breaker), sorted inside each
 partition, and numbered by their position there. A tiny table of partition sizes
 (one row per partition) turns local positions into global ranks.
+
+The numbered partitions are written once, and sizes and ranks are both read from what
+was written: computed twice, the bounds could come from two different samples.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loom.session import cut_lineage
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -28,11 +33,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     is deterministic and survives task retries.
     """
     n = _partitions(df, partitions)
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rk_id", F.monotonically_increasing_id())
-        .withColumn("_rk_part", F.shiftrightunsigned("_rk_id", _PARTITION_SHIFT))
+        .withColumn("_rk_part", F.shiftrightunsigned("_rk_id", _PARTITION_SHIFT)),
+        "ranking",
     )
     sizes = ranged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)

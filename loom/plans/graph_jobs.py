@@ -114,8 +114,7 @@ def triangle_trace_of(graph: G.HeavyGraph, triangles: DataFrame | None = None) -
     trace = parts[0]
     for part in parts[1:]:
         trace = trace.unionByName(part)
-    order = F.array_position(F.array(*[F.lit(s) for s in TRACE_STAGES]), F.col("stage"))
-    return trace.orderBy(order, "a", "b", "c")
+    return in_trace_order(trace)
 
 
 def trace_lines(trace: DataFrame) -> DataFrame:
@@ -125,11 +124,18 @@ def trace_lines(trace: DataFrame) -> DataFrame:
     )
 
 
+def in_trace_order(trace: DataFrame) -> DataFrame:
+    """Sorts trace rows by stage, then a, b, c."""
+    order = F.array_position(F.array(*[F.lit(s) for s in TRACE_STAGES]), F.col("stage"))
+    return trace.orderBy(order, "a", "b", "c")
+
+
 def read_trace(spark: SparkSession, path: str) -> DataFrame:
+    """A written trace in its order, which reading many text parts at once would lose."""
     parts = F.split(F.col("value"), " ")
-    return spark.read.text(path).select(
+    return in_trace_order(spark.read.text(path).select(
         F.get(parts, 0).alias("stage"), *[F.get(parts, i).cast("long").alias(n) for i, n in ((1, "a"), (2, "b"), (3, "c"))]
-    )
+    ))
 
 
 def triangle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,18 +147,17 @@ def triangle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """The whole triangle job with its outputs: triangle lines, summary report and trace.
+    """The whole triangle job with its outputs: triangle lines, summary report and quarantine.
 
     Writes ``triangles/`` (one ``a b c`` line per triangle), ``summary/`` (a
-    ``key value`` text report), ``trace/`` (the stage listing as text, in order)
-    and ``quarantine/`` (lines that give no edge, with file and line number).
+    ``key value`` text report) and ``quarantine/`` (lines that give no edge, with file and line number).
     """
-    # Four outputs read the same edges: checkpoint them once (to the shared checkpoint
+    # Three outputs read the same edges: checkpoint them once (to the shared checkpoint
     # folder) so the lines are parsed and de-duplicated a single time.
     graph = G.HeavyGraph(cut_lineage(undirected_edges(lines)))
-    # Heavy edges feed the wedges, the counts and the trace; at most about 2m of them.
+    # Heavy edges feed the wedges and the counts; at most about 2m of them.
     graph.heavy_edges = cut_lineage(graph.heavy_edges)
-    paths = {name: os.path.join(out_dir, name) for name in ("triangles", "summary", "trace", "quarantine")}
+    paths = {name: os.path.join(out_dir, name) for name in ("triangles", "summary", "quarantine")}
     write_triples(graph.triangles(), paths["triangles"])
     triangles = read_triples(lines.sparkSession, paths["triangles"])
     summary = triangle_summary_of(graph, triangles)
@@ -162,7 +167,6 @@ def run_triangle_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
         ).alias("line")
     )
     write_lines(report, paths["summary"])
-    write_lines(trace_lines(triangle_trace_of(graph, triangles)), paths["trace"])
     keep = [c for c in ("file", "line_no", "line") if c in lines.columns]
     rejected_edge_lines(lines).select(*keep).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths

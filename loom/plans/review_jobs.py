@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,24 +66,35 @@ def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: lis
     return spark.read.parquet(os.path.join(base, "splits")).select("review_id", "split", "label", "input_ids")
 
 
+def word_weights(tokens: DataFrame) -> DataFrame:
+    """``(token, weight)``: how much a word speaks for label 1, as the difference of its
+    smoothed log-probabilities under multinomial naive Bayes. ``tokens`` has ``label, token``."""
+    one, zero = (F.count_if(F.col("label") == y).cast("double") for y in (1, 0))
+    counts = cut_lineage(tokens.groupBy("token").agg(one.alias("one"), zero.alias("zero")), "word_weights")
+    words = counts.agg(F.count(F.lit(1)).cast("double")).scalar()
+    share = lambda c: F.log((F.col(c) + 1) / (counts.agg(F.sum(c)).scalar() + words))
+    return counts.select("token", (share("one") - share("zero")).alias("weight"))
+
+
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial naive Bayes over word counts, fitted on the train split (vocabulary: words
-    of at least two training reviews); predicts every test review.
+    """Multinomial naive Bayes over all words of the train split; predicts every test review.
 
-    Fitting is one distributed counting pass, so it scales with the corpus.
+    Fitting is grouped counts per word, and scoring joins each review's words to their
+    weights, so no vocabulary has to fit on one machine. Words unseen in training and
+    reviews without words leave the decision to the share of the labels.
     """
     rows = reviews(spark, data_dir).select(
         "review_id", "split", binary_label(F.col("label")).cast("int").alias("label"), review_tokens(F.col("text")).alias("tokens")
     )
-    train = rows.where(F.col("split") == "train")
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0).fit(train)
-    bayes = NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial")
-    model = bayes.fit(vectorizer.transform(train).withColumn("y", F.col("label").cast("double")))
     base = work_dir(spark, "fit_sentiment_classifier")
-    vectorizer.write().save(os.path.join(base, "vocabulary"))
-    model.write().save(os.path.join(base, "weights"))
-    test = vectorizer.transform(rows.where(F.col("split") == "test"))
-    preds = model.transform(test).select("review_id", "label", F.col("prediction").cast("int").alias("prediction"))
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    word_weights(train.select("label", F.explode("tokens").alias("token"))).write.parquet(os.path.join(base, "weights"))
+    weights = spark.read.parquet(os.path.join(base, "weights"))
+    prior = train.agg(F.log((F.count_if(F.col("label") == 1) + 1) / (F.count_if(F.col("label") == 0) + 1))).scalar()
+    scores = test.select("review_id", F.explode("tokens").alias("token")).join(weights, "token").groupBy("review_id").agg(
+        F.sum("weight").alias("score"))
+    preds = test.join(scores, "review_id", "left").select(
+        "review_id", "label", (F.coalesce("score", F.lit(0.0)) + prior > 0).cast("int").alias("prediction"))
     path = os.path.join(base, "predictions")
     preds.write.parquet(path)
     return spark.read.parquet(path)

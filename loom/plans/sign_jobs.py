@@ -37,10 +37,11 @@ def usable_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resized_signs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(image_id, split, class_id, data)`` at 32 x 32, interleaved RGB."""
+def resized_signs(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """``(image_id, split, class_id, data)`` at 32 x 32, interleaved RGB, of one split if given."""
+    signs = usable_signs(spark, data_dir)
     return resize_images(
-        usable_signs(spark, data_dir), SIZE, "rgb", "height", "width",
+        signs if split is None else signs.where(F.col("split") == split), SIZE, "rgb", "height", "width",
         ["image_id", "split", "class_id"], "image_id long, split string, class_id int",
     )
 
@@ -69,9 +70,9 @@ def random_flip_augment(spark: SparkSession, data_dir: str, seed=SEED, epoch: in
     )
 
 
-def normalized_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_signs(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """Resized pictures as channel-first ``x`` in -1..1."""
-    resized = resized_signs(spark, data_dir)
+    resized = resized_signs(spark, data_dir, split)
     x = F.transform(channel_first(F.col("data"), SIZE, SIZE), lambda v: (v / 255.0 - 0.5) / 0.5)
     return resized.select("image_id", "split", "class_id", x.alias("x"))
 
@@ -81,7 +82,7 @@ def sign_head(spark: SparkSession, data_dir: str) -> L.LinearHead:
 
 
 def perturbed_test_signs(spark: SparkSession, data_dir: str, epsilons: list[float]) -> DataFrame:
-    test = normalized_signs(spark, data_dir).where(F.col("split") == "test")
+    test = normalized_signs(spark, data_dir, "test")
     return L.untargeted_sign_steps(
         test, sign_head(spark, data_dir), "x", "class_id", epsilons, ["image_id", "class_id"], "image_id long, class_id int"
     )
@@ -103,11 +104,10 @@ def sign_prediction_flips(spark: SparkSession, data_dir: str, eps: float = 0.01)
 
 def fit_sign_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on resized training pictures; writes its parameters, predicts test pictures."""
-    signs = normalized_signs(spark, data_dir)
-    model = FT.fit_logistic(signs.where(F.col("split") == "train"), "x", "class_id", max_iter=100, reg=1e-2)
+    model = FT.fit_logistic(normalized_signs(spark, data_dir, "train"), "x", "class_id", max_iter=100, reg=1e-2)
     base = work_dir(spark, "fit_sign_head")
     FT.save_weights(model, base)
-    test = signs.where(F.col("split") == "test")
+    test = normalized_signs(spark, data_dir, "test")
     preds = FT.predict_logistic(model, test, "x", ["image_id", "class_id"])
     path = os.path.join(base, "predictions")
     preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)

@@ -138,9 +138,10 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the share of tokens the training vocabulary does not know."""
     items = item_rows(spark, data_dir)
     known = items.where(F.col("split") == "train").select("word").distinct().withColumn("_known", F.lit(True))
-    marked = items.join(known, "word", "left")
+    counts = items.groupBy("split", "word").agg(F.count(F.lit(1)).alias("_n"))
+    marked = counts.join(known, "word", "left")
     stats = marked.groupBy("split").agg(
-        F.count(F.lit(1)).alias("tokens"), F.count_if(F.col("_known").isNull()).alias("unknown")
+        F.sum("_n").alias("tokens"), F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("unknown")
     )
     return stats.select(
         "split", F.col("tokens").cast("long"), F.col("unknown").cast("long"),

@@ -75,20 +75,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df):
-    """Round-robin the rows over the default parallelism when the scan yields fewer splits.
-
-    A table stored as one small file (one row group) is read by a single task, and
-    every per-row step fused after the scan would run there. Jobs whose per-row work
-    is heavy (quadratic pair emission, JSON parsing) call this; large inputs already
-    have at least as many splits as cores and are left untouched, so it never adds a
-    shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without access to the underlying RDD keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df

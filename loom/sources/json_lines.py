@@ -71,7 +71,7 @@ def _children(path: Column, value: Column, kind: Column) -> Column:
     )
 
 
-def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
+def schema_inventory(records: DataFrame) -> DataFrame:
     """``(path, type)`` for every field path seen in any record, types merged over records.
 
     Integers and decimals together give 'double'; any other conflict gives
@@ -79,7 +79,7 @@ def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
     """
     level = records.select(F.lit("").alias("path"), F.col("record").alias("value"), F.lit("struct").alias("kind"))
     seen: list[DataFrame] = []
-    for _ in range(max_levels):
+    while True:
         found = (
             level.select(F.explode(_children(F.col("path"), F.col("value"), F.col("kind"))).alias("f"))
             .select(F.col("f.path").alias("path"), F.col("f.value").alias("value"))
@@ -90,8 +90,6 @@ def schema_inventory(records: DataFrame, max_levels: int = 64) -> DataFrame:
         level = found.where(F.col("kind").isin("struct", "array"))
         if level.isEmpty():
             break
-    else:
-        raise ValueError(f"records nest deeper than {max_levels} levels")
     kinds = seen[0]
     for part in seen[1:]:
         kinds = kinds.unionByName(part)

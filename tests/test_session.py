@@ -2,10 +2,14 @@
 
 import os
 
+import pytest
+
 from loom.session import checkpoint_root, work_dir
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, current=None):
         self.current = current
 
@@ -52,3 +56,10 @@ def test_work_folders_are_fresh_per_run():
     s = _Session("hdfs://shared/ckpt/abc")
     a, b = work_dir(s, "job"), work_dir(s, "job")
     assert a != b and os.path.dirname(a) == os.path.dirname(b) == "hdfs://shared/ckpt/abc/loom/job"
+
+
+def test_a_cluster_needs_a_shared_folder():
+    s = _Session()
+    s.sparkContext.master = "spark://machine:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(s)
