@@ -136,8 +136,18 @@ def _distance(names: list[str]) -> Column:
     return sum((F.pow(r, 2) for r in rows), F.lit(0.0))
 
 
+def _match(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Joins each row to the estimates of its group.
+
+    Rows name their group twice. Joining on one name and aggregating by the other makes
+    Spark combine rows inside each task before it moves them, so a large group is never
+    brought together."""
+    return rows.join(estimates.withColumnRenamed("_group", "_of"), F.col("_key") == F.col("_of")).drop("_of")
+
+
 def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
-    """Minimum-covariance-determinant estimates of the features ``names`` per ``_group``.
+    """Minimum-covariance-determinant estimates of the features ``names`` per ``_group``,
+    which ``rows`` repeat as ``_key``.
 
     One start is the coordinate-wise median with median absolute deviations, the other
     the plain mean and covariance. Both are refined side by side.
@@ -145,7 +155,7 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
     size, columns = len(names), [F.col(n) for n in names]
     plain = rows.groupBy("_group").agg(*_scatter(columns, F.lit(True)), *[F.percentile_approx(c, 0.5, 1000).alias(f"c{i}") for i, c in enumerate(columns)])
     plain = cut_lineage(plain, "quality")
-    near = rows.join(plain.select("_group", *[f"c{i}" for i in range(size)]), "_group").groupBy("_group").agg(
+    near = _match(rows, plain.select("_group", *[f"c{i}" for i in range(size)])).groupBy("_group").agg(
         *[F.first(f"c{i}").alias(f"m{i}") for i in range(size)],
         *[F.percentile_approx(F.abs(c - F.col(f"c{i}")), 0.5, 1000).alias(f"d{i}") for i, c in enumerate(columns)])
     median = near.select("_group", *[f"m{i}" for i in range(size)], *[
@@ -154,10 +164,10 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
     starts = median.withColumn("_start", F.lit(0)).unionByName(plain.drop(*[f"c{i}" for i in range(size)]).withColumn("_start", F.lit(1)))
     estimate = cut_lineage(_inverse_factor(starts, floors, 1.0), "quality")
     for _ in range(STEPS):
-        measured = rows.join(estimate, "_group").select("_group", "_start", *names, _distance(names).alias("_d"))
+        measured = _match(rows, estimate).select("_group", "_start", *names, _distance(names).alias("_d"))
         reach = measured.groupBy("_group", "_start").agg(F.percentile_approx("_d", CORE_SHARE, 1000).alias("_reach"))
         reach = cut_lineage(estimate.join(reach, ["_group", "_start"]), "quality")
-        inside = rows.join(reach, "_group").groupBy("_group", "_start").agg(*_scatter(columns, _distance(names) <= F.col("_reach")))
+        inside = _match(rows, reach).groupBy("_group", "_start").agg(*_scatter(columns, _distance(names) <= F.col("_reach")))
         estimate = cut_lineage(_inverse_factor(inside, floors, CORE_FACTOR), "quality")
     best = estimate.groupBy("_group").agg(F.min_by("_start", F.struct("_spread", "_start")).alias("_start"))
     return cut_lineage(estimate.join(best, ["_group", "_start"]).drop("_start", "_spread"), "quality")
@@ -171,13 +181,15 @@ def quality_verdicts(stats: DataFrame, lang_col: str = "lang", source_col: str =
     source exceeds ``CUTOFF``. A missing language or source counts as a value. Groups of
     one or two documents lie at their own centre, so the plain rules decide there.
     """
+    group = F.to_json(F.struct(F.col(lang_col).alias("a"), F.col(source_col).alias("b")))
     table = cut_lineage(stats.withColumns({
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
-        "_group": F.to_json(F.struct(F.col(lang_col).alias("a"), F.col(source_col).alias("b"))),
+        "_group": group,
+        "_key": group,
         **{f"_{name}": value for name, value in features(stats).items()},
     }), "quality")
     names = [f"_{name}" for name in FLOORS]
-    estimates = robust_estimates(table.where("n_words > 0").select("_group", *names), names, list(FLOORS.values()))
+    estimates = robust_estimates(table.where("n_words > 0").select("_group", "_key", *names), names, list(FLOORS.values()))
     judged = table.join(estimates, "_group", "left").withColumn("distance", _distance(names))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
     return judged.withColumn("kept", kept).select(*stats.columns, "base_failed", "distance", "kept")
