@@ -1,54 +1,79 @@
-"""A frozen picture encoder for transfer-style heads.
-
-Without pretrained network weights, the frozen encoder is hand-designed: on a
-``grid x grid`` layout of cells it takes each cell's mean colour and a histogram of
-gradient orientations weighted by gradient magnitude, plus a whole-picture colour
-histogram. Nothing in it is fitted, so it plays the role of a frozen backbone:
-features are computed once per picture, in Arrow batches, and a head is trained
-on top of them.
+"""A frozen convolutional picture encoder, applied in small Arrow batches.
+
+The encoder is a stored table of filters whose size is that of a model. It is read once
+and sent to the tasks, which resize and encode one picture at a time, so memory stays
+bounded however many pictures a batch has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loom.operators.linear import matrix_list
+from loom.operators.resize import resample_matrix
+
+INPUT_SIZE = 224
+MEAN = np.array([0.485, 0.456, 0.406])
+DEVIATION = np.array([0.229, 0.224, 0.225])
+BATCH = 64
+
+#: Biases ``(out,)`` and filters ``(out, in, 3, 3)`` of every layer.
+Layers = list[tuple[np.ndarray, np.ndarray]]
+
+
+def read_encoder(table: DataFrame, model: str) -> Layers:
+    """The layers of a stored encoder (``model, layer, channel, bias, weights``)."""
+    rows = table.where(F.col("model") == model).distinct().orderBy("layer", "channel").collect()
+    if not rows:
+        raise ValueError(f"no rows for model {model!r}")
+    layers = []
+    for layer in sorted({r["layer"] for r in rows}):
+        own = [r for r in rows if r["layer"] == layer]
+        filters = np.array([r["weights"] for r in own], np.float32).reshape(len(own), -1, 3, 3)
+        layers.append((np.array([r["bias"] for r in own], np.float32), filters))
+    return layers
+
+
+def convolve(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """3x3 filters over a ``(channel, row, column)`` picture with a border of zeros, negatives
+    set to 0, and the largest value of every 2x2 block kept."""
+    channels, height, width = picture.shape
+    framed = np.pad(picture, ((0, 0), (1, 1), (1, 1)))
+    total = np.repeat(bias[:, None], height * width, axis=1)
+    for y in range(3):
+        for x in range(3):
+            total += filters[:, :, y, x] @ framed[:, y:y + height, x:x + width].reshape(channels, -1)
+    blocks = np.maximum(total, 0).reshape(len(bias), height // 2, 2, width // 2, 2)
+    return blocks.max(axis=(2, 4))
+
+
+def encode_picture(data: np.ndarray, height: int, width: int, layers: Layers) -> np.ndarray:
+    """Features of one interleaved RGB picture with values 0..255, resized by bilinear interpolation."""
+    rows, columns = (resample_matrix(n, INPUT_SIZE, "bilinear", widen=False) for n in (height, width))
+    scaled = (data.reshape(height, width, 3) / 255.0 - MEAN) / DEVIATION
+    picture = np.stack([rows @ scaled[:, :, c] @ columns.T for c in range(3)]).astype(np.float32)
+    for bias, filters in layers:
+        picture = convolve(picture, bias, filters)
+    return picture.reshape(-1).astype(np.float64)
+
+
+def encode_pictures(df: DataFrame, layers: Layers, data: str, height: str, width: str) -> DataFrame:
+    """``df`` with ``features`` in place of the picture columns."""
+    keep = [c for c in df.columns if c not in (data, height, width)]
+    shared = df.sparkSession.sparkContext.broadcast(layers)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(start, BATCH)
+                sizes = zip(batch.column(height).to_pylist(), batch.column(width).to_pylist())
+                found = [encode_picture(p.values.to_numpy(zero_copy_only=False), h, w, shared.value)
+                         for p, (h, w) in zip(batch.column(data), sizes)]
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], matrix_list(np.stack(found))], [*keep, "features"])
 
-from loom.operators.linear import map_batches, matrix_list
-
-
-def encode_picture(img: np.ndarray, grid: int = 4, orientations: int = 8, colour_bins: int = 8) -> np.ndarray:
-    """Features of one ``(h, w, 3)`` picture with values 0..255."""
-    x = img.astype(np.float64) / 255.0
-    h, w, _ = x.shape
-    grey = x @ np.array([0.299, 0.587, 0.114])
-    gy, gx = np.gradient(grey)
-    magnitude = np.hypot(gx, gy)
-    angle = np.mod(np.arctan2(gy, gx), np.pi)
-    bins = np.minimum((angle / np.pi * orientations).astype(int), orientations - 1)
-    feats = []
-    ys = np.linspace(0, h, grid + 1).astype(int)
-    xs = np.linspace(0, w, grid + 1).astype(int)
-    for i in range(grid):
-        for j in range(grid):
-            cell = (slice(ys[i], ys[i + 1]), slice(xs[j], xs[j + 1]))
-            feats.extend(x[cell].reshape(-1, 3).mean(axis=0))
-            hist = np.bincount(bins[cell].ravel(), weights=magnitude[cell].ravel(), minlength=orientations)
-            feats.extend(hist / (hist.sum() + 1e-9))
-    for c in range(3):
-        hist = np.bincount(np.minimum((x[..., c] * colour_bins).astype(int), colour_bins - 1).ravel(), minlength=colour_bins)
-        feats.extend(hist / hist.sum())
-    return np.asarray(feats)
-
-
-def encode_pictures(df: DataFrame, data: str, size: int, keep: list[str], keep_types: str) -> DataFrame:
-    """Adds ``features`` for interleaved RGB pictures of ``size x size``."""
-
-    def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        pics = batch.column(data).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, size, size, 3)
-        feats = np.stack([encode_picture(p) for p in pics])
-        out = {k: batch.column(k) for k in keep}
-        out["features"] = matrix_list(feats)
-        return out
-
-    return map_batches(df, fn, f"{keep_types}, features array<double>")
+    return df.mapInArrow(encode, df.select(*keep, F.array().cast("array<double>").alias("features")).schema)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+SLICE_ROWS = 1024
+
+
 @dataclass(frozen=True)
 class LinearHead:
     """``scores = bias + weights @ x`` with ``weights`` of shape ``(classes, features)``."""
@@ -100,14 +103,15 @@ def map_batches(
     fn: Callable[[pa.RecordBatch], dict[str, pa.Array]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Run ``fn`` on every Arrow batch; it returns the output columns by name."""
+    """Run ``fn`` on slices of every Arrow batch; it returns the output columns by name.
+
+    Slices have at most ``SLICE_ROWS`` rows, which bounds what ``fn`` has to hold.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            cols = fn(batch)
-            yield pa.RecordBatch.from_pydict(cols)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                yield pa.RecordBatch.from_pydict(fn(batch.slice(start, SLICE_ROWS)))
 
     return df.mapInArrow(run, schema)
 
@@ -188,3 +192,23 @@ def untargeted_sign_steps(df: DataFrame, head: LinearHead, x_col: str, label: st
         return {k: pa.array(v, type=types[k]) for k, v in out.items()}
 
     return map_batches(df, fn, f"{keep_types}, epsilon double, clean_prediction int, adv_prediction int")
+
+
+def perturbed_pictures(df: DataFrame, head: LinearHead, x_col: str, label: str, epsilons: list[float], keep: list[str]) -> DataFrame:
+    """One row per input row and epsilon: ``keep``, ``epsilon``, the ``prediction`` for the
+    picture after a sign step away from ``label``, and that ``picture`` with values 0..1."""
+
+    def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        x = list_matrix(batch.column(x_col), head.features)
+        grad = head.loss_gradient(x, batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64))
+        steps = np.concatenate([untargeted_step(x, grad, eps) for eps in epsilons])
+        again = pa.array(np.tile(np.arange(len(x)), len(epsilons)))
+        return {
+            **{k: batch.column(k).take(again) for k in keep},
+            "epsilon": pa.array(np.repeat(np.array(epsilons, np.float64), len(x))),
+            "prediction": pa.array(head.predict(steps)),
+            "picture": matrix_list(steps * 0.5 + 0.5),
+        }
+
+    added = {"epsilon": F.lit(0.0), "prediction": F.lit(0), "picture": F.array().cast("array<double>")}
+    return map_batches(df, fn, df.select(*keep).withColumns(added).schema)

@@ -35,11 +35,14 @@ KERNELS = {"bicubic": (cubic, 2.0), "bilinear": (triangle, 1.0)}
 
 
 @lru_cache(maxsize=256)
-def resample_matrix(src: int, dst: int, method: str = "bicubic") -> np.ndarray:
-    """``(dst, src)`` weights mapping a line of ``src`` samples to ``dst`` samples."""
+def resample_matrix(src: int, dst: int, method: str = "bicubic", widen: bool = True) -> np.ndarray:
+    """``(dst, src)`` weights mapping a line of ``src`` samples to ``dst`` samples.
+
+    ``widen=False`` keeps the kernel's width when shrinking, which is plain interpolation.
+    """
     kernel, support = KERNELS[method]
     scale = src / dst
-    stretch = max(scale, 1.0)
+    stretch = max(scale, 1.0) if widen else 1.0
     centre = (np.arange(dst) + 0.5) * scale - 0.5
     reach = support * stretch
     m = np.zeros((dst, src))

@@ -1,108 +1,88 @@
-"""Subword (WordPiece-style) vocabularies and encoding.
-
-The vocabulary is built with Spark aggregates over the training words: the
-special tokens, every character seen (as a word start and as a ``##``
-continuation, so every training word can be spelled), then the most frequent
-whole words and ``##`` word endings up to ``size`` entries. Its size is bounded
-by ``size`` plus the characters of the alphabet, so it is collected once and
-shipped to the tasks, where the ``tokenizers`` WordPiece model (greedy longest
-match) encodes Arrow batches of pre-split sentences.
+"""Subword encoding of tagged sentences with a given vocabulary of pieces.
+
+The vocabulary is uncased and without accents. A word is cut at punctuation marks, and
+each part is spelled with the longest pieces that fit, from left to right; pieces that
+continue a part begin with ``##``. A vocabulary has a fixed size, whatever the corpus, so
+it is sent to the tasks, which remember the words they have cut.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loom.operators.linear import map_batches
-
-SPECIALS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
-PAD_ID, UNK_ID, CLS_ID, SEP_ID = 0, 1, 2, 3
-IGNORE = -100
-
-
-def build_subword_vocab(words: DataFrame, size: int = 8000, word_col: str = "word") -> DataFrame:
-    """``(piece, piece_id)``: specials, characters, then frequent words and ``##`` endings."""
-    w = F.col(word_col)
-    chars = words.select(F.explode(F.split(w, "")).alias("c")).where(F.col("c") != "").distinct()
-    char_pieces = chars.select(F.explode(F.array(F.col("c"), F.concat(F.lit("##"), F.col("c")))).alias("piece"))
-    endings = words.select(
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(2), F.least(F.lit(4), F.length(w) - 1)),
-                lambda k: F.concat(F.lit("##"), F.substring(w, -k, k)),
-            )
-        ).alias("piece")
-    ).where(F.length(w) >= 3)
-    candidates = words.select(w.alias("piece")).unionByName(endings)
-    counts = candidates.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    # A distributed top-k: each task keeps its best ``size`` pieces before they meet.
-    frequent = counts.orderBy(F.col("n").desc(), F.col("piece").asc()).limit(size)
-    pieces = char_pieces.unionByName(frequent.select("piece")).distinct()
-    # The vocabulary is bounded by ``size`` plus the alphabet, so one ordered window is fine here.
-    ranked = pieces.withColumn("_r", F.row_number().over(Window.orderBy("piece")))
-    spark = words.sparkSession
-    head = spark.createDataFrame([(p, i) for i, p in enumerate(SPECIALS)], "piece string, piece_id int")
-    body = ranked.join(head.select("piece"), "piece", "left_anti").select(
-        "piece", (F.col("_r") - 1 + len(SPECIALS)).cast("int").alias("piece_id")
-    )
-    return head.unionByName(body)
-
-
-def _tokenizer(vocab: dict[str, int]):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    tok = Tokenizer(models.WordPiece(vocab, unk_token="[UNK]", max_input_chars_per_word=1000))
-    tok.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    return tok
-
-
-def subword_encode(df: DataFrame, vocab: dict[str, int], max_len: int = 64) -> DataFrame:
-    """Encodes ``(sent_id, split, tokens, tag_ids)`` rows.
-
-    ``input_ids`` is ``[CLS] pieces [SEP]`` cut to ``max_len`` (the ``[SEP]`` kept) and
-    padded with 0; ``attention_mask`` marks real positions; ``word_ids`` gives each
-    piece's word index (-1 for specials and padding); ``label_ids`` gives every piece
-    its word's tag id and -100 to specials and padding.
-    """
+from loom.operators.linear import map_batches, matrix_list
+
+PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
+PARTS = regex.compile(r"[\p{P}$+<=>^`|~]|[^\s\p{P}$+<=>^`|~]+")
+KEPT_WORDS = 1 << 18
+
+
+class WordPieces:
+    """Cuts words into piece ids."""
+
+    def __init__(self, vocab: dict[str, int]):
+        self.vocab = vocab
+        self.longest = max(map(len, vocab))
+        self.known: dict[str, list[int]] = {}
 
-    def fn(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tok = _tokenizer(vocab)
-        tokens = batch.column("tokens").to_pylist()
-        tags = batch.column("tag_ids").to_pylist()
-        encodings = tok.encode_batch([t if t else [] for t in tokens], is_pretokenized=True, add_special_tokens=False)
-        n = batch.num_rows
-        ids = np.full((n, max_len), PAD_ID, dtype=np.int32)
-        mask = np.zeros((n, max_len), dtype=np.int32)
-        words = np.full((n, max_len), -1, dtype=np.int32)
-        labels = np.full((n, max_len), IGNORE, dtype=np.int32)
-        for i, enc in enumerate(encodings):
-            body = enc.ids[: max_len - 2]
-            wid = enc.word_ids[: max_len - 2]
-            k = len(body)
-            ids[i, 0], ids[i, k + 1] = CLS_ID, SEP_ID
-            ids[i, 1 : k + 1] = body
-            mask[i, : k + 2] = 1
-            words[i, 1 : k + 1] = wid
-            labels[i, 1 : k + 1] = [tags[i][w] for w in wid]
-        width = np.arange(0, n * max_len + 1, max_len, dtype=np.int32)
-
-        def lists(m):
-            return pa.ListArray.from_arrays(pa.array(width), pa.array(m.reshape(-1), type=pa.int32()))
-
-        return {
-            "sent_id": batch.column("sent_id"),
-            "split": batch.column("split"),
-            "input_ids": lists(ids),
-            "attention_mask": lists(mask),
-            "word_ids": lists(words),
-            "label_ids": lists(labels),
-        }
-
-    return map_batches(
-        df,
-        fn,
-        "sent_id long, split string, input_ids array<int>, attention_mask array<int>, word_ids array<int>, label_ids array<int>",
-    )
+    def part(self, text: str) -> list[int]:
+        """Ids of a part without punctuation; one unknown id if it cannot be spelled."""
+        ids, start = [], 0
+        while start < len(text):
+            mark = "##" if start else ""
+            ends = range(min(len(text), start + self.longest), start, -1)
+            end = next((e for e in ends if mark + text[start:e] in self.vocab), None)
+            if end is None:
+                return [self.vocab[UNKNOWN]]
+            ids.append(self.vocab[mark + text[start:end]])
+            start = end
+        return ids
+
+    def word(self, word: str) -> list[int]:
+        """Ids of a word, in lower case and without accents. A word of marks alone has none."""
+        if word not in self.known:
+            if len(self.known) >= KEPT_WORDS:
+                self.known.clear()
+            plain = "".join(c for c in unicodedata.normalize("NFD", word.lower()) if unicodedata.category(c) != "Mn")
+            self.known[word] = [i for part in PARTS.findall(plain) for i in self.part(part)]
+        return self.known[word]
+
+
+def read_vocabulary(table: DataFrame) -> dict[str, int]:
+    """The pieces of a vocabulary table with their ids. Its size is that of a model."""
+    return {r["piece"]: r["piece_id"] for r in table.select("piece", "piece_id").collect()}
+
+
+def subword_encode(sentences: DataFrame, vocab: dict[str, int], max_len: int = 64, tokens: str = "tokens") -> DataFrame:
+    """Adds ``input_ids``, ``attention_mask``, ``word_ids`` and ``continues`` to sentences.
+
+    ``input_ids`` is ``[CLS] pieces [SEP]``, with at most ``max_len - 2`` pieces, padded to
+    ``max_len``; ``attention_mask`` is 1 at real positions; ``word_ids`` gives each piece's
+    word (-1 for other positions); ``continues`` is 1 for pieces that continue the one before.
+    """
+    later = frozenset(i for piece, i in vocab.items() if piece.startswith("##"))
+    pieces = WordPieces(vocab)
+    names = sentences.columns
+    added = ("input_ids", "attention_mask", "word_ids", "continues")
+
+    def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        found = {name: np.zeros((batch.num_rows, max_len), np.int32) for name in added}
+        found["input_ids"] += vocab[PAD]
+        found["word_ids"] -= 1
+        for row, words in enumerate(batch.column(tokens).to_pylist()):
+            body = [(i, at) for at, word in enumerate(words or []) for i in pieces.word(word)][:max_len - 2]
+            end = len(body) + 1
+            found["input_ids"][row, :end + 1] = [vocab[START], *[i for i, _ in body], vocab[END]]
+            found["attention_mask"][row, :end + 1] = 1
+            found["word_ids"][row, 1:end] = [at for _, at in body]
+            found["continues"][row, 1:end] = [i in later for i, _ in body]
+        return {**{n: batch.column(n) for n in names}, **{n: matrix_list(m, pa.int32()) for n, m in found.items()}}
+
+    schema = sentences.withColumns({name: F.array().cast("array<int>") for name in added}).schema
+    return map_batches(sentences, encode, schema)

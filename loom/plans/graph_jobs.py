@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import graph as G
+from loom.operators import components as K
+from loom.operators.pagerank import pagerank
 from loom.session import cut_lineage, read_table, work_dir
 from loom.sources.edges import edge_endpoints, parse_delimited_edges, parse_edge_lines, rejected_edge_lines
 from loom.sources.sinks import write_csv, write_lines, write_triples
@@ -211,6 +213,26 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.node_degrees(graph_edges(spark, data_dir))
 
 
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected part of every node, named by its smallest node, with its number of nodes."""
+    parts = cut_lineage(K.connected_components(graph_edges(spark, data_dir)), "connected_components")
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
+    return parts.join(sizes, "component").select("node", "component", "nodes")
+
+
+def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node its triangles, and the share of its neighbour pairs that are joined."""
+    edges = cut_lineage(graph_edges(spark, data_dir), "clustering_coefficients")
+    counted = G.triangle_participation(G.node_degrees(edges), G.triangles(edges))
+    pairs = F.col("degree") * (F.col("degree") - 1)
+    return counted.withColumn("coefficient", F.when(pairs > 0, 2 * F.col("triangles") / pairs).otherwise(0.0))
+
+
+def node_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every node of the directed graph, with its numbers of links."""
+    return pagerank(G.canonical_edges(parse_edge_lines(edge_lines(spark, data_dir)), directed=True))
+
+
 def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node, how often it is the smaller and the larger endpoint of an edge."""
     return G.endpoint_counts(graph_edges(spark, data_dir))
@@ -363,6 +385,13 @@ HUB_TRIANGLE_PARTICIPATION_SQL = _heavy_sql(
 )
 EDGE_LIST_CLEANING_SQL = _EDGES_SQL + "SELECT src, dst FROM edges"
 NODE_DEGREES_SQL = _EDGES_SQL + "SELECT node, degree FROM deg"
+CLUSTERING_COEFFICIENTS_SQL = _heavy_sql(
+    """SELECT node, degree, triangles, CASE WHEN degree = 1 THEN 0.0 ELSE 2 * triangles / (degree * (degree - 1)) END AS coefficient
+       FROM (SELECT h.node, h.degree, count(m.node) AS triangles FROM heavy h
+             LEFT JOIN (SELECT a AS node FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri) m
+             ON m.node = h.node GROUP BY h.node, h.degree)""",
+    threshold="0",
+)
 ENDPOINT_COUNTS_SQL = _EDGES_SQL + """SELECT node,
   (SELECT count(*) FROM edges e WHERE e.src = deg.node) AS src_count,
   (SELECT count(*) FROM edges e WHERE e.dst = deg.node) AS dst_count FROM deg"""

@@ -16,12 +16,13 @@ from loom.operators import fitting as FT
 from loom.operators import linear as L
 from loom.operators import metrics as M
 from loom.operators.datasets import uniform_draw
-from loom.operators.encoders import encode_pictures
+from loom.operators.encoders import encode_pictures, read_encoder
 from loom.operators.resize import resize_images
 from loom.session import read_table, work_dir
 from loom.sources.images import channel_first, luma, mirror, rgb_data, usable_images
 
 SIGN_MODEL = "sign-linear-v1"
+ENCODER = "image-encoder-v1"
 SIZE = 32
 EPSILONS = [0.0, 0.01, 0.03, 0.05, 0.07, 0.1]
 SEED = 17
@@ -37,18 +38,16 @@ def usable_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resized_signs(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """``(image_id, split, class_id, data)`` at 32 x 32, interleaved RGB, of one split if given."""
-    signs = usable_signs(spark, data_dir)
+def resize_signs(signs: DataFrame) -> DataFrame:
+    """``(image_id, split, class_id, data)`` at 32 x 32, interleaved RGB."""
     return resize_images(
-        signs if split is None else signs.where(F.col("split") == split), SIZE, "rgb", "height", "width",
-        ["image_id", "split", "class_id"], "image_id long, split string, class_id int",
+        signs, SIZE, "rgb", "height", "width", ["image_id", "split", "class_id"], "image_id long, split string, class_id int"
     )
 
 
 def resize_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable sign picture at 32 x 32 RGB by cubic resampling."""
-    return resized_signs(spark, data_dir)
+    return resize_signs(usable_signs(spark, data_dir))
 
 
 def grayscale_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +69,16 @@ def random_flip_augment(spark: SparkSession, data_dir: str, seed=SEED, epoch: in
     )
 
 
-def normalized_signs(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """Resized pictures as channel-first ``x`` in -1..1."""
-    resized = resized_signs(spark, data_dir, split)
+def normalize_signs(signs: DataFrame) -> DataFrame:
+    """Usable pictures as the stored head reads them: resized, channel-first, in -1..1."""
     x = F.transform(channel_first(F.col("data"), SIZE, SIZE), lambda v: (v / 255.0 - 0.5) / 0.5)
-    return resized.select("image_id", "split", "class_id", x.alias("x"))
+    return resize_signs(signs).select("image_id", "split", "class_id", x.alias("x"))
+
+
+def normalized_signs(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Normalized pictures, of one split if given."""
+    signs = usable_signs(spark, data_dir)
+    return normalize_signs(signs if split is None else signs.where(F.col("split") == split))
 
 
 def sign_head(spark: SparkSession, data_dir: str) -> L.LinearHead:
@@ -114,21 +118,31 @@ def fit_sign_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-TRANSFER_SIZE = 224
+def sign_adversarial_examples(spark: SparkSession, data_dir: str, seed: int = SEED, classes: int = 3) -> DataFrame:
+    """One test picture each of some random classes, as it is and after sign steps of several
+    sizes, with the stored head's prediction; for looking at what a step changes."""
+    test = usable_signs(spark, data_dir).where(F.col("split") == "test")
+    firsts = test.groupBy("class_id").agg(F.min("image_id").alias("image_id"))
+    drawn = firsts.orderBy(F.xxhash64(F.lit(seed), "class_id"), "class_id").limit(classes).select("image_id")
+    shown = normalize_signs(test.join(drawn, "image_id", "left_semi")).withColumnRenamed("class_id", "label")
+    return L.perturbed_pictures(shown, sign_head(spark, data_dir), "x", "label", EPSILONS, ["image_id", "label"])
+
+
+def encode_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of every usable sign picture by the stored frozen encoder, written
+    as a table for training classifiers on it."""
+    layers = read_encoder(read_table(spark, data_dir, "image_encoder"), ENCODER)
+    path = os.path.join(work_dir(spark, "encode_sign_images"), "features")
+    encode_pictures(usable_signs(spark, data_dir), layers, "rgb", "height", "width").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sign_transfer_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pictures resized to 224 x 224, encoded once by the frozen encoder, and a logistic
-    head fitted on the training features; predicts every usable test picture."""
-    resized = resize_images(
-        usable_signs(spark, data_dir), TRANSFER_SIZE, "rgb", "height", "width",
-        ["image_id", "split", "class_id"], "image_id long, split string, class_id int",
-    )
-    encoded = encode_pictures(resized, "data", TRANSFER_SIZE, ["image_id", "split", "class_id"], "image_id long, split string, class_id int")
+    """A logistic head fitted on the frozen encoder's features of the training pictures;
+    predicts every usable test picture."""
+    features = encode_sign_images(spark, data_dir)
     base = work_dir(spark, "sign_transfer_head")
-    encoded.write.parquet(os.path.join(base, "features"))
-    features = spark.read.parquet(os.path.join(base, "features"))
-    model = FT.fit_logistic(features.where(F.col("split") == "train"), "features", "class_id", max_iter=100, reg=1e-3)
+    model = FT.fit_logistic(features.where(F.col("split") == "train"), "features", "class_id", max_iter=100, reg=1e-3, standardize=True)
     FT.save_weights(model, base)
     preds = FT.predict_logistic(model, features.where(F.col("split") == "test"), "features", ["image_id", "class_id"])
     path = os.path.join(base, "predictions")

@@ -16,7 +16,7 @@ from loom.functions.pos_rules import raw_tokens, tag_tokens
 from loom.functions.text import pad_truncate, render_tagged, tagged_items
 from loom.operators import metrics as M
 from loom.operators import vocab as V
-from loom.operators.subwords import build_subword_vocab, subword_encode
+from loom.operators.subwords import read_vocabulary, subword_encode
 from loom.session import cut_lineage, read_table, work_dir
 
 MAX_LEN = 64
@@ -183,6 +183,24 @@ def tagging_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_tagger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two tagger runs and true tag: on how many shared tokens both, one or none is right.
+
+    Runs meet as whole sentences, so only arrays of tags move before tokens are counted.
+    """
+    runs = read_table(spark, data_dir, "tag_predictions").distinct()
+    first, second = (runs.select("sent_id", F.col("run").alias(f"run_{x}"), F.col("pred_tags").alias(f"_{x}")) for x in "ab")
+    pairs = first.join(second, "sent_id").where("run_a < run_b").join(
+        parsed_sentences(spark, data_dir, keep_empty=True).select("sent_id", "tags"), "sent_id")
+    n = F.least(F.size("tags"), F.size("_a"), F.size("_b"), F.lit(MAX_LEN))
+    tokens = pairs.select("run_a", "run_b", F.explode(F.arrays_zip(
+        *[F.slice(c, 1, n).alias(name) for c, name in (("tags", "tag"), ("_a", "a"), ("_b", "b"))])).alias("t"))
+    a, b = (F.coalesce(F.col(f"t.{x}") == F.col("t.tag"), F.lit(False)) for x in "ab")
+    return tokens.groupBy("run_a", "run_b", F.col("t.tag").alias("tag")).agg(
+        F.count(F.lit(1)).alias("tokens"), F.count_if(a & b).alias("both_right"), F.count_if(a & ~b).alias("only_a_right"),
+        F.count_if(~a & b).alias("only_b_right"), F.count_if(~a & ~b).alias("both_wrong"))
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 _ITEMS_SQL = r"""
@@ -250,6 +268,15 @@ tok AS (
   FROM tp)
 """
 TOKEN_LEVEL_PREDICTIONS_SQL = _TOKEN_PRED_SQL + "SELECT * FROM tok"
+COMPARE_TAGGER_RUNS_SQL = _TOKEN_PRED_SQL + """
+SELECT a.run AS run_a, b.run AS run_b, a.true_tag AS tag, count(*) AS tokens,
+       count(*) FILTER (WHERE a.correct AND b.correct) AS both_right,
+       count(*) FILTER (WHERE a.correct AND NOT b.correct) AS only_a_right,
+       count(*) FILTER (WHERE NOT a.correct AND b.correct) AS only_b_right,
+       count(*) FILTER (WHERE NOT a.correct AND NOT b.correct) AS both_wrong
+FROM tok a JOIN tok b ON a.sent_id = b.sent_id AND a.position = b.position AND a.run < b.run
+GROUP BY ALL
+"""
 TAGGING_REPORT_SQL = _TOKEN_PRED_SQL + """,
 k AS (
   SELECT run, cls, sum(sup) AS support, sum(t) AS tp, sum(pp) AS predicted
@@ -271,18 +298,20 @@ def tag_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("file", "line_no", "tokens", tag_tokens(F.col("tokens")).alias("tags"))
 
 
-def pos_subword_dataset(spark: SparkSession, data_dir: str, vocab_size: int = 8000) -> DataFrame:
+def subword_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed sentences with the ids, mask and word index of their first 62 pieces."""
+    vocab = read_vocabulary(read_table(spark, data_dir, "subword_vocab"))
+    return subword_encode(parsed_sentences(spark, data_dir), vocab, MAX_LEN)
+
+
+def pos_subword_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids, attention mask, word index and word-aligned tag labels (length 64) for
-    every sentence; writes the subword vocabulary and leaves out sentences with unknown tags."""
+    every sentence; sentences with a tag that training never shows are left out."""
     items = cut_lineage(item_rows(spark, data_dir), "pos_subword_items")
-    both, _, _ = encoded_sentences(items)
-    train_words = items.where(F.col("split") == "train").select("word")
-    vocab = build_subword_vocab(train_words, vocab_size)
-    base = work_dir(spark, "pos_subword_dataset")
-    vocab.write.parquet(os.path.join(base, "subword_vocabulary"))
-    pieces = {r["piece"]: r["piece_id"] for r in spark.read.parquet(os.path.join(base, "subword_vocabulary")).toLocalIterator()}
-    sentences = items.groupBy("sent_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "word"))).alias("_w")
-    ).select("sent_id", F.transform("_w", lambda x: x["word"]).alias("tokens"))
-    rows = both.where(F.col("_unknown") == 0).select("sent_id", "split", F.col("tag_ids")).join(sentences, "sent_id")
-    return subword_encode(rows, pieces, MAX_LEN)
+    tags = V.encode(
+        items.select("sent_id", "position", F.col("tag").alias("token")),
+        cut_lineage(tag_index_of(items), "pos_subword_items"), "sent_id", vocab_token="tag", vocab_id="tag_id", out="tag_ids",
+    ).where("_unknown = 0").select("sent_id", "tag_ids")
+    labels = F.transform("word_ids", lambda w: F.when(w < 0, F.lit(IGNORE_LABEL)).otherwise(F.get("tag_ids", w)))
+    return subword_sentences(spark, data_dir).join(tags, "sent_id").select(
+        "sent_id", "split", "input_ids", "attention_mask", "word_ids", labels.alias("label_ids"))

@@ -1,99 +1,116 @@
 """JSON-lines feeds stored as text lines.
 
-Each line is parsed once into Spark's ``VARIANT`` type with ``try_parse_json``;
-a line is a record when it parses as one JSON object. Field access and type
-discovery then run on the variant inside the JVM.
-
-The schema inventory walks the records level by level: every level explodes the
-objects and arrays found at the previous level, records ``(path, kind)`` pairs
-(aggregated before they are shuffled), and hands only nested values on. Each
-level's nested values are checkpointed, so the feed is parsed once however deep
-the records are.
+A line is a record when it is one JSON object and nothing else. Lines are parsed in
+Arrow batches, which keeps numbers exactly as they were written. Field types are gathered
+in the same single pass: each task hands on only the distinct paths and types it has seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.session import cut_lineage
 
+class WholeNumber(str):
+    """The text of a JSON number without fraction or exponent."""
 
-def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``record`` (a variant) and keeps only lines that are one JSON object."""
-    v = F.try_parse_json(F.col(line_col))
-    return lines.withColumn("record", v).where(variant_kind(F.col("record")) == "struct")
 
+class DecimalNumber(str):
+    """The text of any other JSON number."""
 
-def variant_kind(v: Column) -> Column:
-    """'struct', 'array', 'string', 'long', 'double', 'boolean' or null for a JSON null."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), "struct")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "long")
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "double")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", F.lit(None))
-        .otherwise("string")
-    )
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
-def field_text(record: Column, field: str) -> Column:
-    """A top-level field as text: strings decoded, numbers as written, null when absent or null."""
-    return F.try_variant_get(record, f"$.{field}", "string")
 
+DECODER = json.JSONDecoder(parse_int=WholeNumber, parse_float=DecimalNumber, parse_constant=_no_constant)
 
-def extract_field(records: DataFrame, field: str = "text", keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
-    """One row per record with the named top-level field as text."""
-    return records.select(*keep, field_text(F.col("record"), field).alias(field))
 
+def parse_record(line: str | None) -> dict | None:
+    """The object that ``line`` holds, or ``None`` if it is anything else. Of a repeated
+    key the last value counts. Nesting beyond thousands of levels is not parsed."""
+    try:
+        value = DECODER.decode(line or "")
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def kind_of(value) -> str | None:
+    """'struct', 'array', 'string', 'long', 'double', 'boolean', or ``None`` for a JSON null."""
+    if isinstance(value, WholeNumber):
+        return "long" if len(value) < 19 or -(1 << 63) <= int(value) < 1 << 63 else "double"
+    kinds = {dict: "struct", list: "array", str: "string", DecimalNumber: "double", bool: "boolean"}
+    return kinds.get(type(value))
+
+
+def value_text(value) -> str | None:
+    """A value as text: strings decoded, numbers as written, other values as JSON."""
+    if value is None:
+        return None
+    text = str(value) if isinstance(value, str) else to_json(value)
+    return text.encode("utf-8", "replace").decode()  # half of a surrogate pair has no UTF-8 form
 
-def _children(path: Column, value: Column, kind: Column) -> Column:
-    """Fields of an object (``path.key``) and elements of an array (``path[]``)."""
-    fields = F.transform(
-        F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")),
-        lambda e: F.struct(
-            F.when(path == "", e["key"]).otherwise(F.concat(path, F.lit("."), e["key"])).alias("path"),
-            e["value"].alias("value"),
-        ),
-    )
-    elements = F.transform(
-        F.try_variant_get(value, "$", "array<variant>"),
-        lambda x: F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("value")),
-    )
-    return (
-        F.when(kind == "struct", fields)
-        .when(kind == "array", elements)
-        .otherwise(F.array().cast("array<struct<path:string,value:variant>>"))
-    )
 
+def to_json(value) -> str:
+    """Compact JSON of a parsed value, numbers as they were written."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{to_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(to_json, value)) + "]"
+    return str(value) if isinstance(value, (WholeNumber, DecimalNumber)) else json.dumps(value, ensure_ascii=False)
 
-def schema_inventory(records: DataFrame) -> DataFrame:
+
+def extract_fields(lines: DataFrame, fields: list[str], keep: list[str], line_col: str = "line") -> DataFrame:
+    """One row per record: ``keep``, and each top-level field as ``struct<text, kind>``, both
+    null when it is absent or null."""
+    item = pa.struct([("text", pa.string()), ("kind", pa.string())])
+    names = [*keep, *fields]
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = [parse_record(line.as_py()) for line in batch.column(len(keep))]
+            at = pa.array([i for i, r in enumerate(records) if r is not None], pa.int64())
+            found = [r for r in records if r is not None]
+            values = [pa.array([{"text": value_text(r.get(f)), "kind": kind_of(r.get(f))} for r in found], item) for f in fields]
+            yield pa.RecordBatch.from_arrays([*[c.take(at) for c in batch.columns[:len(keep)]], *values], names)
+
+    rows = lines.select(*keep, F.col(line_col).alias("_line"))
+    schema = rows.select(*keep, *[F.lit(None).cast("struct<text:string,kind:string>").alias(f) for f in fields]).schema
+    return rows.mapInArrow(extract, schema)
+
+
+def field_kinds(record: dict) -> Iterator[tuple[str, str | None]]:
+    """``(path, kind)`` of every value in a record: ``a.b`` for fields, ``a[]`` for elements."""
+    left = [(key, value) for key, value in record.items()]
+    while left:
+        path, value = left.pop()
+        yield path, kind_of(value)
+        if isinstance(value, dict):
+            left += [(f"{path}.{key}", v) for key, v in value.items()]
+        elif isinstance(value, list):
+            left += [(f"{path}[]", v) for v in value]
+
+
+def schema_inventory(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(path, type)`` for every field path seen in any record, types merged over records.
 
     Integers and decimals together give 'double'; any other conflict gives
     'string'; a path only ever null gives 'string'.
     """
-    level = records.select(F.lit("").alias("path"), F.col("record").alias("value"), F.lit("struct").alias("kind"))
-    seen: list[DataFrame] = []
-    while True:
-        found = (
-            level.select(F.explode(_children(F.col("path"), F.col("value"), F.col("kind"))).alias("f"))
-            .select(F.col("f.path").alias("path"), F.col("f.value").alias("value"))
-            .withColumn("kind", variant_kind(F.col("value")))
-        )
-        found = cut_lineage(found)
-        seen.append(found.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n")).select("path", "kind"))
-        level = found.where(F.col("kind").isin("struct", "array"))
-        if level.isEmpty():
-            break
-    kinds = seen[0]
-    for part in seen[1:]:
-        kinds = kinds.unionByName(part)
-    return merge_kinds(kinds)
+
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = map(parse_record, batch.column(0).to_pylist())
+            seen = {pair for record in records if record for pair in field_kinds(record)}
+            paths = [path.encode("utf-8", "replace").decode() for path, _ in seen]
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array([k for _, k in seen], pa.string())], ["path", "kind"])
+
+    return merge_kinds(lines.select(line_col).mapInArrow(kinds, "path string, kind string"))
 
 
 def merge_kinds(kinds: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each micro-batch writes the rows it changed into ``_batch=<id>/_attempt=<uuid>``.
 A batch replayed after a restart writes the same rows again under a new attempt;
-nothing is removed, and readers take one complete attempt per batch (a failed
-write leaves no data files, so it is never seen). The current table is the newest
+nothing is removed. An attempt counts once it is listed in ``_complete``, which is
+written after its rows, so what a stopped run left behind is never read; readers take
+one listed attempt per batch. The current table is the newest
 row of each key across the batches; it can be compacted by writing that view out.
 """
 
@@ -18,18 +19,22 @@ from pyspark.errors import AnalysisException
 
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
+COMPLETE = "_complete"
 
 
 def write_changes(changes: DataFrame, batch_id: int, path: str) -> str:
     """Store one attempt of a micro-batch's changed rows; returns its folder."""
-    target = os.path.join(path, f"{BATCH_COL}={int(batch_id)}", f"{ATTEMPT_COL}={uuid.uuid4().hex}")
+    attempt = f"run-{uuid.uuid4().hex}"
+    target = os.path.join(path, f"{BATCH_COL}={int(batch_id)}", f"{ATTEMPT_COL}={attempt}")
     changes.write.mode("errorifexists").parquet(target)
+    done = changes.sparkSession.range(1).select(F.lit(int(batch_id)).alias(BATCH_COL), F.lit(attempt).alias(ATTEMPT_COL))
+    done.write.mode("append").parquet(os.path.join(path, COMPLETE))
     return target
 
 
-def one_attempt_per_batch(log: DataFrame) -> DataFrame:
-    """Rows of the first complete attempt of every batch (replays hold the same rows)."""
-    chosen = log.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+def one_attempt_per_batch(log: DataFrame, complete: DataFrame) -> DataFrame:
+    """Rows of one complete attempt of every batch (replays hold the same rows)."""
+    chosen = complete.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
     return log.join(chosen, [BATCH_COL, ATTEMPT_COL], "left_semi")
 
 
@@ -45,8 +50,9 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_current(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """The newest row per key over all stored batches."""
-    log = read_if_present(spark, path)
+    complete = read_if_present(spark, os.path.join(path, COMPLETE))
+    log = None if complete is None else read_if_present(spark, path)
     if log is None:
         return spark.createDataFrame([], schema)
-    latest = one_attempt_per_batch(log).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    latest = one_attempt_per_batch(log, complete).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -23,7 +23,7 @@ from loom.functions.text import space_tokens
 from loom.operators import graph as G
 from loom.operators import history as H
 from loom.sources.edges import parse_edge_lines
-from loom.sources.json_lines import extract_field, parse_records
+from loom.sources.json_lines import extract_fields
 from loom.streaming import change_log as C
 
 LINES_SCHEMA = "file string, line_no long, line string"
@@ -94,8 +94,8 @@ def current_edge_degrees(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_json_extract(spark: SparkSession, source: str, state_dir: str, trigger: dict | None = None, files_per_batch: int | None = None):
     """Appends ``(file, line_no, text)`` of each record line to ``state_dir/text`` exactly once."""
-    records = parse_records(read_stream(spark, source, JSON_SCHEMA, files_per_batch))
-    texts = extract_field(records, "text")
+    lines = read_stream(spark, source, JSON_SCHEMA, files_per_batch)
+    texts = extract_fields(lines, ["text"], ["file", "line_no"]).select("file", "line_no", "text.text")
     builder = texts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(state_dir, "text"))
     return _run(builder, os.path.join(state_dir, "checkpoint"), trigger)
 

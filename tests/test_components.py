@@ -1,10 +1,14 @@
-"""Connected components against a union-find over the same edges."""
+"""Connected components against a union-find, PageRank against the solved equation."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from loom.operators.components import connected_components
+from loom.operators.pagerank import pagerank
+from loom.plans import graph_jobs
 
 
 def union_find(edges):
@@ -35,3 +39,37 @@ def test_components_match_union_find(spark, edges):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_parts_of_the_edge_files_carry_their_size(spark, tiny_dir):
+    edges = [tuple(r) for r in graph_jobs.graph_edges(spark, tiny_dir).collect()]
+    parts = union_find(edges)
+    sizes = Counter(parts.values())
+    got = {r["node"]: (r["component"], r["nodes"]) for r in graph_jobs.connected_components(spark, tiny_dir).collect()}
+    assert got == {node: (low, sizes[low]) for node, low in parts.items()}
+
+
+@pytest.mark.parametrize("links", [
+    [(1, 2), (2, 3), (3, 1), (3, 4)],  # 4 points nowhere
+    [(0, i) for i in range(1, 9)] + [(i, 0) for i in range(1, 5)] + [(20, 21)],
+])
+def test_pagerank_solves_its_equation(spark, links):
+    nodes = sorted({x for link in links for x in link})
+    at, n = {x: i for i, x in enumerate(nodes)}, len(nodes)
+    out = Counter(a for a, _ in links)
+    step = np.zeros((n, n))
+    for a, b in links:
+        step[at[b], at[a]] = 1 / out[a]
+    for x in nodes:
+        if not out[x]:
+            step[:, at[x]] = 1 / n
+    exact = np.linalg.solve(np.eye(n) - 0.85 * step, np.full(n, 0.15 / n))
+    rows = pagerank(spark.createDataFrame(links, "src long, dst long")).collect()
+    assert len(rows) == n and sum(r["pagerank"] for r in rows) == pytest.approx(1)
+    for r in rows:
+        assert r["pagerank"] == pytest.approx(exact[at[r["node"]]], rel=0.01)
+        assert (r["in_links"], r["out_links"]) == (sum(b == r["node"] for _, b in links), out[r["node"]])
+
+
+def test_pagerank_of_no_links_is_empty(spark):
+    assert pagerank(spark.createDataFrame([], "src long, dst long")).collect() == []

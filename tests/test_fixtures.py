@@ -16,7 +16,7 @@ from loom.operators.linear import targeted_step, untargeted_step
 from loom.operators.ranking import global_rank
 from loom.operators.resize import resize_picture
 from loom.operators.text import top_pairs, word_cooccurrence, word_count
-from loom.sources.json_lines import parse_records, schema_inventory
+from loom.sources.json_lines import extract_fields, schema_inventory
 from loom.sources.pixels import parse_pixels, rejected_pixels
 
 LINES = ["the cat the", "A  b.", ""]
@@ -156,7 +156,7 @@ def test_schema_inventory_matches_a_direct_walk(spark):
     # invented feed lines for the test, with a type conflict, nesting and a broken line
     lines = ['{"id": 1, "t": "a", "u": {"h": "x", "f": 3}, "tags": ["p"]}', '{"id": "2", "u": {"f": 2.5}, "geo": null}',
              '{"m": [{"k": true}], "tags": []}', '{"broken": ', "", "[1, 2]"]
-    got = {r["path"]: r["type"] for r in schema_inventory(parse_records(lines_df(spark, lines))).collect()}
+    got = {r["path"]: r["type"] for r in schema_inventory(lines_df(spark, lines)).collect()}
     seen = {}
     for line in lines:
         try:
@@ -202,3 +202,13 @@ def test_resampling_matches_the_formula_pixel_by_pixel():
                 expected[y, x, c] = sum(wy[i] * wx[j] * img[ys[i], xs[j], c] for i in range(len(ys)) for j in range(len(xs)))
     expected = np.clip(np.floor(expected + 0.5), 0, 255).reshape(-1)
     assert (resize_picture(img.reshape(-1).astype(int), h, w, size) == expected).all()
+
+
+def test_records_are_strict_and_numbers_keep_their_text(spark):
+    # invented feed lines for the test: number forms, trailing text, a repeated key, a constant
+    lines = ['{"text": 5.10}', '{"text": 1e3}', '{"text": "a"} junk', '{"text": "a", "text": "b"}', '{"text": NaN}',
+             '{"text": null}', '{}', '{"text": {"n": 1.0, "l": [true, "x"]}}', '"text"', " ", '{"text": "\\u00e9 "}']
+    rows = extract_fields(lines_df(spark, lines), ["text"], ["line"]).select("line", "text.*").collect()
+    assert {r["line"]: (r["text"], r["kind"]) for r in rows} == {
+        lines[0]: ("5.10", "double"), lines[1]: ("1e3", "double"), lines[3]: ("b", "string"), lines[5]: (None, None), lines[6]: (None, None),
+        lines[7]: ('{"n":1.0,"l":[true,"x"]}', "struct"), lines[10]: ("\u00e9 ", "string")}

@@ -2,6 +2,7 @@
 
 import json
 import os
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loom.functions.text import clean_tokens
+from loom.operators.subwords import read_vocabulary
 from loom.plans import face_jobs, review_jobs, sign_jobs, tagging_jobs, text_jobs
+from loom.session import read_table
 from support import duckdb_over
 
 
@@ -84,15 +87,12 @@ def test_overlay_shape_and_range(spark, small_dir):
 def test_subword_ids_spell_the_words(spark, small_dir):
     rows = tagging_jobs.pos_subword_dataset(spark, small_dir).collect()
     sentences = {r["sent_id"]: r for r in tagging_jobs.tagged_tokens(spark, small_dir).collect()}
-    from loom.operators.subwords import build_subword_vocab
-
-    train_words = tagging_jobs.item_rows(spark, small_dir).where(F.col("split") == "train").select("word")
-    pieces = {r["piece_id"]: r["piece"] for r in build_subword_vocab(train_words).collect()}
+    pieces = {i: p for p, i in read_vocabulary(read_table(spark, small_dir, "subword_vocab")).items()}
     tag_ids = {r["tag"]: r["tag_id"] for r in tagging_jobs.tag_index(spark, small_dir).collect()}
     checked = 0
     for r in rows:
         ids, words, labels = r["input_ids"], r["word_ids"], r["label_ids"]
-        assert len(ids) == len(words) == len(labels) == 64 and ids[0] == 2
+        assert len(ids) == len(words) == len(labels) == 64 and pieces[ids[0]] == "[CLS]"
         s = sentences[r["sent_id"]]
         spelled = {}
         for i, w in zip(ids, words):
@@ -103,7 +103,8 @@ def test_subword_ids_spell_the_words(spark, small_dir):
             text = "".join(p[2:] if p.startswith("##") else p for p in parts)
             cut = w == max(spelled)  # the last word present may be cut by the length limit
             if "[UNK]" not in parts and not cut:
-                assert text == s["tokens"][w].replace(" ", "")
+                plain = unicodedata.normalize("NFD", s["tokens"][w].lower())
+                assert text == "".join(c for c in plain if unicodedata.category(c) != "Mn")
                 checked += 1
     assert checked > 100
 
