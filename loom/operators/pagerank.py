@@ -1,8 +1,9 @@
 """PageRank of a directed graph by repeated passes over its links.
 
-Each pass hands every node's rank to the nodes it points to, in equal parts; nodes
-that point nowhere share theirs among all. A pass reads the links and one narrow row
-per node, and its ranks are written as a table, so a lost executor repeats one pass.
+Each pass hands every node's rank to the nodes it points to, in equal parts, and adds a
+constant. Nodes that point nowhere share their rank among all, which raises every rank by
+the same factor, so it is enough to scale the sum to 1 at the end. A few passes run as one
+job; its ranks are written as a table, so a lost executor repeats that job only.
 """
 
 from __future__ import annotations
@@ -13,31 +14,29 @@ from pyspark.sql import functions as F
 from loom.session import cut_lineage
 
 DAMPING = 0.85
+PASSES = 5  # passes that run as one job
 
 
-def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-4) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
     """``(node, in_links, out_links, pagerank)`` for distinct links ``(src, dst)`` without self-loops.
 
-    Passes go on until no node's rank changes by more than ``tolerance`` of itself. Ranks
-    sum to 1.
+    Passes go on until one changes no node's rank by more than ``tolerance`` of itself.
+    Ranks sum to 1.
     """
     links = cut_lineage(links.select("src", "dst"), "pagerank")
     ends = links.select(F.explode(F.array(
         F.struct(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
         F.struct(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")),
     )).alias("e"))
-    nodes = cut_lineage(ends.groupBy("e.node").agg(F.sum("e.into").alias("in_links"), F.sum("e.out").alias("out_links")), "pagerank")
-    n = nodes.count()
-    ranks = nodes.withColumn("pagerank", F.lit(1.0 / max(n, 1)))
-    change, resting = (1.0, ranks.where("out_links = 0").agg(F.sum("pagerank")).first()[0] or 0.0) if n else (0.0, 0.0)
+    ranks = ends.groupBy("e.node").agg(F.sum("e.into").alias("in_links"), F.sum("e.out").alias("out_links"))
+    ranks = cut_lineage(ranks.withColumn("rank", F.lit(1.0)), "pagerank")
+    change = 1.0
     while change > tolerance:
-        shares = ranks.where("out_links > 0").select(F.col("node").alias("src"), (F.col("pagerank") / F.col("out_links")).alias("share"))
-        received = links.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
-        rank = F.lit((1 - damping + damping * resting) / n) + damping * F.coalesce("received", F.lit(0.0))
-        ranks = cut_lineage(ranks.withColumnRenamed("pagerank", "before").join(received, "node", "left").select(
-            "node", "in_links", "out_links", rank.alias("pagerank"), "before"), "pagerank")
-        change, resting = ranks.agg(
-            F.max(F.abs(F.col("pagerank") - F.col("before")) / F.col("pagerank")),
-            F.coalesce(F.sum(F.when(F.col("out_links") == 0, F.col("pagerank"))), F.lit(0.0)),
-        ).first()
-    return ranks.select("node", "in_links", "out_links", "pagerank")
+        for _ in range(PASSES):
+            shares = ranks.where("out_links > 0").select(F.col("node").alias("src"), (F.col("rank") / F.col("out_links")).alias("share"))
+            received = links.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
+            ranks = ranks.select("node", "in_links", "out_links", F.col("rank").alias("before")).join(received, "node", "left").select(
+                "node", "in_links", "out_links", "before", (1 + damping * F.coalesce("received", F.lit(0.0))).alias("rank"))
+        ranks = cut_lineage(ranks, "pagerank")
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0] or 0.0
+    return ranks.select("node", "in_links", "out_links", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("pagerank"))
