@@ -112,7 +112,7 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     C.write_changes(spark.createDataFrame([("a", 5)], "word string, n long"), 1, log)
     got = sorted(tuple(r) for r in C.read_current(spark, log, ["word"], ["n"], "word string, n long").collect())
     assert got == [("a", 5), ("b", 2)]
-    assert C.one_attempt_per_batch(spark.read.parquet(log)).count() == 3
+    assert C.one_attempt_per_batch(spark.read.parquet(log), spark.read.parquet(f"{log}/{C.COMPLETE}")).count() == 3
 
 
 def test_running_word_count_picks_up_new_files(spark, scratch):
