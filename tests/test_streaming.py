@@ -11,6 +11,7 @@ from loom.operators.graph import canonical_edges, node_degrees
 from loom.operators.text import word_count
 from loom.sources.edges import parse_edge_lines
 from loom.streaming import jobs as S
+from loom.streaming import merge as M
 from loom.streaming.merge import current_edges, merge_edge_files
 from support import assert_same_rows
 
@@ -99,7 +100,36 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     assert merge_edge_files(a.unionByName(b), table) == 1
     got = sorted(tuple(r) for r in current_edges(spark, table).collect())
     assert got == [(1, 2, "a.txt"), (3, 4, "a.txt")]
-    assert spark.read.parquet(f"{table}/quarantine").where(F.col("line") == "junk").count() == 1
+    assert [tuple(r) for r in M.quarantined_lines(spark, table).collect()] == [("b.txt", 2, "junk")]
+
+
+def test_a_stopped_merge_leaves_no_trace(spark, scratch, monkeypatch):
+    table = f"{scratch}/table"
+    lines = spark.createDataFrame([("a.txt", 1, "1 2"), ("a.txt", 2, "junk")], S.LINES_SCHEMA)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(M, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_edge_files(lines, table)
+    assert current_edges(spark, table).count() == 0
+    assert merge_edge_files(lines, table) == 1
+    assert [tuple(r) for r in current_edges(spark, table).collect()] == [(1, 2, "a.txt")]
+    assert M.quarantined_lines(spark, table).count() == 1
+
+
+def test_compacted_edges_hold_one_row_each(spark, scratch):
+    table = f"{scratch}/table"
+    for name, line in [("b.txt", "1 2"), ("a.txt", "2 1")]:
+        merge_edge_files(spark.createDataFrame([(name, 1, line)], S.LINES_SCHEMA), table)
+    M.compact_edges(spark, table)
+    merge_edge_files(spark.createDataFrame([("c.txt", 1, "2 1"), ("c.txt", 2, "5 4")], S.LINES_SCHEMA), table)
+    assert merge_edge_files(spark.createDataFrame([("a.txt", 1, "7 8")], S.LINES_SCHEMA), table) == 0
+    assert sorted(tuple(r) for r in current_edges(spark, table).collect()) == [(1, 2, "a.txt"), (4, 5, "c.txt")]
+    rows = spark.read.parquet(f"{table}/edges").groupBy("run").count().collect()
+    assert sorted(r["count"] for r in rows) == [1, 1, 1, 2]
 
 
 def test_a_replayed_batch_counts_once(spark, scratch):
