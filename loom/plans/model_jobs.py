@@ -40,7 +40,7 @@ def fit_emotion_head(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table.write.parquet(os.path.join(base, "weights"))
     test = faces.where(F.col("usage") != face_jobs.TRAIN_USAGE)
-    preds = FT.predict_logistic(model, test, "x", ["row_id", "emotion"])
+    preds = FT.predict_classes(model, test, "x", ["row_id", "emotion"])
     path = os.path.join(base, "predictions")
     preds.select("row_id", F.col("emotion").alias("label"), "prediction").write.parquet(path)
     return spark.read.parquet(path)

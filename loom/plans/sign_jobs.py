@@ -112,7 +112,7 @@ def fit_sign_head(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "fit_sign_head")
     FT.save_weights(model, base)
     test = normalized_signs(spark, data_dir, "test")
-    preds = FT.predict_logistic(model, test, "x", ["image_id", "class_id"])
+    preds = FT.predict_classes(model, test, "x", ["image_id", "class_id"])
     path = os.path.join(base, "predictions")
     preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
     return spark.read.parquet(path)
@@ -144,7 +144,22 @@ def sign_transfer_head(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "sign_transfer_head")
     model = FT.fit_logistic(features.where(F.col("split") == "train"), "features", "class_id", max_iter=100, reg=1e-3, standardize=True)
     FT.save_weights(model, base)
-    preds = FT.predict_logistic(model, features.where(F.col("split") == "test"), "features", ["image_id", "class_id"])
+    preds = FT.predict_classes(model, features.where(F.col("split") == "test"), "features", ["image_id", "class_id"])
+    path = os.path.join(base, "predictions")
+    preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sign_multilayer_head(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (64,)) -> DataFrame:
+    """A head with hidden layers fitted on the frozen encoder's features of the training
+    pictures, for classes that no linear head separates; predicts every usable test picture."""
+    features = encode_sign_images(spark, data_dir)
+    train = features.where(F.col("split") == "train")
+    classes = train.agg(F.max("class_id")).first()[0] + 1
+    base = work_dir(spark, "sign_multilayer_head")
+    model = FT.fit_multilayer(train, "features", "class_id", list(hidden), classes)
+    FT.save_weights(model, base)
+    preds = FT.predict_classes(model, features.where(F.col("split") == "test"), "features", ["image_id", "class_id"])
     path = os.path.join(base, "predictions")
     preds.select("image_id", F.col("class_id").alias("label"), "prediction").write.parquet(path)
     return spark.read.parquet(path)

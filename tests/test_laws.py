@@ -115,3 +115,9 @@ def test_transfer_head_on_frozen_features(spark, mid_dir):
     test_rows = sign_jobs.usable_signs(spark, mid_dir).where(F.col("split") == "test").count()
     assert rows.count() == test_rows
     assert rows.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] >= 0.6
+
+
+def test_multilayer_head_learns(spark, mid_dir):
+    rows = sign_jobs.sign_multilayer_head(spark, mid_dir).collect()
+    assert len({r.image_id for r in rows}) == len(rows) > 0
+    assert sum(r.label == r.prediction for r in rows) / len(rows) >= 0.5

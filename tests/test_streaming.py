@@ -4,7 +4,6 @@ import datetime
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from loom.operators import history as H
 from loom.operators.graph import canonical_edges, node_degrees
