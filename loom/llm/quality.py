@@ -7,8 +7,9 @@ decision: two plain rules (too short, too repetitive) and a robust outlier test.
 The outlier test describes each document by five transformed statistics and estimates,
 for every language and source, the location and scatter of the bulk of documents by
 the minimum covariance determinant: two robust starts are refined by concentration
-steps, each re-estimating from the three quarters of documents that lie nearest,
-and the estimate of the smaller determinant wins. Documents whose Mahalanobis
+steps, each re-estimating from the documents that lie nearest, just over half of them,
+and the estimate of the smaller determinant wins. Junk of one kind therefore stays an
+outlier until it makes up nearly half of a source. Documents whose Mahalanobis
 distance from that centre exceeds the cut-off are rejected.
 
 Estimates are sums per group with map-side combining, so a source holding a third of
@@ -28,8 +29,11 @@ SPACE = r"[\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-CORE_SHARE = 0.75
-CORE_FACTOR = 1.34  # undoes the shrinking of a covariance that is taken over the nearest three quarters
+#: Shares of a group that can be its core. Small groups take a larger one, so that the core
+#: holds at least three documents more than half, enough for a scatter of five features.
+CORE_SHARES = [0.525 + 0.025 * i for i in range(20)]
+CORE_EXTRA = 3
+CORE_SHRINKING = 1.84  # a covariance over a core of share s is too small by about 1 + 1.84 * (1 - s)
 STEPS = 3
 CUTOFF = 60.0
 #: Compared features, each with the least deviation that counts as ordinary.
@@ -112,13 +116,13 @@ def _scatter(columns: list[Column], weight: Column) -> list[Column]:
     return means + [F.avg(picked[i] * columns[j]).alias(f"p{i}{j}") for i, j in _lower(len(columns))]
 
 
-def _inverse_factor(moments: DataFrame, floors: list[float], scale: float) -> DataFrame:
+def _inverse_factor(moments: DataFrame, floors: list[float], scale: Column) -> DataFrame:
     """Turns moments ``m*`` and ``p*`` into the inverse Cholesky factor ``w*`` of the
     covariance matrix and its log-determinant. ``floors`` are least deviations, which keep
     the matrix regular where a group does not vary."""
     size, out = len(floors), moments
     for i, j in _lower(size):
-        covariance = F.lit(scale) * (F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}"))
+        covariance = scale * (F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}"))
         covariance = F.greatest(covariance, F.lit(0.0)) + floors[i] ** 2 if i == j else covariance
         rest = covariance - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2 / 4))) if i == j else rest / F.col(f"l{j}{j}"))
@@ -136,6 +140,11 @@ def _distance(names: list[str]) -> Column:
     return sum((F.pow(r, 2) for r in rows), F.lit(0.0))
 
 
+def _core(n: Column) -> Column:
+    """Index of the core share of a group of ``n`` documents."""
+    return F.least(F.floor(CORE_EXTRA / n / 0.025), F.lit(len(CORE_SHARES) - 1)).cast("int")
+
+
 def _match(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Joins each row to the estimates of its group.
 
@@ -162,13 +171,18 @@ def robust_estimates(rows: DataFrame, names: list[str], floors: list[float]) ->
         (F.col(f"m{i}") * F.col(f"m{j}") + (F.pow(1.4826 * F.col(f"d{i}"), 2) if i == j else F.lit(0.0))).alias(f"p{i}{j}")
         for i, j in _lower(size)])
     starts = median.withColumn("_start", F.lit(0)).unionByName(plain.drop(*[f"c{i}" for i in range(size)]).withColumn("_start", F.lit(1)))
-    estimate = cut_lineage(_inverse_factor(starts, floors, 1.0), "quality")
+    estimate = cut_lineage(_inverse_factor(starts, floors, F.lit(1.0)), "quality")
     for _ in range(STEPS):
         measured = _match(rows, estimate).select("_group", "_start", *names, _distance(names).alias("_d"))
-        reach = measured.groupBy("_group", "_start").agg(F.percentile_approx("_d", CORE_SHARE, 1000).alias("_reach"))
+        reach = measured.groupBy("_group", "_start").agg(
+            F.percentile_approx("_d", CORE_SHARES, 1000).alias("_reaches"), F.count(F.lit(1)).alias("_n"))
+        reach = reach.select("_group", "_start", F.get("_reaches", _core(F.col("_n"))).alias("_reach"),
+                             F.get(F.lit(CORE_SHARES), _core(F.col("_n"))).alias("_share"))
         reach = cut_lineage(estimate.join(reach, ["_group", "_start"]), "quality")
-        inside = _match(rows, reach).groupBy("_group", "_start").agg(*_scatter(columns, _distance(names) <= F.col("_reach")))
-        estimate = cut_lineage(_inverse_factor(inside, floors, CORE_FACTOR), "quality")
+        inside = _match(rows, reach).groupBy("_group", "_start").agg(
+            F.first("_share").alias("_share"), *_scatter(columns, _distance(names) <= F.col("_reach")))
+        scale = 1 + CORE_SHRINKING * (1 - F.col("_share"))
+        estimate = cut_lineage(_inverse_factor(inside, floors, scale).drop("_share"), "quality")
     best = estimate.groupBy("_group").agg(F.min_by("_start", F.struct("_spread", "_start")).alias("_start"))
     return cut_lineage(estimate.join(best, ["_group", "_start"]).drop("_start", "_spread"), "quality")
 

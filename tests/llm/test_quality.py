@@ -39,3 +39,14 @@ def test_verdicts(spark):
     assert got == {r[0]: r[0] < 1000 or r[0] == 2003 for r in rows}
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_verdicts(text_statistics(empty)).count() == 0
+
+
+def test_junk_of_one_kind_in_a_third_of_a_source(spark):
+    rng = random.Random(9)
+    words = lambda n: [rng.choice("et stan orel tima kora nu sel bardo ilme vast".split()) + rng.choice(["", "a", "en"]) for _ in range(n)]
+    rows = [(i, " ".join(words(150)), "en", "web") for i in range(200)]
+    rows += [(1000 + i, " ".join(w + "***" for w in words(150)), "en", "web") for i in range(100)]
+    rows += [(2000 + i, " ".join(words(30 + 200 * i)), "en", f"small {i // 3}") for i in range(6)]
+    got = {r.doc_id: r.kept for r in quality_verdicts(text_statistics(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string"))).collect()}
+    assert got == {r[0]: not 1000 <= r[0] < 2000 for r in rows}
