@@ -170,9 +170,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest id stays.
 
-    Rows without an id stay too, since nothing could name them in a report.
+    Rows are told apart by id and content, so that exactly one row of a group stays also
+    where ids repeat or are missing. A row without an id stays only if no row of its group
+    has one.
     """
-    groups = near_copy_groups(docs, id_col, text_col, words)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy"))
-    copies = cut_lineage(copies, "near-copies")
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_copy_groups(keyed, "_row", text_col, words)
+    tally = groups.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"), F.min("component_id").alias("_kept"))
+    copies = cut_lineage(tally.where((F.col("_n") > 1) | (F.col("_row") != F.col("_kept"))), "near-copies")
+    single = keyed.join(copies.select("_row"), "_row", "left_anti")
+    repeated = keyed.join(copies.where(F.col("_row") == F.col("_kept")).select("_row"), "_row", "left_semi")
+    return single.select(docs.columns).unionByName(repeated.select(docs.columns).distinct())

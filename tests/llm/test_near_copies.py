@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from loom.llm import near_copies
+from loom.llm import near_copies, passages
 from test_components import union_find
 
 
@@ -60,5 +60,17 @@ def test_groups(spark):
     assert got == {5: 3, 3: 3, 9: 9 if far else 3, 1: 1, 7: 7, 8: 7, None: 3}
     kept = near_copies.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(got.values()) | {None}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values()))
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (None, text("c")),
+            (3, text("d")), (3, text("e")), (4, text("e")), (None, text("f")), (None, None)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = {(1, text("a")), (None, text("b")), (2, text("c")), (3, text("d")), (3, text("e")), (None, text("f")), (None, None)}
+    got = [tuple(r) for r in kept.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    whole = passages.remove_repeats(kept.where("doc_id < 3")).collect()
+    assert {(r.doc_id, r.text) for r in whole} == {(1, text("a")), (2, text("c"))}
