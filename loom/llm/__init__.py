@@ -10,5 +10,8 @@
 * ``licenses``   - licence notices, spelled exactly or nearly so
 * ``sharding``   - stable placement of documents on a tree of shards
 * ``neighbours`` - exact top-k search by inner product
+* ``codes``     - vector compression by product codes
+* ``resampling``- drawing the documents that resemble a target collection
+* ``mixing``    - mixing sources to target weights
 * ``jobs``       - jobs over a folder of tables, each ``(spark, data_dir) -> DataFrame``
 """

@@ -6,13 +6,28 @@ lengths, checksums and spans, so that runs can be compared without moving texts
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm import language, licenses, near_copies, neighbours, packing, passages, pieces, quality, sharding, warc
-from loom.session import read_table
+from loom.llm import (
+    codes,
+    language,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    passages,
+    pieces,
+    quality,
+    resampling,
+    sharding,
+    warc,
+)
+from loom.session import cut_lineage, read_table
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -99,10 +114,39 @@ def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 
+def _whole_vectors(table: DataFrame, scale: int) -> DataFrame:
+    """Adds ``vector``: the components of the embedding times ``scale``, rounded down. Null if the
+    embedding is, or holds a component that is null or not finite."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return table.withColumn("vector", F.when(usable, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding the five others of highest inner product, exactly, after
     rounding components down to multiples of 1/256."""
-    table = read_table(spark, data_dir, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    whole = F.when(usable, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")))
-    return neighbours.top_k(table.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+    table = _whole_vectors(read_table(spark, data_dir, "embeddings"), 256)
+    return neighbours.top_k(table.select("vec_id", "vector"), F.col("vec_id") % 50 == 0, 5)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight 4-bit codes, with its squared error, that of all vectors of its
+    label, and a digest of the codebooks. Components are multiples of 1/4096."""
+    table = _whole_vectors(read_table(spark, data_dir, "embeddings"), 4096)
+    found, books = codes.compress(table.select("vec_id", "label", "vector"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = cut_lineage(found, "codes")
+    by_label = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all documents, drawn with chances by how much their words and word pairs
+    resemble the benchmark texts: weight, score and rank of each."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of the sources by weight 1, 2, 3, repeating,
+    that is as large as the corpus and uses no document more than three times."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
