@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loom.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-LEVEL_BITS = 16
-LEVELS = 3
+LEVEL_BITS = 10
+LEVELS = 5
 
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
