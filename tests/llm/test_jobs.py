@@ -2,13 +2,18 @@
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import pytest
 from test_codes import brute_force
+from test_mixing import shares
+from test_resampling import brute_force as draw
 
 from loom.llm import jobs
 
+WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -29,3 +34,23 @@ def test_compressed_vectors(spark, folder):
     digest = hashlib.sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
     expected = [(r.vec_id, "".join(f"{c:02x}" for c in own), e, by_label[r.label], digest) for r, own, e in zip(rows, codes, errors.tolist())]
     assert sorted(map(tuple, jobs.compressed_vectors(spark, folder).collect())) == expected
+
+
+def test_benchmark_like_documents(spark, tiny_dir):
+    docs = [tuple(r) for r in spark.read.parquet(tiny_dir + "/documents.parquet").select("doc_id", "text").collect()]
+    target = [r.text for r in spark.read.parquet(tiny_dir + "/benchmark.parquet").collect()]
+    found = jobs.benchmark_like_documents(spark, tiny_dir).collect()
+    assert {r.doc_id: [r.n_features, r.weight, r.score, r["rank"]] for r in found} == draw(docs, target)
+
+
+def test_mixed_sources(spark, tiny_dir):
+    docs = {r.doc_id: r for r in spark.read.parquet(tiny_dir + "/documents.parquet").collect()}
+    sizes, taken = Counter(), Counter()
+    for r in docs.values():
+        sizes[r.source] += len(WORDS.findall(r.text or ""))
+    targets = shares(sizes)
+    for r in jobs.mixed_sources(spark, tiny_dir).collect():
+        source = docs.pop(r.doc_id).source
+        taken[source] += r.taken
+        assert r.source_size == sizes[source] and r.target == pytest.approx(targets[source]) and r.taken <= 3 * r["size"]
+    assert not docs and all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
