@@ -39,7 +39,20 @@ COUNTED = (
 FURTHER = (
     Notice("gnu general public license version 2", "gpl-2", ("2",)),
     Notice("gnu general public license version 3", "gpl-3", ("3",)),
+    Notice("gnu lesser general public license version 2", "lgpl-2", ("2", "lesser")),
+    Notice("gnu lesser general public license version 3", "lgpl-3", ("3", "lesser")),
+    Notice("gnu affero general public license version 3", "agpl-3", ("3", "affero")),
     Notice("mozilla public license version 2", "mpl-2", ("2",)),
+    Notice("bsd 2 clause license", "bsd-2", ("bsd", "2")),
+    Notice("bsd 3 clause license", "bsd-3", ("bsd", "3")),
+    Notice("redistribution and use in source and binary forms with or without modification", "bsd"),
+    Notice("permission is hereby granted free of charge to any person obtaining a copy", "expat"),
+    Notice("creative commons attribution 4 0 international", "cc-by-4", ("4",)),
+    Notice("creative commons attribution sharealike 4 0 international", "cc-by-sa-4", ("4", "sharealike")),
+    Notice("creative commons attribution noderivatives 4 0 international", "cc-by-nd-4", ("4", "noderivatives")),
+    Notice("cc by sa", "cc-by-sa"),
+    Notice("cc by nd", "cc-by-nd"),
+    Notice("cc0 1 0 universal", "cc0", ("cc0",)),
 )
 
 
@@ -97,10 +110,13 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = COUNTED + FURTHE
                 words = (value.as_py() or "").encode().translate(TO_WORDS).split()
                 text = b" %s " % b" ".join(words)
                 counts.append(len(words))
-                places.append([
-                    {"label": s.label, "first_word": text.count(b" ", 0, start) - 1, "words": text.count(b" ", start, end) + 1,
-                     "similarity": 1 - errors / len(s.phrase)}
-                    for s in searches for start, end, errors in s.places(text)])
+                found, word, reached = [], -1, 0
+                for start, end, errors, search in sorted((*place, i) for i, s in enumerate(searches) for place in s.places(text)):
+                    word += text.count(b" ", reached, start)
+                    reached, own = start, searches[search]
+                    found.append({"label": own.label, "first_word": word, "words": text.count(b" ", start, end) + 1,
+                                  "similarity": 1 - errors / len(own.phrase)})
+                places.append(found)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(places, item)], schema.names)
 
     return plain.mapInArrow(scan, schema)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 from loom.llm.jobs import license_notices
 from loom.llm.licenses import COUNTED, FURTHER, find_notices
@@ -15,7 +16,11 @@ LINES = {
     "apache licence version 2": {"apache-2"},
     "apache license version 1": set(),
     "CC-BY-NC 4.0": {"cc-by-nc"},
-    "cc by nd": set(),
+    "cc by nd": {"cc-by-nd"},
+    "cc by xx": set(),
+    "GNU Lesser General Public License version 2.1": {"lgpl-2"},
+    "BSD 3-Clause License": {"bsd-3"},
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": {"expat"},
     "GNU General Public License, version 3": {"gpl-3"},
     "under the mit license under the mit license cc by nc": {"mit", "cc-by-nc"},
     "nothing": set(), "": set(),
@@ -43,3 +48,10 @@ def test_exact_places(spark, tmp_path):
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(places), min(starts, default=None), max(starts, default=None))
         assert r.base_labels == ",".join(sorted({p[1] for p in places})) and set(r.base_labels.split(",")) - {""} <= set(r.labels.split(","))
         assert (r.score == 1) >= bool(places)
+
+
+def test_many_notices_take_time_by_number(spark):
+    docs = spark.createDataFrame([("released under the mit license " * 80_000,)], "text string")
+    started = time.monotonic()
+    found = find_notices(docs).selectExpr("size(notices) AS n", "notices[79999].first_word AS last").first()
+    assert tuple(found) == (80_000, 5 * 79_999 + 1) and time.monotonic() - started < 60
