@@ -2,7 +2,7 @@
 
 Queries are grouped by their nearest pivot. For a query q in a cell with pivot p and radius
 r, the score of a vector x lies within ``r * |x|`` of ``p . x``. A first pass over the data
-finds, for every cell, k + 1 vectors of the highest lower bound; the last of these bounds is
+finds, for every cell, k + 1 ids of the highest lower bound; the last of these bounds is
 a score that each of its queries will reach. A second pass sends a vector only to cells where
 its upper bound reaches that score. There, blocks of queries and vectors are multiplied, and
 the best of all blocks remain.
@@ -59,18 +59,27 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argpartition(keys, width - k, axis=1)[:, width - k:] if k < width else np.broadcast_to(np.arange(width), scores.shape)
 
 
+def _highest(lows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest of ``lows`` with different ids."""
+    order = np.argsort(-lows, kind="stable")
+    _, first = np.unique(ids[order], return_index=True)
+    kept = order[np.sort(first)[:k]]
+    return lows[kept], ids[kept]
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """``(query_id, rank, id_col, score)``: for each row where ``is_query`` holds, the ``k`` other
     rows of highest inner product, ties to the smaller id; all, if there are fewer.
 
     Vectors hold whole numbers as doubles, and scores are exact below 2^53. Rows with a null
     id, a null vector or a component that is null or not finite take no part. Only vectors of
-    one length are compared. Rows that share the query's id count as the query itself.
+    one length are compared. Rows that share the query's id count as the query itself; of
+    several query rows with one id, that with the smallest vector asks.
     """
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = cut_lineage(vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & sound).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("query")), "neighbours")
-    queries, n = rows.where("query"), rows.count()
+    queries, n = rows.where("query").groupBy("id").agg(F.min("vector").alias("vector")), rows.count()
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for dim in {len(r.vector) for r in sample}:
@@ -100,18 +109,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                 yield cell, matrix @ centre, norms * radius[dim, cell] * (1 + 1e-9) + 1e-3
 
     def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[tuple[int, int], np.ndarray] = {}
+        best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for _, matrix in _matrices(batch.column(0), batch.column(1)):
+            for ids, matrix in _matrices(batch.column(0), batch.column(1)):
                 for cell, middle, reach in bounds(matrix):
-                    key = (matrix.shape[1], cell)
-                    best[key] = np.sort(np.concatenate([best.get(key, np.empty(0)), middle - reach]))[-k - 1:]
-        for (dim, cell), values in best.items():
-            yield pa.RecordBatch.from_arrays([pa.array([dim] * len(values), pa.int32()), pa.array([cell] * len(values), pa.int32()), pa.array(values)],
-                                             ["dim", "cell", "low"])
-
-    lows = rows.select("id", "vector").mapInArrow(reached, "dim int, cell int, low double").groupBy("dim", "cell").agg(
-        F.get(F.sort_array(F.collect_list("low"), asc=False), F.lit(k)).alias("low")).collect()
+                    lows, names = best.get((matrix.shape[1], cell), (np.empty(0), np.empty(0, np.int64)))
+                    best[matrix.shape[1], cell] = _highest(np.concatenate([lows, middle - reach]), np.concatenate([names, ids]), k + 1)
+        for (dim, cell), (lows, names) in best.items():
+            yield pa.RecordBatch.from_arrays([pa.array([dim] * len(lows), pa.int32()), pa.array([cell] * len(lows), pa.int32()), pa.array(names),
+                                              pa.array(lows)], ["dim", "cell", "id", "low"])
+
+    lows = rows.select("id", "vector").mapInArrow(reached, "dim int, cell int, id long, low double").groupBy("dim", "cell", "id").agg(
+        F.max("low").alias("low")).groupBy("dim", "cell").agg(F.get(F.sort_array(F.collect_list("low"), asc=False), F.lit(k)).alias("low")).collect()
     least = {(r.dim, r.cell): r.low for r in lows if r.low is not None}
     parts = max(1, -(-n // PART_ROWS))
 
@@ -148,7 +157,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                 names, matrix = _unblock(ids, known, dim)
                 query_names, query_matrix = _unblock(query_ids, asked_for, dim)
                 scores = query_matrix @ matrix.T
-                best = _best(scores, min(k + 1, len(names)))
+                own = np.searchsorted(names, query_names, "left"), np.searchsorted(names, query_names, "right")
+                for query in np.flatnonzero(own[1] > own[0]):
+                    scores[query, own[0][query]:own[1][query]] = scores.min() - 1
+                best = _best(scores, min(k, len(names)))
                 at = np.repeat(np.arange(len(query_names)), best.shape[1])
                 found = best.ravel()
                 other = names[found] != query_names[at]

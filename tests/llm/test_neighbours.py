@@ -24,3 +24,9 @@ def test_matches_brute_force(spark, monkeypatch):
         got = {tuple(r) for r in neighbours.top_k(table, F.col("vec_id") % 10 == 0, 5).collect()}
         assert got == expected
     assert neighbours.top_k(table.limit(0), F.col("vec_id") % 10 == 0, 5).count() == 0
+
+
+def test_repeated_queries_and_ids(spark):
+    rows = [(0, [1.0])] * 40 + [(i, [float(i)]) for i in range(1, 9)] + [(8, [8.0])]
+    found = neighbours.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 0, 5).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 8, 8), (2, 8, 8), (3, 7, 7), (4, 6, 6), (5, 5, 5)]
