@@ -98,7 +98,7 @@ def _moved(table: DataFrame, books: np.ndarray) -> np.ndarray:
 def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", parts: int = PARTS, entries: int = ENTRIES,
              rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
     """``vectors`` with ``codes`` (binary, one byte per part) and ``error`` instead of the vector, and
-    the codebooks as an array of position, entry and component.
+    the codebooks as an array of position, entry and component. Columns of these names are replaced.
 
     Vectors are arrays of whole numbers. The first entries are the parts of the vectors with
     the smallest ids, missing ids last and equal ids by vector. Null vectors and those that
@@ -107,7 +107,7 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "vect
     codebooks are shorter; without any they are empty.
     """
     sound = F.col(vector_col).isNotNull() & F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x) < LIMIT))
-    names = [c for c in vectors.columns if c != vector_col]
+    names = [c for c in vectors.columns if c not in (vector_col, "codes", "error")]
     table = cut_lineage(vectors.where(sound).select(
         F.struct(*names).alias("row"), F.col(vector_col).cast("array<long>").alias("vector"), F.lit(bytes(parts)).alias("codes")), "codes")
     longest = table.agg(F.max(F.size("vector"))).first()[0] or 0

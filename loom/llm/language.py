@@ -3,6 +3,10 @@
 Training counts the n-grams of labelled texts per language, summed inside each task and
 then by Spark. The smoothed log-probabilities form one matrix of ``CELLS`` rows and a
 column per language, small whatever the corpus, which is broadcast for scoring.
+
+The probability of a language is shared among the learned ones, so it is high for any text.
+Whether a text is in a learned language at all shows in ``fit``: the mean log-probability of
+its n-grams, compared with that of the language's training texts.
 """
 
 from __future__ import annotations
@@ -38,19 +42,22 @@ def ngram_cells(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights[cell, language]`` are log-probabilities of n-gram cells."""
+    """``weights[cell, language]`` are log-probabilities of n-gram cells, and ``usual`` their mean
+    over all n-grams of a language's training texts."""
 
     languages: list[str]
     weights: np.ndarray
+    usual: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability under equal priors; ``und`` and zero
-        for a text that is null or has no letter, or if no language was learned."""
+    def predict(self, text: str | None) -> tuple[str, float, float | None]:
+        """The likeliest language, its probability under equal priors, and the fit; ``und``, zero
+        and null for a text that is null or has no letter, or if no language was learned."""
         if not text or not self.languages or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        likelihood = self.weights.take(ngram_cells(text), axis=0).sum(axis=0, dtype=np.float64)
+            return UNKNOWN, 0.0, None
+        cells = ngram_cells(text)
+        likelihood = self.weights.take(cells, axis=0).sum(axis=0, dtype=np.float64)
         best = int(likelihood.argmax())
-        return self.languages[best], float(1 / np.exp(likelihood - likelihood[best]).sum())
+        return self.languages[best], float(1 / np.exp(likelihood - likelihood[best]).sum()), float(likelihood[best] / len(cells) - self.usual[best])
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -80,20 +87,22 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     if languages:
         columns = np.searchsorted(np.array(languages), np.array(table.column("lang").to_pylist()))
         counts[table.column("cell").to_numpy(), columns] += table.column("n").to_numpy()
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    weights = np.log(counts / counts.sum(axis=0))
+    seen = counts - 1
+    return LanguageModel(languages, weights.astype(np.float32), (seen * weights).sum(axis=0) / np.maximum(seen.sum(axis=0), 1))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the probability of that language."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights))
+    """``docs`` with ``lang_pred``, ``score``, the probability of that language, and ``fit``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.usual))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         for batch in batches:
             found = [known.predict(t.as_py()) for t in batch.column(text_col)]
-            columns = [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
+            added = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema.names)
 
-    plain = docs.drop("lang_pred", "score")
-    schema = plain.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
+    plain = docs.drop("lang_pred", "score", "fit")
+    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "fit": F.lit(None).cast("double")}).schema
     return plain.mapInArrow(score, schema)
