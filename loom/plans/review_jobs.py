@@ -40,9 +40,9 @@ def default_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: list[str] | None = None, seed=SEED) -> DataFrame:
-    """Pools all reviews, splits them 70/15/15 exactly, builds the vocabulary on the train
-    part and encodes every review as 256 ids; writes the vocabulary and the three splits."""
+def encoded_reviews(spark: SparkSession, data_dir: str, base: str, stop_words: list[str] | None = None, seed=SEED) -> DataFrame:
+    """``(review_id, label, split, ids)``: all reviews pooled, split 70/15/15 exactly and encoded
+    whole, by a vocabulary of the train part that is written below ``base``."""
     stop = default_stop_words() if stop_words is None else list(stop_words)
     pooled = reviews(spark, data_dir).select(
         "review_id",
@@ -52,16 +52,21 @@ def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: lis
     split = D.exact_split(pooled, "review_id", [0.7, 0.15, 0.15], ["train", "val", "test"], seed, col="split")
     split = cut_lineage(split)
     positions = V.token_positions(split, "review_id", "tokens", ("split",))
-    base = work_dir(spark, "review_sentiment_dataset")
     V.build_vocab(positions.where(F.col("split") == "train"), "review_id", ties="alpha", start=1).write.parquet(
         os.path.join(base, "vocabulary")
     )
     vocab = spark.read.parquet(os.path.join(base, "vocabulary"))
     encoded = V.encode(positions.select("review_id", "position", "token"), vocab, "review_id", unknown=0, out="ids")
-    dataset = split.join(encoded.select("review_id", "ids"), "review_id", "left").select(
-        "review_id", "split", "label",
-        pad_truncate(F.coalesce(F.col("ids"), F.array().cast("array<int>")), SEQ_LEN, 0).alias("input_ids"),
-    )
+    return split.join(encoded.select("review_id", "ids"), "review_id", "left").select(
+        "review_id", "split", "label", F.coalesce(F.col("ids"), F.array().cast("array<int>")).alias("ids"))
+
+
+def review_sentiment_dataset(spark: SparkSession, data_dir: str, stop_words: list[str] | None = None, seed=SEED) -> DataFrame:
+    """Pools all reviews, splits them 70/15/15 exactly, builds the vocabulary on the train
+    part and encodes every review as 256 ids; writes the vocabulary and the three splits."""
+    base = work_dir(spark, "review_sentiment_dataset")
+    dataset = encoded_reviews(spark, data_dir, base, stop_words, seed).select(
+        "review_id", "split", "label", pad_truncate(F.col("ids"), SEQ_LEN, 0).alias("input_ids"))
     dataset.write.partitionBy("split").parquet(os.path.join(base, "splits"))
     return spark.read.parquet(os.path.join(base, "splits")).select("review_id", "split", "label", "input_ids")
 
