@@ -39,29 +39,100 @@ def read_encoder(table: DataFrame, model: str) -> Layers:
     return layers
 
 
-def convolve(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.ndarray:
+def respond(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """3x3 filters over a ``(channel, row, column)`` picture with a border of zeros, negatives
-    set to 0, and the largest value of every 2x2 block kept."""
+    set to 0, as ``(channel, row, 2, column, 2)`` blocks."""
     channels, height, width = picture.shape
     framed = np.pad(picture, ((0, 0), (1, 1), (1, 1)))
     total = np.repeat(bias[:, None], height * width, axis=1)
     for y in range(3):
         for x in range(3):
             total += filters[:, :, y, x] @ framed[:, y:y + height, x:x + width].reshape(channels, -1)
-    blocks = np.maximum(total, 0).reshape(len(bias), height // 2, 2, width // 2, 2)
-    return blocks.max(axis=(2, 4))
+    return np.maximum(total, 0).reshape(len(bias), height // 2, 2, width // 2, 2)
 
 
-def encode_picture(data: np.ndarray, height: int, width: int, layers: Layers) -> np.ndarray:
-    """Features of one interleaved RGB picture with values 0..255, resized by bilinear interpolation."""
+def convolve(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """One layer: the largest response of every 2x2 block."""
+    return respond(picture, bias, filters).max(axis=(2, 4))
+
+
+def convolve_back(blocks: np.ndarray, filters: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """Gradient of a layer's input from that of its output. Only the largest response of a block
+    passes it on, the first of equal ones, and none that is 0."""
+    channels, rows, _, columns, _ = blocks.shape
+    flat = blocks.transpose(0, 1, 3, 2, 4).reshape(channels, rows, columns, 4)
+    passed = np.zeros_like(flat)
+    np.put_along_axis(passed, flat.argmax(axis=3)[..., None], (error * (flat.max(axis=3) > 0))[..., None], axis=3)
+    passed = passed.reshape(channels, rows, columns, 2, 2).transpose(0, 1, 3, 2, 4).reshape(channels, -1)
+    found = np.zeros((filters.shape[1], 2 * rows + 2, 2 * columns + 2), passed.dtype)
+    for y in range(3):
+        for x in range(3):
+            found[:, y:y + 2 * rows, x:x + 2 * columns] += (filters[:, :, y, x].T @ passed).reshape(-1, 2 * rows, 2 * columns)
+    return found[:, 1:-1, 1:-1]
+
+
+def resized(data: np.ndarray, height: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The encoder's input for an interleaved RGB picture with values 0..255, resized by bilinear
+    interpolation, and the two matrices that resize it."""
     rows, columns = (resample_matrix(n, INPUT_SIZE, "bilinear", widen=False) for n in (height, width))
     scaled = (data.reshape(height, width, 3) / 255.0 - MEAN) / DEVIATION
-    picture = np.stack([rows @ scaled[:, :, c] @ columns.T for c in range(3)]).astype(np.float32)
+    return np.stack([rows @ scaled[:, :, c] @ columns.T for c in range(3)]), rows, columns
+
+
+def encode_picture(data: np.ndarray, height: int, width: int, layers: Layers) -> np.ndarray:
+    """Features of one picture."""
+    picture = resized(data, height, width)[0].astype(layers[0][1].dtype)
     for bias, filters in layers:
         picture = convolve(picture, bias, filters)
     return picture.reshape(-1).astype(np.float64)
 
 
+def evidence_gradient(data: np.ndarray, height: int, width: int, layers: Layers, direction: np.ndarray) -> tuple[float, np.ndarray]:
+    """The features' inner product with ``direction``, and its derivative by each value of ``data``."""
+    picture, rows, columns = resized(data, height, width)
+    picture, seen = picture.astype(layers[0][1].dtype), []
+    for bias, filters in layers:
+        seen.append(respond(picture, bias, filters))
+        picture = seen[-1].max(axis=(2, 4))
+    error = direction.reshape(picture.shape).astype(picture.dtype)
+    for blocks, (_, filters) in zip(reversed(seen), reversed(layers)):
+        error = convolve_back(blocks, filters, error)
+    found = np.stack([rows.T @ error[c] @ columns for c in range(3)], axis=2) / (255.0 * DEVIATION)
+    return float(picture.reshape(-1).astype(np.float64) @ direction), found.reshape(-1)
+
+
+def class_directions(features: DataFrame, label: str) -> dict[int, np.ndarray]:
+    """For each class, how its mean features differ from those of all rows. Its size is that of a
+    linear model."""
+    values = features.select(label, F.posexplode("features").alias("at", "value"))
+    sums = values.groupBy(label, "at").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")).toArrow().to_pandas()
+    if not len(sums):
+        return {}
+    totals, counts = (sums.pivot(index=label, columns="at", values=c).fillna(0) for c in ("total", "n"))
+    mean = totals.sum().to_numpy() / counts.sum().to_numpy()
+    return {int(c): totals.loc[c].to_numpy() / counts.loc[c].to_numpy() - mean for c in totals.index}
+
+
+def picture_evidence(df: DataFrame, layers: Layers, directions: dict[int, np.ndarray], label: str, data: str, height: str, width: str) -> DataFrame:
+    """``df`` with ``evidence`` for the picture's class and ``gradient``, its derivative by each RGB
+    value, in place of the picture columns. Rows of other classes drop out."""
+    keep = [c for c in df.columns if c not in (data, height, width)]
+    shared = df.sparkSession.sparkContext.broadcast((layers, directions))
+    schema = df.select(*keep, F.lit(0.0).alias("evidence"), F.array().cast("array<double>").alias("gradient")).schema
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ways = shared.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(start, BATCH)
+                rows = zip(batch.column(data), *(batch.column(c).to_pylist() for c in (height, width, label)))
+                found = [evidence_gradient(p.values.to_numpy(zero_copy_only=False), h, w, known, ways[c]) for p, h, w, c in rows]
+                gradients = pa.array([g for _, g in found], pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array([e for e, _ in found]), gradients], schema.names)
+
+    return df.where(F.col(label).isin(*directions)).mapInArrow(measure, schema)
+
+
 def encode_pictures(df: DataFrame, layers: Layers, data: str, height: str, width: str) -> DataFrame:
     """``df`` with ``features`` in place of the picture columns."""
     keep = [c for c in df.columns if c not in (data, height, width)]

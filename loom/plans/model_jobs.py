@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loom.operators import fitting as FT
 from loom.operators import metrics as M
+from loom.operators.sequences import tag_sequences
 from loom.plans import face_jobs, tagging_jobs
 from loom.session import cut_lineage, work_dir
 
@@ -157,3 +158,18 @@ def fit_subword_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     M.summary_metrics(words, [], "true_tag", "pred_tag").select("n", "accuracy", "macro_precision", "macro_recall").write.parquet(os.path.join(base, "scores"))
     M.classification_report(words, [], "true_tag", "pred_tag").write.parquet(os.path.join(base, "tag_report"))
     return words
+
+
+def likeliest_tag_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable tag sequence of every test sentence as a whole, by how often words bear
+    tags and tags follow each other in training; writes the accuracy over all items."""
+    sentences = tagging_jobs.parsed_sentences(spark, data_dir)
+    base = work_dir(spark, "likeliest_tag_sequences")
+    path = os.path.join(base, "test_tags")
+    found = tag_sequences(sentences.where(F.col("split") == "train"), sentences.where(F.col("split") == "test"))
+    found.select("sent_id", F.col("tokens").alias("words"), F.col("tags").alias("true_tags"), "pred_tags", "log_probability").write.parquet(path)
+    tagged = spark.read.parquet(path)
+    items = tagged.select(F.explode(F.arrays_zip("true_tags", "pred_tags")).alias("i"))
+    items.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("i.true_tags") == F.col("i.pred_tags")).cast("double")).alias("accuracy")).write.parquet(
+        os.path.join(base, "scores"))
+    return tagged

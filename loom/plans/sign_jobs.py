@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from loom.operators import fitting as FT
 from loom.operators import linear as L
 from loom.operators import metrics as M
+from loom.operators.activation_maps import grad_cam, scale_heatmap
 from loom.operators.datasets import uniform_draw
-from loom.operators.encoders import encode_pictures, read_encoder
+from loom.operators.encoders import class_directions, encode_pictures, picture_evidence, read_encoder
 from loom.operators.resize import resize_images
 from loom.session import read_table, work_dir
 from loom.sources.images import channel_first, luma, mirror, rgb_data, usable_images
@@ -137,6 +138,43 @@ def encode_sign_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def per_stored_value(gradient, channels):
+    """A gradient by three interleaved channels as one by the values that a picture stores."""
+    pixel = lambda p, c: F.get(gradient, 3 * p + c)
+    pixels = F.sequence(F.lit(0), (F.size(gradient) / 3 - 1).cast("int"))
+    return (
+        F.when(channels == 3, gradient)
+        .when(channels == 4, F.flatten(F.transform(pixels, lambda p: F.array(pixel(p, 0), pixel(p, 1), pixel(p, 2), F.lit(0.0)))))
+        .when(channels == 1, F.transform(pixels, lambda p: pixel(p, 0) + pixel(p, 1) + pixel(p, 2)))
+    )
+
+
+def sign_encoder_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stored value of a sign picture changes the evidence for its class: the inner product
+    of its encoder features with what sets the class's training pictures apart from all."""
+    layers = read_encoder(read_table(spark, data_dir, "image_encoder"), ENCODER)
+    directions = class_directions(encode_sign_images(spark, data_dir).where(F.col("split") == "train"), "class_id")
+    signs = usable_images(read_table(spark, data_dir, "sign_images")).select(
+        "image_id", "split", "class_id", F.col("image.channels").alias("channels"), F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"), rgb_data(F.col("image")).alias("rgb"))
+    found = picture_evidence(signs, layers, directions, "class_id", "rgb", "height", "width")
+    return found.select("image_id", "split", "class_id", "evidence", per_stored_value(F.col("gradient"), F.col("channels")).alias("gradient"))
+
+
+def sign_encoder_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-activation maps of the usable test pictures from the stored encoder's last layer, whose
+    gradient is what sets the training pictures of the class apart."""
+    features = encode_sign_images(spark, data_dir)
+    directions = class_directions(features.where(F.col("split") == "train"), "class_id")
+    ways = spark.createDataFrame([(c, d.tolist()) for c, d in directions.items()], "class_id int, gradients array<double>")
+    channels = len(read_encoder(read_table(spark, data_dir, "image_encoder"), ENCODER)[-1][0])
+    side = F.sqrt(F.size("features") / channels).cast("int")
+    maps = features.where(F.col("split") == "test").join(ways, "class_id").select(
+        "image_id", "class_id", F.col("features").alias("activations"), "gradients", F.lit(channels).alias("channels"),
+        side.alias("height"), side.alias("width"))
+    return scale_heatmap(grad_cam(maps)).select("image_id", "class_id", "height", "width", "heatmap")
+
+
 def sign_transfer_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic head fitted on the frozen encoder's features of the training pictures;
     predicts every usable test picture."""

@@ -10,13 +10,16 @@ from loom.plans import eval_jobs, face_jobs, graph_jobs, sign_jobs, tagging_jobs
 JVM_ONLY = [
     graph_jobs.heavy_hitter_triangles, graph_jobs.heavy_wedges, graph_jobs.two_hop_paths, graph_jobs.degree_ranking,
     graph_jobs.heavy_triangles_sigma_rule, graph_jobs.hub_triangle_participation, graph_jobs.directed_triangles_of,
-    text_jobs.word_cooccurrence, text_jobs.cooccurrence_top_pairs, text_jobs.json_schema_inventory,
+    text_jobs.word_cooccurrence, text_jobs.cooccurrence_top_pairs,
     eval_jobs.evaluate_runs, eval_jobs.confusion_matrix, eval_jobs.best_epochs, eval_jobs.run_leaderboard,
     face_jobs.emotion_train_val_split, face_jobs.first_k_per_class, face_jobs.emotion_grad_cam,
     tagging_jobs.tagging_report, tagging_jobs.token_vocabulary, tagging_jobs.vocabulary_coverage,
     sign_jobs.grayscale_sign_images, sign_jobs.random_flip_augment,
 ]
-BATCHED = [face_jobs.score_emotion_linear, face_jobs.input_gradients, sign_jobs.resize_sign_images, face_jobs.affine_augment]
+BATCHED = [
+    face_jobs.score_emotion_linear, face_jobs.input_gradients, sign_jobs.resize_sign_images, face_jobs.affine_augment,
+    text_jobs.json_schema_inventory,
+]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
