@@ -17,7 +17,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loom.operators.ranking import global_rank
@@ -97,11 +97,19 @@ def sigma_stats(degrees: DataFrame, k: float = 1.0) -> DataFrame:
 
 
 def quantile_stats(degrees: DataFrame, q: float = 0.9, rel_error: float = 0.01) -> DataFrame:
-    """One row: ``nodes`` and an approximate ``q`` quantile of degree (``threshold``).
+    """One row: ``nodes`` and the ``q`` quantile of degree (``threshold``).
 
     Uses Spark's mergeable quantile sketch with accuracy ``1 / rel_error``; the
-    returned value's rank is within ``rel_error * nodes`` of the exact rank.
+    returned value's rank is within ``rel_error * nodes`` of the exact rank. With
+    ``rel_error=0`` the value is exact: the first degree that a share ``q`` of the nodes does
+    not exceed, read off the running sum of the degree histogram. A graph of ``m`` edges has at most
+    ``2 sqrt(m)`` different degrees, so that sum is short.
     """
+    if not rel_error:
+        histogram = degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("n"))
+        summed = histogram.select("degree", F.sum("n").over(Window.orderBy("degree")).alias("reached"), F.sum("n").over(Window.partitionBy()).alias("nodes"))
+        enough = F.col("reached") >= F.greatest(F.lit(1), F.ceil(F.lit(float(q)) * F.col("nodes")))
+        return summed.agg(F.coalesce(F.max("nodes"), F.lit(0)).alias("nodes"), F.min(F.when(enough, F.col("degree"))).cast("long").alias("threshold"))
     accuracy = max(1, int(round(1.0 / rel_error)))
     return degrees.agg(
         F.count(F.lit(1)).alias("nodes"),

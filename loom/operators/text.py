@@ -5,7 +5,8 @@ line is first reduced to its distinct words with their counts (inside the row):
 two different words ``x < y`` add ``c_x * c_y`` pairs and a repeated word adds
 ``c (c - 1) / 2`` self-pairs. Each word of a line then emits only its pairs with
 the later words, so no row ever holds all of a line's pairs, and the final
-``groupBy`` combines pairs map-side before the single shuffle.
+``groupBy`` combines pairs map-side before they are shuffled. Lines are spread over all
+tasks first: they are far smaller than their pairs, and a small file may be a single split.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ def word_count(lines: DataFrame, line_col: str = "line", tokenizer=space_tokens)
 
 def word_cooccurrence(lines: DataFrame, line_col: str = "line", tokenizer=unicode_words) -> DataFrame:
     """``(word1, word2, n)`` with ``word1 <= word2``: pairs of token positions in the same line."""
-    terms = with_term_counts(lines.select(tokenizer(F.col(line_col)).alias("_tokens")), F.col("_tokens"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.select(F.col(line_col).alias("_line")).repartition(tasks)
+    terms = with_term_counts(spread.select(tokenizer(F.col("_line")).alias("_tokens")), F.col("_tokens"))
     # posexplode_outer: a plain explode makes Spark add a size(terms) > 0 filter and
     # push it below the projections, recomputing the sort inside every lambda call.
     per_term = terms.select("terms", F.posexplode_outer("terms").alias("i", "t"))

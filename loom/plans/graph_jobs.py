@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loom.operators import graph as G
 from loom.operators import components as K
 from loom.operators.pagerank import pagerank
-from loom.session import cut_lineage, read_table, work_dir
+from loom.session import checkpoint_root, cut_lineage, read_table, work_dir
 from loom.sources.edges import edge_endpoints, parse_delimited_edges, parse_edge_lines, rejected_edge_lines
 from loom.sources.sinks import write_csv, write_lines, write_triples
 
@@ -310,11 +310,10 @@ def directed_triangles_of(lines: DataFrame) -> DataFrame:
 
 
 def directed_heavy_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the rows as headerless CSV (replacing earlier output) and returns them."""
+    """Writes the rows as headerless CSV, replacing those of earlier runs, and returns them."""
     rows = directed_triangles_of(edge_lines(spark, data_dir))
-    path = os.path.join(work_dir(spark, "directed_heavy_triangles"), "csv")
-    write_csv(rows, path)
-    return spark.read.schema("a long, b long, c long").csv(path)
+    written = write_csv(rows, os.path.join(checkpoint_root(spark), "loom", "directed_heavy_triangles", "csv"))
+    return spark.read.schema("a long, b long, c long").csv(written)
 
 
 # ------------------------------------------------------------------ oracle SQL

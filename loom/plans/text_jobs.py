@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loom.functions.text import unicode_words
 from loom.operators import text as T
 from loom.session import cut_lineage, read_table, work_dir
-from loom.sources.json_lines import extract_fields, print_schema_tree, schema_inventory
+from loom.sources.json_lines import extract_fields, print_schema_tree, rejected_records, schema_inventory
 from loom.sources.sinks import write_lines
 
 
@@ -74,6 +74,12 @@ def json_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_inventory(json_records(spark, data_dir))
 
 
+def json_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the feed that gives no record, with the reason, for inspecting what the
+    other feed jobs leave out."""
+    return rejected_records(json_records(spark, data_dir).select("file", "line_no", "line"))
+
+
 def feed_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of the feed's texts per day of creation, with their share of the day's words.
 

@@ -30,14 +30,39 @@ def _no_constant(name: str):
 DECODER = json.JSONDecoder(parse_int=WholeNumber, parse_float=DecimalNumber, parse_constant=_no_constant)
 
 
-def parse_record(line: str | None) -> dict | None:
-    """The object that ``line`` holds, or ``None`` if it is anything else. Of a repeated
-    key the last value counts. Nesting beyond thousands of levels is not parsed."""
+def record_or_reason(line: str | None) -> dict | str:
+    """The object that ``line`` holds, or why it gives none. Of a repeated key the last value
+    counts. Nesting beyond thousands of levels can't be parsed."""
+    if not line or not line.strip():
+        return "empty"
     try:
-        value = DECODER.decode(line or "")
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, dict) else None
+        value = DECODER.decode(line)
+    except ValueError:
+        return "not JSON"
+    except RecursionError:
+        return "nested too deeply"
+    return value if isinstance(value, dict) else "not an object"
+
+
+def parse_record(line: str | None) -> dict | None:
+    """The object that ``line`` holds, or ``None`` if it is anything else."""
+    found = record_or_reason(line)
+    return found if isinstance(found, dict) else None
+
+
+def rejected_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The rows whose line gives no record, with the ``reason``: what the other readers of this
+    module leave out."""
+    plain = lines.drop("reason")
+    names, at = [*plain.columns, "reason"], plain.columns.index(line_col)
+
+    def reject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [record_or_reason(line.as_py()) for line in batch.column(at)]
+            reasons = pa.array([None if isinstance(f, dict) else f for f in found], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, reasons], names).filter(reasons.is_valid())
+
+    return plain.mapInArrow(reject, plain.withColumn("reason", F.lit(None).cast("string")).schema)
 
 
 def kind_of(value) -> str | None:
