@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loom.operators import cores
 from loom.operators import graph as G
 from loom.operators import components as K
 from loom.operators.pagerank import pagerank
@@ -228,6 +229,12 @@ def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("coefficient", F.when(pairs > 0, 2 * F.col("triangles") / pairs).otherwise(0.0))
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each node sits in the densely knit core of the graph: the largest k for which it
+    belongs to a part where every node has k neighbours."""
+    return cores.core_numbers(graph_edges(spark, data_dir))
+
+
 def node_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every node of the directed graph, with its numbers of links."""
     return pagerank(G.canonical_edges(parse_edge_lines(edge_lines(spark, data_dir)), directed=True))

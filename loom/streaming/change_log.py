@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -22,11 +22,12 @@ ATTEMPT_COL = "_attempt"
 COMPLETE = "_complete"
 
 
-def write_changes(changes: DataFrame, batch_id: int, path: str) -> str:
-    """Store one attempt of a micro-batch's changed rows; returns its folder."""
+def write_changes(changes: DataFrame, batch_id: int, path: str, folders: list[str] | None = None) -> str:
+    """Store one attempt of a micro-batch's changed rows; returns its folder. Rows are laid out
+    by the columns ``folders``, so that readers who filter by them skip the others."""
     attempt = f"run-{uuid.uuid4().hex}"
     target = os.path.join(path, f"{BATCH_COL}={int(batch_id)}", f"{ATTEMPT_COL}={attempt}")
-    changes.write.mode("errorifexists").parquet(target)
+    changes.write.mode("errorifexists").partitionBy(*(folders or [])).parquet(target)
     done = changes.sparkSession.range(1).select(F.lit(int(batch_id)).alias(BATCH_COL), F.lit(attempt).alias(ATTEMPT_COL))
     done.write.mode("append").parquet(os.path.join(path, COMPLETE))
     return target
@@ -48,11 +49,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """The newest row per key over all stored batches."""
+def read_current(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str, part: Column | None = None) -> DataFrame:
+    """The newest row per key over all stored batches, or over the ``part`` of the log for which a
+    condition holds."""
     complete = read_if_present(spark, os.path.join(path, COMPLETE))
     log = None if complete is None else read_if_present(spark, path)
     if log is None:
         return spark.createDataFrame([], schema)
+    log = log if part is None else log.where(part)
     latest = one_attempt_per_batch(log, complete).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

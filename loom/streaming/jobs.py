@@ -27,6 +27,7 @@ from loom.sources.json_lines import extract_fields
 from loom.streaming import change_log as C
 
 LINES_SCHEMA = "file string, line_no long, line string"
+RUN_FOLDERS = 64
 JSON_SCHEMA = "file string, line_no long, received_at timestamp, line string"
 BATCH_LOG_SCHEMA = (
     "run string, epoch int, split string, batch int, batch_size int, loss double, correct int, logged_at timestamp"
@@ -112,7 +113,11 @@ def current_json_text(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_training_history(spark: SparkSession, source: str, state_dir: str, trigger: dict | None = None, files_per_batch: int | None = None):
     """Keeps the latest record per batch in operator state and, after every
-    micro-batch, upserts the history rows of the epochs it touched."""
+    micro-batch, upserts the history rows of the epochs it touched.
+
+    Stored records lie in folders by a hash of their run. A micro-batch reads only the folders
+    of the runs it touched.
+    """
     batches_path = os.path.join(state_dir, "batches")
     history_path = os.path.join(state_dir, "history")
     log = read_stream(spark, source, BATCH_LOG_SCHEMA, files_per_batch)
@@ -120,10 +125,13 @@ def run_training_history(spark: SparkSession, source: str, state_dir: str, trigg
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Read the stored changes back rather than running the micro-batch plan twice.
-        changed = spark.read.parquet(C.write_changes(changed, batch_id, batches_path)).drop(C.ATTEMPT_COL, C.BATCH_COL)
+        dealt = changed.withColumn("_folder", F.pmod(F.xxhash64("run"), F.lit(RUN_FOLDERS)).cast("int"))
+        changed = spark.read.parquet(C.write_changes(dealt, batch_id, batches_path, ["_folder"]))
+        folders = [r[0] for r in changed.select("_folder").distinct().collect()]
         current = C.read_current(
             spark, batches_path, H.BATCH_KEY, ["loss", "batch_size", "correct", "logged_at"],
             "run string, epoch int, split string, batch int, loss double, batch_size int, correct int, logged_at timestamp",
+            F.col("_folder").isin(folders),
         )
         touched = changed.select(*H.EPOCH_KEY).distinct()
         rows = H.epoch_history(current.join(touched, H.EPOCH_KEY, "left_semi"))

@@ -9,7 +9,8 @@ The table folder holds four parts, the first three with one folder per run:
 
 Readers use finished runs only, so what a stopped run left behind never counts and its
 files are merged anew. ``compact_edges`` writes the edges of all runs so far as one, with
-one row per edge; readers then start from it. One process at a time may write to a table.
+one row per edge; readers then start from it. A merge does so itself after every few runs, so
+reading never combines many. One process at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from loom.sources.edges import parse_edge_lines, rejected_edge_lines
 from loom.streaming.change_log import read_if_present
 
 EDGE_SCHEMA = "src long, dst long, first_file string"
+MOST_RUNS = 16  # runs that readers combine before a merge compacts them
 
 
 def _new_run() -> str:
@@ -70,6 +72,9 @@ def merge_edge_files(lines: DataFrame, table_dir: str) -> int:
     for part, rows in {"edges": first, "quarantine": rejected, "files": new_files}.items():
         rows.write.parquet(os.path.join(table_dir, part, f"run={run}"))
     _commit(spark, table_dir, run)
+    last = _commits(spark, table_dir).orderBy(F.desc("number")).first()
+    if last.number - last.oldest + 1 >= MOST_RUNS:
+        compact_edges(spark, table_dir)
     return count
 
 

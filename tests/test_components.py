@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from loom.operators.components import connected_components
+from loom.operators.cores import core_numbers
 from loom.operators.pagerank import pagerank
 from loom.plans import graph_jobs
 
@@ -73,3 +74,29 @@ def test_pagerank_solves_its_equation(spark, links):
 
 def test_pagerank_of_no_links_is_empty(spark):
     assert pagerank(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def peeled(edges):
+    """Core numbers by taking away the node of lowest degree again and again."""
+    near = {}
+    for u, v in edges:
+        near.setdefault(u, set()).add(v)
+        near.setdefault(v, set()).add(u)
+    found, depth = {}, 0
+    while near:
+        node = min(near, key=lambda n: len(near[n]))
+        depth = max(depth, len(near[node]))
+        found[node] = depth
+        for other in near.pop(node):
+            near[other].discard(node)
+    return found
+
+
+@pytest.mark.parametrize("n", [12, 60])
+def test_core_numbers_equal_peeling(spark, n):
+    rng = random.Random(n)
+    edges = {tuple(sorted(rng.sample(range(n), 2))) for _ in range(4 * n)} | {(0, i) for i in range(1, n)} | {(900, 901)}
+    rows = core_numbers(spark.createDataFrame(sorted(edges), "src long, dst long")).collect()
+    assert {r.node: r.core for r in rows} == peeled(edges)
+    assert all(1 <= r.core <= r.degree for r in rows)
+    assert core_numbers(spark.createDataFrame([], "src long, dst long")).collect() == []

@@ -156,3 +156,14 @@ def test_running_word_count_picks_up_new_files(spark, scratch):
         assert {r["word"]: r["n"] for r in S.current_word_count(spark, state).collect()} == {"x": 1, "y": 2, "z": 1}
     finally:
         query.stop()
+
+
+def test_merges_compact_themselves(spark, scratch, monkeypatch):
+    monkeypatch.setattr(M, "MOST_RUNS", 3)
+    table = f"{scratch}/table"
+    for i in range(5):
+        lines = spark.createDataFrame([(f"{i}.txt", 1, f"1 {i + 2}"), (f"{i}.txt", 2, "7 8")], S.LINES_SCHEMA)
+        assert merge_edge_files(lines, table) == 1 and merge_edge_files(lines, table) == 0
+    last = M._commits(spark, table).orderBy("number").collect()[-1]
+    assert last.number - last.oldest < 3
+    assert sorted(map(tuple, current_edges(spark, table).collect())) == [(1, i + 2, f"{i}.txt") for i in range(5)] + [(7, 8, "0.txt")]
