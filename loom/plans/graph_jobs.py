@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import cores
+from loom.operators import communities as M
 from loom.operators import graph as G
 from loom.operators import components as K
 from loom.operators.pagerank import pagerank
@@ -221,6 +222,14 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.join(sizes, "component").select("node", "component", "nodes")
 
 
+def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every node, a group with many edges inside and few to others, named by its
+    smallest node, with its number of nodes."""
+    parts = cut_lineage(M.communities(graph_edges(spark, data_dir)), "graph_communities")
+    sizes = parts.groupBy("community").agg(F.count(F.lit(1)).alias("nodes"))
+    return parts.join(sizes, "community").select("node", "community", "nodes")
+
+
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node its triangles, and the share of its neighbour pairs that are joined."""
     edges = cut_lineage(graph_edges(spark, data_dir), "clustering_coefficients")
