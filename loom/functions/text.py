@@ -94,3 +94,9 @@ def with_term_counts(df: DataFrame, tokens: Column, out: str = "terms") -> DataF
             ),
         ),
     ).drop("_tc_s", "_tc_starts")
+
+
+def utc_time(text: Column) -> Column:
+    """The time that ``text`` names in the form ``2026-03-01T08:05:00Z``, or null."""
+    formed = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), text)
+    return F.try_to_timestamp(formed, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loom.session import read_table, table_path, work_dir
+from loom.streaming import feed
 from loom.streaming import jobs as S
 from loom.streaming.merge import current_edges, merge_edge_files
 
@@ -42,6 +43,14 @@ def streaming_json_text_extract(spark: SparkSession, data_dir: str) -> DataFrame
     return S.current_json_text(spark, state)
 
 
+def streaming_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's records by id, each in its newest version with its arrivals, kept current by a
+    streaming query that sets unreadable lines aside."""
+    state = work_dir(spark, "streaming_feed_records")
+    feed.run_feed_records(spark, _source(data_dir, "json_records"), state)
+    return feed.current_feed_records(spark, state)
+
+
 def streaming_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch history kept current by a streaming query over batch logs."""
     state = work_dir(spark, "streaming_training_history")
@@ -68,3 +77,27 @@ SELECT least(u, v) AS src, greatest(u, v) AS dst, min(file) AS first_file
 FROM parsed WHERE u IS NOT NULL AND v IS NOT NULL AND u <> v
 GROUP BY 1, 2
 """
+
+FEED_RECORDS_SQL = r"""
+WITH objects AS (SELECT * FROM json_records WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+lines AS (
+  SELECT *, TRY_CAST(json_extract_string(line, '$.id') AS BIGINT) AS record_id
+  FROM objects
+  WHERE json_type(line, '$.id') IN ('BIGINT', 'UBIGINT')
+     OR (json_type(line, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(line, '$.id'), '[0-9]+'))),
+newest AS (
+  SELECT *, min(received_at) OVER ids AS first_received, max(received_at) OVER ids AS last_received, count(*) OVER ids AS deliveries
+  FROM lines WHERE record_id IS NOT NULL
+  WINDOW ids AS (PARTITION BY record_id)
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, file DESC, line_no DESC) = 1),
+fields AS (
+  SELECT *, CASE WHEN json_type(line, '$.created_at') = 'VARCHAR' THEN json_extract_string(line, '$.created_at') END AS created
+  FROM newest)
+SELECT record_id,
+  CASE WHEN regexp_full_match(created, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN try_strptime(created, '%Y-%m-%dT%H:%M:%SZ') END AS created_at,
+  CASE WHEN json_type(line, '$.user.handle') = 'VARCHAR' THEN json_extract_string(line, '$.user.handle') END AS handle,
+  CASE WHEN json_type(line, '$.lang') = 'VARCHAR' THEN json_extract_string(line, '$.lang') END AS lang,
+  json_extract_string(line, '$.text') AS text,
+  first_received AT TIME ZONE 'UTC' AS first_received, last_received AT TIME ZONE 'UTC' AS last_received, deliveries
+FROM fields
+"""

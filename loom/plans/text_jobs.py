@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.functions.text import unicode_words
+from loom.functions.text import unicode_words, utc_time
 from loom.operators import text as T
 from loom.session import cut_lineage, read_table, work_dir
 from loom.sources.json_lines import extract_fields, print_schema_tree, rejected_records, schema_inventory
@@ -87,9 +87,9 @@ def feed_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     valid time of creation are left out.
     """
     records = extract_fields(json_records(spark, data_dir).select("line").distinct(), ["text", "created_at"], [])
-    stamp = F.when(F.col("created_at.text").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), F.col("created_at.text"))
+    created = F.col("created_at.text")
     dated = records.where("text.kind = 'string' AND created_at.kind = 'string'").select(
-        F.substring(F.when(F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ssX")).isNotNull(), stamp), 1, 10).cast("date").alias("day"),
+        F.substring(F.when(utc_time(created).isNotNull(), created), 1, 10).cast("date").alias("day"),
         F.explode(F.regexp_extract_all(F.lower("text.text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))).alias("word"))
     counts = dated.where("day IS NOT NULL").groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
     counts = cut_lineage(counts, "feed_word_trends")

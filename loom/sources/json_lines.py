@@ -82,30 +82,55 @@ def value_text(value) -> str | None:
 
 
 def to_json(value) -> str:
-    """Compact JSON of a parsed value, numbers as they were written."""
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{to_json(v)}" for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(to_json, value)) + "]"
-    return str(value) if isinstance(value, (WholeNumber, DecimalNumber)) else json.dumps(value, ensure_ascii=False)
-
-
-def extract_fields(lines: DataFrame, fields: list[str], keep: list[str], line_col: str = "line") -> DataFrame:
-    """One row per record: ``keep``, and each top-level field as ``struct<text, kind>``, both
-    null when it is absent or null."""
+    """Compact JSON of a parsed value, numbers as they were written, however deeply it is nested."""
+    written, left = [], [(False, value)]
+    while left:
+        done, item = left.pop()
+        if done or isinstance(item, (WholeNumber, DecimalNumber)):
+            written.append(item)
+        elif isinstance(item, dict):
+            parts = [p for k, v in item.items() for p in ((True, ","), (True, json.dumps(k, ensure_ascii=False) + ":"), (False, v))]
+            left += [(True, "}"), *reversed(parts[1:]), (True, "{")]
+        elif isinstance(item, list):
+            parts = [p for v in item for p in ((True, ","), (False, v))]
+            left += [(True, "]"), *reversed(parts[1:]), (True, "[")]
+        else:
+            written.append(json.dumps(item, ensure_ascii=False))
+    return "".join(written)
+
+
+def field_value(record: dict, path: str | tuple[str, ...]):
+    """The value of a top-level field, or that at the end of a path of nested ones; else ``None``."""
+    for name in (path,) if isinstance(path, str) else path:
+        record = record.get(name) if isinstance(record, dict) else None
+    return record
+
+
+def extract_fields(lines: DataFrame, fields: list[str | tuple[str, ...]], keep: list[str], line_col: str = "line",
+                   reason: str | None = None) -> DataFrame:
+    """One row per record: ``keep``, and each field as ``struct<text, kind>``, both null when it
+    is absent or null. A field is a top-level name, or a path of nested names, which gives a
+    column named by the last one.
+
+    Lines that give no record are left out. If ``reason`` names a column, they stay, with no
+    fields and the reason there; it is null for records.
+    """
     item = pa.struct([("text", pa.string()), ("kind", pa.string())])
-    names = [*keep, *fields]
+    columns = [f if isinstance(f, str) else f[-1] for f in fields]
+    names = [*keep, *columns, *([reason] if reason else [])]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [parse_record(line.as_py()) for line in batch.column(len(keep))]
-            at = pa.array([i for i, r in enumerate(records) if r is not None], pa.int64())
-            found = [r for r in records if r is not None]
-            values = [pa.array([{"text": value_text(r.get(f)), "kind": kind_of(r.get(f))} for r in found], item) for f in fields]
-            yield pa.RecordBatch.from_arrays([*[c.take(at) for c in batch.columns[:len(keep)]], *values], names)
+            found = [record_or_reason(line.as_py()) for line in batch.column(len(keep))]
+            reasons = pa.array([None if isinstance(f, dict) else f for f in found], pa.string())
+            values = [[field_value(r, f) for r in found] for f in fields]
+            values = [pa.array([{"text": value_text(v), "kind": kind_of(v)} for v in column], item) for column in values]
+            rows = pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *values, *([reasons] if reason else [])], names)
+            yield rows if reason else rows.filter(reasons.is_null())
 
     rows = lines.select(*keep, F.col(line_col).alias("_line"))
-    schema = rows.select(*keep, *[F.lit(None).cast("struct<text:string,kind:string>").alias(f) for f in fields]).schema
+    schema = rows.select(*keep, *[F.lit(None).cast("struct<text:string,kind:string>").alias(c) for c in columns],
+                         *([F.lit(None).cast("string").alias(reason)] if reason else [])).schema
     return rows.mapInArrow(extract, schema)
 
 

@@ -59,3 +59,19 @@ def read_current(spark: SparkSession, path: str, keys: list[str], values: list[s
     log = log if part is None else log.where(part)
     latest = one_attempt_per_batch(log, complete).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, after: int = -1) -> DataFrame:
+    """All rows of the batches later than ``after``, each batch once."""
+    complete = read_if_present(spark, os.path.join(path, COMPLETE))
+    log = None if complete is None else spark.read.schema(schema).parquet(path)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    return one_attempt_per_batch(log.where(F.col(BATCH_COL) > after), complete).drop(BATCH_COL, ATTEMPT_COL)
+
+
+def read_last(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, int]:
+    """The rows of the last batch and its number, -1 if there is none."""
+    complete = read_if_present(spark, os.path.join(path, COMPLETE))
+    last = -1 if complete is None else complete.agg(F.max(BATCH_COL)).first()[0]
+    return read_batches(spark, path, schema, after=last - 1), last

@@ -41,7 +41,8 @@ def read_stream(spark: SparkSession, source: str, schema: str | StructType, file
     return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str, trigger: dict | None):
+def process_stream(query_builder, checkpoint: str, trigger: dict | None):
+    """Starts the query; without a ``trigger``, waits until all that has arrived is processed."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     q = writer.start()
@@ -62,7 +63,7 @@ def run_word_count(spark: SparkSession, source: str, state_dir: str, trigger: di
     counts = os.path.join(state_dir, "counts")
     changes = word_count_query(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     builder = changes.writeStream.outputMode("update").foreachBatch(lambda df, i: C.write_changes(df, i, counts))
-    return _run(builder, os.path.join(state_dir, "checkpoint"), trigger)
+    return process_stream(builder, os.path.join(state_dir, "checkpoint"), trigger)
 
 
 def current_word_count(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def run_edge_degrees(spark: SparkSession, source: str, state_dir: str, trigger:
     degrees = os.path.join(state_dir, "degrees")
     changes = edge_degree_query(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     builder = changes.writeStream.outputMode("update").foreachBatch(lambda df, i: C.write_changes(df, i, degrees))
-    return _run(builder, os.path.join(state_dir, "checkpoint"), trigger)
+    return process_stream(builder, os.path.join(state_dir, "checkpoint"), trigger)
 
 
 def current_edge_degrees(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def run_json_extract(spark: SparkSession, source: str, state_dir: str, trigger:
     lines = read_stream(spark, source, JSON_SCHEMA, files_per_batch)
     texts = extract_fields(lines, ["text"], ["file", "line_no"]).select("file", "line_no", "text.text")
     builder = texts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(state_dir, "text"))
-    return _run(builder, os.path.join(state_dir, "checkpoint"), trigger)
+    return process_stream(builder, os.path.join(state_dir, "checkpoint"), trigger)
 
 
 def current_json_text(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def run_training_history(spark: SparkSession, source: str, state_dir: str, trigg
         C.write_changes(rows, batch_id, history_path)
 
     builder = latest.writeStream.outputMode("update").foreachBatch(upsert)
-    return _run(builder, os.path.join(state_dir, "checkpoint"), trigger)
+    return process_stream(builder, os.path.join(state_dir, "checkpoint"), trigger)
 
 
 def current_training_history(spark: SparkSession, state_dir: str) -> DataFrame:
