@@ -1,28 +1,32 @@
 """Exact top-k search by inner product, as a join over Voronoi cells.
 
-Queries are grouped by their nearest pivot. For a query q in a cell with pivot p and radius
-r, the score of a vector x lies within ``r * |x|`` of ``p . x``. A first pass over the data
-finds, for every cell, k + 1 ids of the highest lower bound; the last of these bounds is
-a score that each of its queries will reach. A second pass sends a vector only to cells where
-its upper bound reaches that score. There, blocks of queries and vectors are multiplied, and
-the best of all blocks remain.
-
-Blocks have a bounded size and a cell is spread over as many parts as its data needs, so
+Queries and data are grouped by their nearest pivot, of which there are more the more queries there
+are. A query lies within the radius r of its cell around the pivot p, and a vector within the
+radius R of its group around g, so every score between the two lies within
+``|p| R + r (|g| + R)`` of ``p . g``. These summaries tell which groups a cell needs at all.
+
+Among them, the score of a vector x lies within ``r |x|`` of ``p . x``. One pass finds, for every
+cell, k + 1 ids of the highest lower bound; the last of these bounds is a score that each of its
+queries will reach. The next pass sends a vector only to cells where its upper bound reaches that
+score. There, blocks of queries and vectors are multiplied, and the best of all blocks remain.
+
+Blocks have a bounded size and a cell is spread over as many parts as its groups need, so
 neither a full cell nor one very common vector burdens a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loom.session import cut_lineage
 
-PIVOTS = 8
+PIVOTS = 8  # at least; otherwise one for every block of queries
+MOST_PIVOTS = 2048  # every task holds all pivots
 QUERY_BLOCK = 512
 DATA_BLOCK = 2048
 PART_ROWS = 16384
@@ -67,6 +71,37 @@ def _highest(lows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return lows[kept], ids[kept]
 
 
+def _nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of every row, and the distance to it."""
+    cells = ((centres**2).sum(axis=1) - 2 * (matrix @ centres.T)).argmin(axis=1)
+    return cells, np.linalg.norm(matrix - centres[cells], axis=1)
+
+
+def _needed(groups: list[Row], radius: dict[tuple[int, int], float], centres: Callable[[int], np.ndarray],
+            k: int) -> tuple[dict[tuple[int, int], np.ndarray], dict[tuple[int, int], int]]:
+    """From summaries alone: the cells that need each group of data, and the parts of each cell.
+
+    A group is needed if its highest possible score reaches one that k + 1 ids are sure to have.
+    """
+    near: dict[tuple[int, int], list[int]] = {}
+    parts = {}
+    for dim in {g.dim for g in groups}:
+        own = [g for g in groups if g.dim == dim]
+        at, wide, ids, n = (np.array([g[c] for g in own]) for c in ("cell", "radius", "ids", "n"))
+        middle, norms = centres(dim)[at], np.linalg.norm(centres(dim), axis=1)
+        for cell in [c for d, c in radius if d == dim]:
+            reach = (norms[cell] * wide + radius[dim, cell] * (norms[at] + wide)) * (1 + 1e-9) + 1e-3
+            score = middle @ centres(dim)[cell]
+            order = np.argsort(reach - score, kind="stable")
+            enough = np.flatnonzero(np.cumsum(ids[order]) > k)
+            sure = (score - reach)[order[enough[0]]] if len(enough) else -np.inf
+            needed = score + reach >= sure
+            parts[dim, cell] = -(-int(n[needed].sum()) // PART_ROWS)
+            for group in at[needed].tolist():
+                near.setdefault((dim, group), []).append(cell)
+    return {group: np.array(cells) for group, cells in near.items()}, parts
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """``(query_id, rank, id_col, score)``: for each row where ``is_query`` holds, the ``k`` other
     rows of highest inner product, ties to the smaller id; all, if there are fewer.
@@ -79,8 +114,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = cut_lineage(vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & sound).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("query")), "neighbours")
-    queries, n = rows.where("query").groupBy("id").agg(F.min("vector").alias("vector")), rows.count()
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
+    queries = rows.where("query").groupBy("id").agg(F.min("vector").alias("vector"))
+    wanted = min(MOST_PIVOTS, max(PIVOTS, queries.count() // QUERY_BLOCK))
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for dim in {len(r.vector) for r in sample}:
         pivots[dim] = np.array([r.vector for r in sample if len(r.vector) == dim]).reshape(-1, dim)
@@ -92,47 +128,55 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         for batch in batches:
             for ids, matrix in _matrices(batch.column(0), batch.column(1)):
                 dim = matrix.shape[1]
-                gaps = np.stack([np.linalg.norm(matrix - c, axis=1) for c in centres(dim)], axis=1)
-                cells = gaps.argmin(axis=1)
+                cells, gaps = _nearest(matrix, centres(dim))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids), pa.array(np.full(len(ids), dim, np.int32)), pa.array(cells.astype(np.int32)), pa.array(gaps.min(axis=1)),
+                    pa.array(ids), pa.array(np.full(len(ids), dim, np.int32)), pa.array(cells.astype(np.int32)), pa.array(gaps),
                     pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * dim, matrix.ravel())], ["id", "dim", "cell", "gap", "vector"])
 
-    grouped = cut_lineage(queries.select("id", "vector").mapInArrow(
-        assign, "id long, dim int, cell int, gap double, vector array<double>"), "neighbours")
+    cells = "id long, dim int, cell int, gap double, vector array<double>"
+    grouped = cut_lineage(queries.select("id", "vector").mapInArrow(assign, cells), "neighbours")
+    data = cut_lineage(rows.select("id", "vector").mapInArrow(assign, cells).repartitionByRange("dim", "cell", "id").sortWithinPartitions(
+        "dim", "cell"), "neighbours")
     radius = {(r.dim, r.cell): r.radius for r in grouped.groupBy("dim", "cell").agg(F.max("gap").alias("radius")).collect()}
-
-    def bounds(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        dim, norms = matrix.shape[1], np.linalg.norm(matrix, axis=1)
-        for cell, centre in enumerate(centres(dim)):
-            if (dim, cell) in radius:
-                yield cell, matrix @ centre, norms * radius[dim, cell] * (1 + 1e-9) + 1e-3
+    groups = data.groupBy("dim", "cell", "id").agg(F.max("gap").alias("gap"), F.count(F.lit(1)).alias("n")).groupBy("dim", "cell").agg(
+        F.max("gap").alias("radius"), F.count(F.lit(1)).alias("ids"), F.sum("n").alias("n")).collect()
+    near, parts = _needed(groups, radius, centres, k)
+
+    def bounds(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per cell that needs a group of the batch: middle and reach of the scores of its vectors."""
+        dims, own = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("dim", "cell"))
+        cuts = np.flatnonzero((np.diff(dims, prepend=-1) != 0) | (np.diff(own, prepend=-1) != 0))
+        for start, end in zip(cuts, [*cuts[1:], len(own)]):
+            dim, needing = int(dims[start]), near.get((int(dims[start]), int(own[start])), ())
+            part = batch.slice(start, end - start)
+            for ids, matrix in _matrices(part.column("id"), part.column("vector")) if len(needing) else ():
+                norms, middles = np.linalg.norm(matrix, axis=1), centres(dim)[needing] @ matrix.T
+                for cell, middle in zip(needing.tolist(), middles):
+                    yield dim, cell, ids, matrix, middle, norms * radius[dim, cell] * (1 + 1e-9) + 1e-3
 
     def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for ids, matrix in _matrices(batch.column(0), batch.column(1)):
-                for cell, middle, reach in bounds(matrix):
-                    lows, names = best.get((matrix.shape[1], cell), (np.empty(0), np.empty(0, np.int64)))
-                    best[matrix.shape[1], cell] = _highest(np.concatenate([lows, middle - reach]), np.concatenate([names, ids]), k + 1)
+            for dim, cell, ids, _, middle, reach in bounds(batch):
+                lows, names = best.get((dim, cell), (np.empty(0), np.empty(0, np.int64)))
+                low = middle - reach
+                better = low > (lows[-1] if len(lows) > k else -np.inf)
+                if better.any():
+                    best[dim, cell] = _highest(np.concatenate([lows, low[better]]), np.concatenate([names, ids[better]]), k + 1)
         for (dim, cell), (lows, names) in best.items():
             yield pa.RecordBatch.from_arrays([pa.array([dim] * len(lows), pa.int32()), pa.array([cell] * len(lows), pa.int32()), pa.array(names),
                                               pa.array(lows)], ["dim", "cell", "id", "low"])
 
-    lows = rows.select("id", "vector").mapInArrow(reached, "dim int, cell int, id long, low double").groupBy("dim", "cell", "id").agg(
+    lows = data.mapInArrow(reached, "dim int, cell int, id long, low double").groupBy("dim", "cell", "id").agg(
         F.max("low").alias("low")).groupBy("dim", "cell").agg(F.get(F.sort_array(F.collect_list("low"), asc=False), F.lit(k)).alias("low")).collect()
     least = {(r.dim, r.cell): r.low for r in lows if r.low is not None}
-    parts = max(1, -(-n // PART_ROWS))
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, matrix in _matrices(batch.column(0), batch.column(1)):
-                dim = matrix.shape[1]
-                for cell, middle, reach in bounds(matrix):
-                    near = np.flatnonzero(middle + reach >= least.get((dim, cell), -np.inf))
-                    blocks = [near[i:i + DATA_BLOCK] for i in range(0, len(near), DATA_BLOCK)]
-                    for own in blocks:
-                        yield pa.RecordBatch.from_pylist([_block(dim, cell, int(ids[own[0]]) // 7 % parts, ids[own], matrix[own])], arrow)
+            for dim, cell, ids, matrix, middle, reach in bounds(batch):
+                kept = np.flatnonzero(middle + reach >= least.get((dim, cell), -np.inf))
+                for own in [kept[i:i + DATA_BLOCK] for i in range(0, len(kept), DATA_BLOCK)]:
+                    yield pa.RecordBatch.from_pylist([_block(dim, cell, int(ids[own[0]]) // 7 % parts[dim, cell], ids[own], matrix[own])], arrow)
 
     arrow = pa.schema([("dim", pa.int32()), ("cell", pa.int32()), ("part", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())])
 
@@ -143,12 +187,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                 own = batch.take(pa.array(np.flatnonzero((dims == dim) & (cells == cell))))
                 for ids, matrix in _matrices(own.column("id"), own.column("vector")):
                     for i in range(0, len(ids), QUERY_BLOCK):
-                        yield pa.RecordBatch.from_pylist([_block(dim, cell, 0, ids[i:i + QUERY_BLOCK], matrix[i:i + QUERY_BLOCK])], arrow)
+                        yield pa.RecordBatch.from_pylist([_block(dim, cell, parts[dim, cell], ids[i:i + QUERY_BLOCK], matrix[i:i + QUERY_BLOCK])], arrow)
 
-    data = rows.select("id", "vector").mapInArrow(replicate, BLOCK)
     sorted_queries = grouped.repartitionByRange("dim", "cell", "id").sortWithinPartitions("dim", "cell")
-    asked = sorted_queries.mapInArrow(gather, BLOCK).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    pairs = data.join(asked.withColumnsRenamed({"ids": "query_ids", "vectors": "queries"}), ["dim", "cell", "part"])
+    asked = sorted_queries.mapInArrow(gather, BLOCK).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
+    pairs = data.mapInArrow(replicate, BLOCK).join(asked.withColumnsRenamed({"ids": "query_ids", "vectors": "queries"}), ["dim", "cell", "part"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,7 @@
 """Top-k search against all scores, with ties, odd vectors and one very common vector."""
 
 import numpy as np
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from loom.llm import neighbours
@@ -18,7 +19,8 @@ def test_matches_brute_force(spark, monkeypatch):
         if q % 10 == 0:
             scores = sorted((-int(np.dot(v, w)), i) for i, w in rows if i != q and len(w) == len(v))[:5]
             expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)}
-    for part, block in ((16384, 2048), (200, 64)):
+    for part, block, pivots in ((16384, 2048, 8), (200, 64, 40)):
+        monkeypatch.setattr(neighbours, "PIVOTS", pivots)
         monkeypatch.setattr(neighbours, "PART_ROWS", part)
         monkeypatch.setattr(neighbours, "DATA_BLOCK", block)
         got = {tuple(r) for r in neighbours.top_k(table, F.col("vec_id") % 10 == 0, 5).collect()}
@@ -30,3 +32,13 @@ def test_repeated_queries_and_ids(spark):
     rows = [(0, [1.0])] * 40 + [(i, [float(i)]) for i in range(1, 9)] + [(8, [8.0])]
     found = neighbours.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 0, 5).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 8, 8), (2, 8, 8), (3, 7, 7), (4, 6, 6), (5, 5, 5)]
+
+
+def test_far_groups_are_not_needed():
+    """Two queries on opposite sides each need only the data on their own side."""
+    centres = np.array([[100.0, 0.0], [-100.0, 0.0]])
+    groups = [Row(dim=2, cell=0, radius=5.0, ids=50, n=50), Row(dim=2, cell=1, radius=5.0, ids=3, n=40000)]
+    near, parts = neighbours._needed(groups, {(2, 0): 1.0, (2, 1): 1.0}, lambda dim: centres, 2)
+    assert {g: c.tolist() for g, c in near.items()} == {(2, 0): [0], (2, 1): [1]} and parts == {(2, 0): 1, (2, 1): 3}
+    near, _ = neighbours._needed(groups, {(2, 0): 1.0, (2, 1): 1.0}, lambda dim: centres, 5)
+    assert near[2, 0].tolist() == [0, 1]  # three ids don't suffice for five neighbours
