@@ -1,6 +1,8 @@
 """Web archives (WARC): writing records with revisits, and reading them back safely.
 
-A WARC file is split at every line that starts a record header. A payload may hold such
+Archives of versions 1.0 and 1.1 are read; 1.1 is written.
+
+A WARC file is split wherever a record header may start. A payload may hold such
 a line itself, so each part is only a candidate: its header says where its successor must
 start. Following successors from the start of each file, by pointers that double their
 reach with every step, leaves the true records; other candidates are content of the
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from loom.session import cut_lineage, work_dir
 
 MAGIC = "WARC/1.1\r\n"
+SPLIT = "WARC/1."  # what the headers of all versions start with
 GAP = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -65,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, paylo
 
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     """The file parts between header lines, in file order by ``_block`` and ``_row``."""
-    raw = spark.read.option("lineSep", MAGIC).text(path)
+    raw = spark.read.option("lineSep", SPLIT).text(path)
     return raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_row"), F.col("value"))
 
@@ -83,9 +86,10 @@ def _described(parts: DataFrame, measures: Callable[[Column], dict[str, Column]]
     })
     block = split.withColumn("_block_bytes", F.substring(F.col("value").cast("binary"), F.col("_start") + 1, F.col("_content").cast("int")))
     http = F.substring_index(F.col("_block_bytes").cast("string"), GAP, 1)
-    payload = F.substring(F.col("_block_bytes"), F.octet_length(http) + len(GAP) + 1, F.lit(2**31 - 1))
+    after = F.substring(F.col("_block_bytes"), F.octet_length(http) + len(GAP) + 1, F.lit(2**31 - 1))
+    payload = F.when(F.lower(_field(F.col("_header"), "Content-Type")).startswith("application/http"), after).otherwise(F.col("_block_bytes"))
     return block.withColumn("_http", http).withColumns({
-        "size": F.col("_start") + F.col("_content") + len(MAGIC + GAP),
+        "size": F.col("_start") + F.col("_content") + len(SPLIT + GAP),
         "record_type": _field(F.col("_header"), "WARC-Type"),
         "record_id": _field(F.col("_header"), "WARC-Record-ID"),
         "refers_to": _field(F.col("_header"), "WARC-Refers-To"),
@@ -115,6 +119,7 @@ def read_archives(spark: SparkSession, path: str, measures: Callable[[Column], d
     """One row per record: ``file``, ``start``, header fields, and ``measures`` of its payload
     (the payload itself if not given).
 
+    The payload of an HTTP message is what follows its headers, that of any other record all of it.
     Reading a file ends at a record whose header gives no length. Header lines inside a
     payload are content, also where whole archives are nested.
     """
@@ -122,8 +127,8 @@ def read_archives(spark: SparkSession, path: str, measures: Callable[[Column], d
     found = _described(parts.withColumns({"_bytes": F.octet_length("value"), "_mark": F.xxhash64("value")}), measures).drop("value")
     found = cut_lineage(found, "warc")
     order = Window.partitionBy("file").orderBy("_block", "_row")
-    ends = F.sum(F.col("_bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = found.withColumn("start", ends - len(MAGIC)).where("start IS NOT NULL").withColumn("next", F.col("start") + F.col("size"))
+    ends = F.sum(F.col("_bytes") + len(SPLIT)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = found.withColumn("start", ends - len(SPLIT)).where("start IS NOT NULL").withColumn("next", F.col("start") + F.col("size"))
     placed = cut_lineage(placed, "warc")
     true = cut_lineage(reachable(placed.select("file", "start", "next")).withColumn("_true", F.lit(True)), "warc")
     owned = placed.join(true, ["file", "start"], "left").withColumn(
@@ -131,7 +136,7 @@ def read_archives(spark: SparkSession, path: str, measures: Callable[[Column], d
     owned = cut_lineage(owned, "warc")
     columns = [c for c in found.columns if c[0] != "_" and c != "size"]
     columns.insert(1, "start")
-    whole = F.col("size") <= F.col("_bytes") + len(MAGIC)
+    whole = F.col("size") <= F.col("_bytes") + len(SPLIT)
     records = owned.where(F.col("_true") & whole).select(columns)
     torn = owned.where(F.col("_true") & ~whole).select("file", F.col("start").alias("_record"))
     pieces = cut_lineage(owned.join(torn, ["file", "_record"]).select("file", "_record", "start", "_mark", "_bytes"), "warc")
@@ -142,7 +147,7 @@ def read_archives(spark: SparkSession, path: str, measures: Callable[[Column], d
     texts = cut_lineage(texts.groupBy("_mark", "_bytes").agg(F.first("value").alias("value")), "warc")
     joined = pieces.join(texts, ["_mark", "_bytes"]).groupBy("file", "_record").agg(
         F.sort_array(F.collect_list(F.struct("start", "value"))).alias("_all"))
-    again = joined.select("file", F.col("_record").alias("start"), F.array_join("_all.value", MAGIC).alias("value"))
+    again = joined.select("file", F.col("_record").alias("start"), F.array_join("_all.value", SPLIT).alias("value"))
     return records.unionByName(_described(again, measures).select(columns))
 
 

@@ -1,6 +1,7 @@
 """Archives written and read back, with payloads that look like archives themselves."""
 
 import base64
+import gzip
 import hashlib
 
 from pyspark.sql import functions as F
@@ -49,3 +50,18 @@ def test_small_payloads_are_all_responses_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "u", "aa"), (2, "u", "aa"), (3, "u", "b"), (4, "u", "b")], "page_id long, url string, html string")
     assert {r.page_id: r.refers_to for r in archive_pages(pages, least_bytes=2).collect()} == {1: None, 2: 1, 3: None, 4: None}
     assert archive_pages(pages.limit(0)).count() == 0
+
+
+def test_records_of_version_1_0(spark, tmp_path):
+    """A made-up archive as crawls publish it: gzip members, a description, then a page about archives."""
+    def part(kind, content_type, block):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: {content_type}\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
+
+    page = "about WARC/1.0 and WARC/1.\r\n" + record("inner") + part("response", "text/plain", "x")
+    parts = [part("warcinfo", "application/warc-fields", "software: none\r\n"),
+             part("response", "application/http; msgtype=response", "HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n" + page),
+             part("metadata", "application/warc-fields", "")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(p.encode()) for p in parts))
+    found = {r.record_type: (r.start, bytes(r.payload).decode()) for r in read_archives(spark, str(tmp_path / "a.warc.gz")).collect()}
+    assert found == {"warcinfo": (0, "software: none\r\n"), "response": (len(parts[0]), page), "metadata": (len(parts[0] + parts[1]), "")}
