@@ -27,6 +27,13 @@ def lists(column: pa.Array) -> list[np.ndarray]:
     return [v.values.to_numpy(zero_copy_only=False) for v in column]
 
 
+def sums_by_id(ids: np.ndarray, values: np.ndarray, cells: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each of the ids from 0 to ``cells``."""
+    width = values.shape[1]
+    at = (ids[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(at, values.ravel(), cells * width).reshape(cells, width)
+
+
 class Network:
     """Base of all networks. ``shapes`` names the weights.
 
@@ -193,7 +200,7 @@ class AttentionNetwork(Network):
 
     Items are the sum of both embeddings and a fixed code of their position. Each gathers from
     all items of its own row by attention with several heads, adds that to itself and is
-    classified. Rows are computed one by one, so nothing is padded.
+    classified. Only the attention is computed row by row, so nothing is padded.
     """
 
     output = {"classes": "array<int>", "attention": "array<array<double>>"}
@@ -215,37 +222,37 @@ class AttentionNetwork(Network):
         return items.transpose(1, 0, 2).reshape(items.shape[1], self.width)
 
     def forward(self, w: Weights, batch: pa.RecordBatch) -> tuple[np.ndarray, object]:
-        rows, scale = [], np.sqrt(self.width / self.heads)
-        for words, endings in zip(lists(batch.column("words")), lists(batch.column("endings"))):
-            x = w["_words"][words] + w["_endings"][endings] + self.positions(len(words))
-            ask, key, value = (self.split(x @ w[n]) for n in ("ask", "key", "value"))
-            shares = softmax(ask @ key.transpose(0, 2, 1) / scale)
-            gathered = self.joined(shares @ value)
-            rows.append((words, endings, x, ask, key, value, shares, gathered, x + gathered @ w["join"]))
-        return np.concatenate([r[-1] for r in rows]) @ w["out"] + w["bias"], rows
+        words, endings = lists(batch.column("words")), lists(batch.column("endings"))
+        ends = np.cumsum([0, *map(len, words)])
+        words, endings, places = np.concatenate(words), np.concatenate(endings), self.positions(max(map(len, words)))
+        x = w["_words"][words] + w["_endings"][endings] + places[np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))]
+        ask, key, value = (self.split(x @ w[n]) for n in ("ask", "key", "value"))
+        rows = [slice(a, b) for a, b in zip(ends, ends[1:])]
+        shares = [softmax(ask[:, r] @ key[:, r].transpose(0, 2, 1) / np.sqrt(self.width / self.heads)) for r in rows]
+        gathered = self.joined(np.concatenate([s @ value[:, r] for s, r in zip(shares, rows)], axis=1))
+        y = x + gathered @ w["join"]
+        return y @ w["out"] + w["bias"], (words, endings, x, ask, key, value, rows, shares, gathered, y)
 
     def backward(self, w: Weights, known: object, error: np.ndarray) -> Weights:
-        found, scale = {n: np.zeros(s) for n, s in self.shapes.items()}, np.sqrt(self.width / self.heads)
-        found["bias"], at = error.sum(axis=0), 0
-        for words, endings, x, ask, key, value, shares, gathered, y in known:
-            own = error[at:at + len(x)]
-            at += len(x)
-            found["out"] += y.T @ own
-            back = own @ w["out"].T
-            found["join"] += gathered.T @ back
-            inner = self.split(back @ w["join"].T)
-            of_shares = inner @ value.transpose(0, 2, 1)
-            of_scores = shares * (of_shares - (of_shares * shares).sum(axis=2, keepdims=True)) / scale
-            parts = {"ask": of_scores @ key, "key": of_scores.transpose(0, 2, 1) @ ask, "value": shares.transpose(0, 2, 1) @ inner}
-            for name, part in parts.items():
-                found[name] += x.T @ self.joined(part)
-                back = back + self.joined(part) @ w[name].T
-            np.add.at(found["_words"], words, back)
-            np.add.at(found["_endings"], endings, back)
-        return found
+        words, endings, x, ask, key, value, rows, all_shares, gathered, y = known
+        back = error @ w["out"].T
+        found = {"bias": error.sum(axis=0), "out": y.T @ error, "join": gathered.T @ back}
+        inner = self.split(back @ w["join"].T)
+        parts = {n: np.empty(ask.shape) for n in ("ask", "key", "value")}
+        for r, shares in zip(rows, all_shares):
+            of_shares = inner[:, r] @ value[:, r].transpose(0, 2, 1)
+            of_scores = shares * (of_shares - (of_shares * shares).sum(axis=2, keepdims=True)) / np.sqrt(self.width / self.heads)
+            parts["ask"][:, r] = of_scores @ key[:, r]
+            parts["key"][:, r] = of_scores.transpose(0, 2, 1) @ ask[:, r]
+            parts["value"][:, r] = shares.transpose(0, 2, 1) @ inner[:, r]
+        for name, part in parts.items():
+            part = self.joined(part)
+            found[name] = x.T @ part
+            back = back + part @ w[name].T
+        return found | {"_words": sums_by_id(words, back, len(w["_words"])), "_endings": sums_by_id(endings, back, len(w["_endings"]))}
 
     def found(self, flat: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
-        scores, rows = self.forward(self.named(flat), batch)
-        classes = np.split(scores.argmax(axis=1), np.cumsum([len(r[0]) for r in rows])[:-1])
-        attention = [r[-3].mean(axis=0).tolist() for r in rows]
+        scores, (*_, rows, shares, _, _) = self.forward(self.named(flat), batch)
+        tags = scores.argmax(axis=1)
+        classes, attention = [tags[r] for r in rows], [s.mean(axis=0).tolist() for s in shares]
         return [pa.array([c.tolist() for c in classes], pa.list_(pa.int32())), pa.array(attention, pa.list_(pa.list_(pa.float64())))]

@@ -67,6 +67,14 @@ def _update(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) ->
     state[0] -= rate * (state[1] / (1 - 0.9**step)) / (np.sqrt(state[2] / (1 - 0.999**step)) + 1e-8)
 
 
+def _step(network: Network, state: np.ndarray, batch: pa.RecordBatch, learn: bool, step: int, rate: float) -> np.ndarray:
+    """Rows, weight, loss and correct ones of a batch, from which ``state`` learns if asked to."""
+    sums = network.totals(state[0], batch, learn)
+    if learn:
+        _update(state, sums[4:] / sums[1], step, rate)
+    return sums[:4]
+
+
 def _pass(network: Network, rows: DataFrame, state: np.ndarray, epoch: int, batch_size: int, learn: bool, steps: int, rate: float) -> DataFrame:
     """A row per batch and, if the tasks ``learn``, one with the weights that each arrives at."""
     shared, split = rows.sparkSession.sparkContext.broadcast(state), "train" if learn else "val"
@@ -74,9 +82,7 @@ def _pass(network: Network, rows: DataFrame, state: np.ndarray, epoch: int, batc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, log, seen, task = shared.value.copy(), [], 0, TaskContext.get().partitionId()
         for number, batch in enumerate(_slices(batches, batch_size)):
-            size, weight, loss, correct, *gradient = network.totals(own[0], batch, learn)
-            if learn:
-                _update(own, np.array(gradient) / weight, steps + number + 1, rate)
+            size, weight, loss, correct = _step(network, own, batch, learn, steps + number + 1, rate)
             seen += batch.num_rows
             log.append((epoch, split, task, number, int(size), loss / weight, int(correct), None))
         if learn and log:
