@@ -125,72 +125,92 @@ class RecurrentNetwork(Network):
         sides = {k: v for s in "fb" for k, v in ((f"in_{s}", (size, width)), (f"again_{s}", (hidden, width)), (f"bias_{s}", (width,)))}
         super().__init__({"_words": (words, size), **sides, "out": (2 * hidden, classes), "bias": (classes,)})
 
-    def read(self, inputs: np.ndarray, again: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, list]:
-        """The sum of each row's states, and every step's values. ``inputs`` holds the items step by
-        step, ``active`` how many rows each step has."""
-        size = self.hidden
-        state, memory, total = np.zeros((3, active[0] if len(active) else 0, size))
-        steps, at = [], 0
+    def read(self, made: np.ndarray, again: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The sum of each row's states in both directions, and what ``unread`` needs. ``made`` holds
+        the inputs step by step and is overwritten, ``active`` says how many rows each step has."""
+        size, gated = self.hidden, self.gated
+        states, memories, shown = (np.empty((2, made.shape[1], size)) for _ in range(3)) if gated else (made, None, None)
+        state, memory, total = np.zeros((3, 2, active[0] if len(active) else 0, size))
+        if gated:  # a gate is (1 + tanh(x / 2)) / 2
+            made[..., :3 * size] *= 0.5
+            again = np.concatenate([again[..., :3 * size] * 0.5, again[..., 3 * size:]], axis=2)
+        at = 0
         for rows in active:
-            made, before, kept = inputs[at:at + rows] + state[:rows] @ again, state[:rows].copy(), memory[:rows].copy()
-            if self.gated:
-                gates, fresh = sigmoid(made[:, :3 * size]), np.tanh(made[:, 3 * size:])
-                memory[:rows] = gates[:, :size] * kept + gates[:, size:2 * size] * fresh
-                now = np.tanh(memory[:rows])
-                state[:rows] = gates[:, 2 * size:] * now
-                steps.append((before, kept, gates, fresh, now))
+            now = made[:, at:at + rows]
+            now += state[:, :rows] @ again
+            np.tanh(now, out=now)
+            if gated:
+                gates = now[..., :3 * size]
+                gates += 1
+                gates *= 0.5
+                memory = np.multiply(gates[..., :size], memory[:, :rows], out=memories[:, at:at + rows])
+                memory += gates[..., size:2 * size] * now[..., 3 * size:]
+                seen = np.tanh(memory, out=shown[:, at:at + rows])
+                state = np.multiply(gates[..., 2 * size:], seen, out=states[:, at:at + rows])
             else:
-                state[:rows] = np.tanh(made)
-                steps.append((before, state[:rows].copy()))
-            total[:rows] += state[:rows]
+                state = now
+            total[:, :rows] += state
             at += rows
-        return total, steps
+        return total, (active, made, states, memories, shown)
 
-    def unread(self, steps: list, again: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def unread(self, known: tuple, again: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of ``inputs`` and ``again`` from that of the sums of states."""
-        size, of_sum, error = self.hidden, error, np.zeros_like(error)
-        memory, found, total = np.zeros_like(error), [], np.zeros_like(again)
-        for before, *values in reversed(steps):
-            rows = len(before)
-            error[:rows] += of_sum[:rows]
+        active, made, states, memories, shown = known
+        size, of_sum, error, back = self.hidden, error, np.zeros_like(error), again.transpose(0, 2, 1)
+        ends = np.cumsum(active)
+        # Where each item's row had its item before; the first step has none.
+        before = np.arange(active[0] if len(active) else 0, made.shape[1]) - np.repeat(active[:-1], active[1:])
+
+        def earlier(values: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.zeros((2, made.shape[1] - len(before), size)), values[:, before]], axis=1)
+
+        if self.gated:
+            keep, take, show, fresh = (made[..., i * size:(i + 1) * size] for i in range(4))
+            slopes = np.stack([earlier(memories) * keep * (1 - keep), fresh * take * (1 - take), shown * show * (1 - show), take * (1 - fresh**2)], axis=2)
+            of_memory, memory = show * (1 - shown**2), np.zeros_like(error)
+        else:
+            slopes = 1 - states**2
+        for rows, end in zip(active[::-1], ends[::-1]):
+            step = slopes[:, end - rows:end]
+            own = error[:, :rows] + of_sum[:, :rows]
             if self.gated:
-                kept, gates, fresh, now = values
-                keep, take, show = gates[:, :size], gates[:, size:2 * size], gates[:, 2 * size:]
-                memory[:rows] += error[:rows] * show * (1 - now**2)
-                inner = np.concatenate([memory[:rows] * kept, memory[:rows] * fresh, error[:rows] * now], axis=1) * gates * (1 - gates)
-                made = np.concatenate([inner, memory[:rows] * take * (1 - fresh**2)], axis=1)
-                memory[:rows] *= keep
+                held = memory[:, :rows]
+                held += own * of_memory[:, end - rows:end]
+                step[:, :, :2] *= held[:, :, None]
+                step[:, :, 2] *= own
+                step[:, :, 3] *= held
+                held *= keep[:, end - rows:end]
             else:
-                made = error[:rows] * (1 - values[0]**2)
-            found.append(made)
-            total += before.T @ made
-            error[:rows] = made @ again.T
-        return np.concatenate(found[::-1]) if found else np.zeros((0, again.shape[1])), total
+                step *= own
+            np.matmul(step.reshape(2, rows, -1), back, out=error[:, :rows])
+        found = slopes.reshape(2, -1, again.shape[2]) if made.size else made
+        return found, earlier(states).transpose(0, 2, 1) @ found
 
     def forward(self, w: Weights, batch: pa.RecordBatch) -> tuple[np.ndarray, object]:
         ids = lists(batch.column("ids"))
         lengths = np.array([len(i) for i in ids])
         order = np.argsort(-lengths, kind="stable")
-        active = (lengths[:, None] > np.arange(lengths.max(initial=0))).sum(axis=0)
-        ends, sides = np.zeros((len(ids), 2 * self.hidden)), []
-        for side, name in enumerate("fb"):
-            rows = [ids[i][::-1] if side else ids[i] for i in order if len(ids[i])]
-            items = np.array([r[t] for t, n in enumerate(active) for r in rows[:n]], np.int64)
-            total, steps = self.read((w["_words"] @ w[f"in_{name}"] + w[f"bias_{name}"])[items], w[f"again_{name}"], active)
-            read = order[:len(total)]
-            ends[read, side * self.hidden:(side + 1) * self.hidden] = total / lengths[read, None]
-            sides.append((name, items, steps, read))
-        return ends @ w["out"] + w["bias"], (ends, sides, np.maximum(lengths, 1)[:, None])
+        order = order[lengths[order] > 0]
+        there = np.arange(lengths.max(initial=0))[:, None] < lengths[order]
+        items = np.zeros((2, there.sum()), np.int64)
+        for side in range(2):
+            table = np.zeros(there.shape[::-1], np.int64)
+            table[there.T] = np.concatenate([ids[i][::-1] if side else ids[i] for i in order]) if len(order) else 0
+            items[side] = table.T[there]
+        inputs = np.stack([(w["_words"] @ w[f"in_{s}"] + w[f"bias_{s}"])[i] for s, i in zip("fb", items)])
+        total, states = self.read(inputs, np.stack([w["again_f"], w["again_b"]]), there.sum(axis=1))
+        ends = np.zeros((len(ids), 2 * self.hidden))
+        ends[order] = np.concatenate(list(total / lengths[order, None]), axis=1)
+        return ends @ w["out"] + w["bias"], (ends, items, states, order, np.maximum(lengths, 1)[:, None])
 
     def backward(self, w: Weights, known: object, error: np.ndarray) -> Weights:
-        ends, sides, lengths = known
+        ends, items, states, order, lengths = known
         found = {"out": ends.T @ error, "bias": error.sum(axis=0), "_words": np.zeros_like(w["_words"])}
-        back = error @ w["out"].T / lengths
-        for side, (name, items, steps, order) in enumerate(sides):
-            made, again = self.unread(steps, w[f"again_{name}"], back[order, side * self.hidden:(side + 1) * self.hidden])
-            by_word = np.zeros((len(w["_words"]), made.shape[1]))
-            np.add.at(by_word, items, made)
-            found |= {f"again_{name}": again, f"bias_{name}": made.sum(axis=0), f"in_{name}": w["_words"].T @ by_word}
+        back = (error @ w["out"].T / lengths)[order]
+        made, again = self.unread(states, np.stack([w["again_f"], w["again_b"]]), np.stack([back[:, :self.hidden], back[:, self.hidden:]]))
+        for side, name in enumerate("fb"):
+            by_word = sums_by_id(items[side], made[side], len(w["_words"]))
+            found |= {f"again_{name}": again[side], f"bias_{name}": made[side].sum(axis=0), f"in_{name}": w["_words"].T @ by_word}
             found["_words"] += by_word @ w[f"in_{name}"].T
         return found
 

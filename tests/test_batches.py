@@ -23,7 +23,7 @@ def shortest(run, times=7):
     return min(found)
 
 
-@pytest.mark.parametrize("network", [AttentionNetwork(8192, 1024, 24, 2, 5)])
+@pytest.mark.parametrize("network", [AttentionNetwork(8192, 1024, 24, 2, 5), RecurrentNetwork(8192, 32, 16, 2, True)])
 def test_a_step_costs_no_more_than_gradient_and_update(network):
     ids = pa.array([[3, 1, 2], [5]], pa.list_(pa.int32()))
     one = isinstance(network, RecurrentNetwork)
@@ -31,3 +31,16 @@ def test_a_step_costs_no_more_than_gradient_and_update(network):
     state = np.stack([network.start(1), *np.zeros((2, network.size))])
     parts = shortest(lambda: network.totals(state[0], batch, True)) + shortest(lambda: _update(state, state[0], 1, 0.0))
     assert shortest(lambda: _step(network, state, batch, True, 1, 0.0)) < 2.5 * parts
+
+
+def test_rows_read_together_equal_rows_read_alone():
+    draw = np.random.default_rng(4)
+    rows = [draw.integers(0, 50, n).tolist() for n in (7, 0, 1, 12, 7)]
+    for gated in (False, True):
+        network = RecurrentNetwork(50, 8, 4, 2, gated)
+        weights, totals = network.start(3), 0
+        for row in [[r] for r in rows] + [rows]:
+            batch = pa.RecordBatch.from_pydict({"ids": pa.array(row, pa.list_(pa.int32())), "label": pa.array([1] * len(row))})
+            found = network.totals(weights, batch, True)
+            totals = totals + found if len(row) == 1 else totals - found
+        assert np.abs(totals).max() < 1e-12
