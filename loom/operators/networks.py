@@ -88,15 +88,21 @@ class Network:
 
 
 class DenseNetwork(Network):
-    """Classes from the array column ``x``, through hidden layers of the given widths."""
+    """Classes from the array column ``x``, through hidden layers of the given widths.
 
-    def __init__(self, inputs: int, hidden: tuple[int, ...], classes: int):
+    With ``levels``, ``x`` holds bytes, and -128 to 127 stand for these 256 numbers in turn, so that
+    pictures stay small where rows are stored and dealt.
+    """
+
+    def __init__(self, inputs: int, hidden: tuple[int, ...], classes: int, levels: np.ndarray | None = None):
+        self.levels = levels
         widths = [inputs, *hidden, classes]
         self.depth = len(widths) - 1
         super().__init__({k: v for i in range(self.depth) for k, v in ((f"w{i}", (widths[i], widths[i + 1])), (f"b{i}", (widths[i + 1],)))})
 
     def forward(self, w: Weights, batch: pa.RecordBatch) -> tuple[np.ndarray, object]:
-        layers = [np.stack(lists(batch.column("x"))).astype(np.float64)]
+        x = np.stack(lists(batch.column("x")))
+        layers = [x.astype(np.float64) if self.levels is None else self.levels[x.astype(np.int16) + 128]]
         for i in range(self.depth):
             made = layers[-1] @ w[f"w{i}"] + w[f"b{i}"]
             layers.append(np.maximum(made, 0) if i < self.depth - 1 else made)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +37,15 @@ def train_emotion_checkpoints(spark: SparkSession, data_dir: str, epochs: int =
     """A class-weighted emotion classifier trained epoch by epoch; predictions for the test faces by
     the weights of the lowest validation loss and by those of the highest validation accuracy."""
     base = work_dir(spark, "train_emotion_checkpoints")
-    x = F.transform("pixels", lambda v: (v / 255.0 - 0.5) / 0.5).cast("array<float>")
+    x = F.transform("pixels", lambda v: (v - 128).cast("tinyint"))
     faces = face_jobs.valid_faces(spark, data_dir).select("row_id", "usage", F.col("emotion").alias("label"), x.alias("x"))
     parts = face_jobs.emotion_train_val_split(spark, data_dir).select("row_id", F.col("part").alias("split"))
     rows = faces.where(F.col("usage") == face_jobs.TRAIN_USAGE).join(parts, "row_id")
     rows = cut_lineage(rows.select(F.col("row_id").alias("key"), "split", "label", "x"), "train_emotion_checkpoints")
     weights = class_weights(rows.where("split = 'train'"), "label", EMOTIONS).select("label", "weight")
     weighted = cut_lineage(rows.join(weights, "label", "left").fillna(1.0, ["weight"]), "train_emotion_checkpoints")
-    network = DenseNetwork(48 * 48, (), EMOTIONS)
+    levels = ((np.arange(256) / 255.0 - 0.5) / 0.5).astype(np.float32).astype(np.float64)
+    network = DenseNetwork(48 * 48, (), EMOTIONS, levels)
     found = train(network, weighted, epochs, 64, rate=0.002, patience=patience, name="train_emotion_checkpoints")
     keep_training(spark, base, found)
     test, path = faces.where(F.col("usage") != face_jobs.TRAIN_USAGE), os.path.join(base, "predictions")

@@ -44,3 +44,12 @@ def test_rows_read_together_equal_rows_read_alone():
             found = network.totals(weights, batch, True)
             totals = totals + found if len(row) == 1 else totals - found
         assert np.abs(totals).max() < 1e-12
+
+
+def test_pictures_as_bytes_teach_the_same():
+    values, draw = np.linspace(-1, 1, 256), np.random.default_rng(2)
+    pixels, label = draw.integers(0, 256, (9, 30)), pa.array(draw.integers(0, 3, 9))
+    small = pa.RecordBatch.from_pydict({"x": pa.array((pixels - 128).tolist(), pa.list_(pa.int8())), "label": label})
+    large = pa.RecordBatch.from_pydict({"x": pa.array(values[pixels].tolist()), "label": label})
+    plain = DenseNetwork(30, (), 3)
+    assert (DenseNetwork(30, (), 3, values).totals(plain.start(1), small, True) == plain.totals(plain.start(1), large, True)).all()
