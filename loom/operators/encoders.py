@@ -44,30 +44,37 @@ def respond(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.nd
     set to 0, as ``(channel, row, 2, column, 2)`` blocks."""
     channels, height, width = picture.shape
     framed = np.pad(picture, ((0, 0), (1, 1), (1, 1)))
-    total = np.repeat(bias[:, None], height * width, axis=1)
+    near = np.empty((3, 3, *picture.shape), picture.dtype)
     for y in range(3):
         for x in range(3):
-            total += filters[:, :, y, x] @ framed[:, y:y + height, x:x + width].reshape(channels, -1)
-    return np.maximum(total, 0).reshape(len(bias), height // 2, 2, width // 2, 2)
+            near[y, x] = framed[:, y:y + height, x:x + width]
+    total = filters.transpose(0, 2, 3, 1).reshape(len(bias), -1) @ near.reshape(9 * channels, -1)
+    total += bias[:, None]
+    return np.maximum(total, 0, out=total).reshape(len(bias), height // 2, 2, width // 2, 2)
 
 
-def convolve(picture: np.ndarray, bias: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """One layer: the largest response of every 2x2 block."""
-    return respond(picture, bias, filters).max(axis=(2, 4))
+def largest(blocks: np.ndarray) -> np.ndarray:
+    """The largest response of every 2x2 block."""
+    rows = np.maximum(blocks[:, :, 0], blocks[:, :, 1])
+    return np.maximum(rows[..., 0], rows[..., 1])
 
 
-def convolve_back(blocks: np.ndarray, filters: np.ndarray, error: np.ndarray) -> np.ndarray:
-    """Gradient of a layer's input from that of its output. Only the largest response of a block
-    passes it on, the first of equal ones, and none that is 0."""
+def convolve_back(blocks: np.ndarray, best: np.ndarray, filters: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """Gradient of a layer's input from that of its output ``best``. Only the largest response of a
+    block passes it on, the first of equal ones, and none that is 0."""
     channels, rows, _, columns, _ = blocks.shape
-    flat = blocks.transpose(0, 1, 3, 2, 4).reshape(channels, rows, columns, 4)
-    passed = np.zeros_like(flat)
-    np.put_along_axis(passed, flat.argmax(axis=3)[..., None], (error * (flat.max(axis=3) > 0))[..., None], axis=3)
-    passed = passed.reshape(channels, rows, columns, 2, 2).transpose(0, 1, 3, 2, 4).reshape(channels, -1)
+    passed, left = np.empty(blocks.shape, error.dtype), error * (best > 0)
+    for y in range(2):
+        for x in range(2):
+            own = left * (blocks[:, :, y, :, x] == best)
+            passed[:, :, y, :, x] = own
+            left -= own
+    parts = filters.transpose(2, 3, 1, 0).reshape(-1, channels) @ passed.reshape(channels, -1)
+    parts = parts.reshape(3, 3, -1, 2 * rows, 2 * columns)
     found = np.zeros((filters.shape[1], 2 * rows + 2, 2 * columns + 2), passed.dtype)
     for y in range(3):
         for x in range(3):
-            found[:, y:y + 2 * rows, x:x + 2 * columns] += (filters[:, :, y, x].T @ passed).reshape(-1, 2 * rows, 2 * columns)
+            found[:, y:y + 2 * rows, x:x + 2 * columns] += parts[y, x]
     return found[:, 1:-1, 1:-1]
 
 
@@ -83,7 +90,7 @@ def encode_picture(data: np.ndarray, height: int, width: int, layers: Layers) ->
     """Features of one picture."""
     picture = resized(data, height, width)[0].astype(layers[0][1].dtype)
     for bias, filters in layers:
-        picture = convolve(picture, bias, filters)
+        picture = largest(respond(picture, bias, filters))
     return picture.reshape(-1).astype(np.float64)
 
 
@@ -92,11 +99,12 @@ def evidence_gradient(data: np.ndarray, height: int, width: int, layers: Layers,
     picture, rows, columns = resized(data, height, width)
     picture, seen = picture.astype(layers[0][1].dtype), []
     for bias, filters in layers:
-        seen.append(respond(picture, bias, filters))
-        picture = seen[-1].max(axis=(2, 4))
+        blocks = respond(picture, bias, filters)
+        picture = largest(blocks)
+        seen.append((blocks, picture))
     error = direction.reshape(picture.shape).astype(picture.dtype)
-    for blocks, (_, filters) in zip(reversed(seen), reversed(layers)):
-        error = convolve_back(blocks, filters, error)
+    for (blocks, best), (_, filters) in zip(reversed(seen), reversed(layers)):
+        error = convolve_back(blocks, best, filters, error)
     found = np.stack([rows.T @ error[c] @ columns for c in range(3)], axis=2) / (255.0 * DEVIATION)
     return float(picture.reshape(-1).astype(np.float64) @ direction), found.reshape(-1)
 

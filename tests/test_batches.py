@@ -53,3 +53,21 @@ def test_pictures_as_bytes_teach_the_same():
     large = pa.RecordBatch.from_pydict({"x": pa.array(values[pixels].tolist()), "label": label})
     plain = DenseNetwork(30, (), 3)
     assert (DenseNetwork(30, (), 3, values).totals(plain.start(1), small, True) == plain.totals(plain.start(1), large, True)).all()
+
+
+def plain_layer(picture, bias, filters):
+    """The responses of a layer, one filter position after the other."""
+    _, height, width = picture.shape
+    framed, total = np.pad(picture, ((0, 0), (1, 1), (1, 1))), np.repeat(bias[:, None], height * width, axis=1)
+    for y in range(3):
+        for x in range(3):
+            total += filters[:, :, y, x] @ framed[:, y:y + height, x:x + width].reshape(len(picture), -1)
+    return np.maximum(total, 0).reshape(len(bias), height // 2, 2, width // 2, 2).max(axis=(2, 4))
+
+
+def test_encoder_layers_are_right_and_quick():
+    draw = np.random.default_rng(8)
+    picture, bias, filters = (draw.normal(size=s).astype(np.float32) for s in ((3, 224, 224), (8,), (8, 3, 3, 3)))
+    layer = lambda: E.largest(E.respond(picture, bias, filters))
+    assert layer() == pytest.approx(plain_layer(picture, bias, filters), abs=1e-4)
+    assert shortest(layer) < 0.75 * shortest(lambda: plain_layer(picture, bias, filters))
