@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-SLICE_ROWS = 1024
+SLICE_ROWS = 64
 
 
 @dataclass(frozen=True)

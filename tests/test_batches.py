@@ -71,3 +71,30 @@ def test_encoder_layers_are_right_and_quick():
     layer = lambda: E.largest(E.respond(picture, bias, filters))
     assert layer() == pytest.approx(plain_layer(picture, bias, filters), abs=1e-4)
     assert shortest(layer) < 0.75 * shortest(lambda: plain_layer(picture, bias, filters))
+
+
+class Direct:
+    """Stands in for a DataFrame and hands out the function that its tasks would run."""
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def most_memory(run, batch):
+    """The most MB in use while the results of a large batch are passed on one by one."""
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in run(iter([batch]))) == batch.num_rows
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def made_up(rows, size):
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * size, dtype=np.int32) % 256), size).cast(pa.list_(pa.int32()))
+
+
+def test_overlays_of_a_large_batch_need_little_memory():
+    ids = pa.array(np.arange(1500))
+    batch = pa.RecordBatch.from_pydict({"map_id": ids, "row_id": ids, "target_class": ids.cast(pa.int32()), "heat": made_up(1500, 36), "pixels": made_up(1500, 2304)})
+    assert most_memory(overlay_heatmaps(Direct(), "heat", 6, 6, "pixels", 48, 48), batch) < 30
