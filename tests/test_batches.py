@@ -98,3 +98,8 @@ def test_overlays_of_a_large_batch_need_little_memory():
     ids = pa.array(np.arange(1500))
     batch = pa.RecordBatch.from_pydict({"map_id": ids, "row_id": ids, "target_class": ids.cast(pa.int32()), "heat": made_up(1500, 36), "pixels": made_up(1500, 2304)})
     assert most_memory(overlay_heatmaps(Direct(), "heat", 6, 6, "pixels", 48, 48), batch) < 30
+
+
+def test_jitter_of_a_large_batch_needs_little_memory():
+    batch = pa.RecordBatch.from_pydict({"row_id": pa.array(np.arange(1500)), "pixels": made_up(1500, 2304)})
+    assert most_memory(color_jitter_augment(Direct(), "pixels", 2304, 1, 0), batch) < 30
