@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from loom.operators.components import connected_components
-from loom.operators.cores import core_numbers
+from loom.operators.cores import _supported, _told, core_numbers
 from loom.operators.pagerank import pagerank
 from loom.plans import graph_jobs
+from loom.session import cut_by_key
 
 
 def union_find(edges):
@@ -100,3 +101,13 @@ def test_core_numbers_equal_peeling(spark, n):
     assert {r.node: r.core for r in rows} == peeled(edges)
     assert all(1 <= r.core <= r.degree for r in rows)
     assert core_numbers(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def test_only_news_of_core_numbers_is_shuffled(spark):
+    links = cut_by_key(spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "node long, other long"), "node")
+    values = cut_by_key(spark.createDataFrame([(1, 1, None), (2, 1, 2), (3, 1, 1)], "node long, core long, before long"), "node")
+    news = _told(links, values, 8)
+    assert sorted(tuple(r) for r in news.collect()) == [(1, 1, 2, 1), (2, 1, None, 1), (3, 1, 2, 1)]
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(news) == 1
+    assert shuffles(_supported(cut_by_key(news, "node")).join(values.hint("merge"), "node")) == 0
