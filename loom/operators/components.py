@@ -18,9 +18,14 @@ from loom.session import cut_lineage
 
 
 def _hang(links: DataFrame, node: str, other: str) -> DataFrame:
-    """Links from ``other`` to the smallest node that ``node`` knows, itself included."""
+    """Distinct links from ``other`` to the smallest node that ``node`` knows, itself included.
+
+    In the end one node has a link to every other of its component. Its links pass by a hash table of
+    smallest neighbours and are dealt out again before duplicates go, so no task has to hold them.
+    """
     lowest = cut_lineage(links.groupBy(node).agg(F.least(F.min(other), F.col(node)).alias("_low")), "components")
-    return links.join(lowest, node).select(F.col(other).alias("_down"), F.col("_low").alias("_up"))
+    hung = links.join(lowest.hint("shuffle_hash"), node).select(F.col(other).alias("_down"), F.col("_low").alias("_up"))
+    return hung.where("_down > _up").repartition("_down").distinct()
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -39,10 +44,9 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
             break
         before = (size, mark)
         both = links.union(links.select(F.col("_up"), F.col("_down"))).where("_down != _up")
-        larger = _hang(both, "_down", "_up").where("_down > _up").distinct()
-        larger = cut_lineage(larger, "components")
+        larger = cut_lineage(_hang(both, "_down", "_up"), "components")
         lowest = larger.groupBy("_down").agg(F.min("_up").alias("_up"))
-        smaller = _hang(larger, "_down", "_up").where("_down > _up")
+        smaller = _hang(larger, "_down", "_up")
         links = cut_lineage(smaller.union(lowest).distinct(), "components")
     roots = links.select(F.col("_down").alias("node"), F.col("_up").alias("component"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

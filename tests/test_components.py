@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loom.operators.components import connected_components
+from loom.operators.components import _hang, connected_components
 from loom.operators.cores import _supported, _told, core_numbers
 from loom.operators.pagerank import pagerank
 from loom.plans import graph_jobs
@@ -43,6 +43,15 @@ def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_links_of_a_hub_are_neither_sorted_nor_gathered(spark):
+    links = spark.createDataFrame([(i, 0) for i in range(1, 9)] + [(9, 8)], "_down long, _up long")
+    hung = _hang(links, "_up", "_down")
+    assert sorted(map(tuple, hung.collect())) == [(i, 0) for i in range(1, 9)] + [(9, 8)]
+    plan = _hang(links, "_up", "_down")._jdf.queryExecution().executedPlan().toString()
+    dealt, joined = plan.index("REPARTITION_BY_COL"), plan.index("ShuffledHashJoin")
+    assert "Sort" not in plan and "Aggregate" not in plan[dealt:joined]
+
+
 def test_parts_of_the_edge_files_carry_their_size(spark, tiny_dir):
     edges = [tuple(r) for r in graph_jobs.graph_edges(spark, tiny_dir).collect()]
     parts = union_find(edges)
