@@ -11,7 +11,8 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loom.operators.linear import map_batches, matrix_list
 from loom.operators.resize import resample_matrix
@@ -21,9 +22,16 @@ def row_rng(seed: int, epoch: int, row_id: int, op: str) -> np.random.Generator:
     return np.random.default_rng([int(seed) & 0xFFFFFFFF, int(epoch), int(row_id) & 0xFFFFFFFFFFFFFFFF, zlib.crc32(op.encode())])
 
 
+def as_bytes(pixels: Column) -> Column:
+    """Values 0 to 255 less 128, one byte each: a batch of pictures takes a quarter of the memory."""
+    return F.transform(pixels, lambda v: (v - 128).cast("tinyint"))
+
+
 def _pictures(batch: pa.RecordBatch, col: str, size: int) -> np.ndarray:
-    flat = batch.column(col).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(batch.num_rows, size)
+    """One picture a row, given as numbers or ``as_bytes``."""
+    flat = batch.column(col).flatten()
+    values = flat.to_numpy(zero_copy_only=False).astype(np.float64) + (128 if flat.type == pa.int8() else 0)
+    return values.reshape(batch.num_rows, size)
 
 
 def bilinear_sample(img: np.ndarray, ys: np.ndarray, xs: np.ndarray, fill: float = 0.0) -> np.ndarray:

@@ -11,6 +11,7 @@ from loom.operators import encoders as E
 from loom.operators.augment import color_jitter_augment, overlay_heatmaps
 from loom.operators.networks import AttentionNetwork, DenseNetwork, RecurrentNetwork
 from loom.operators.training import _step, _update
+from loom.plans import face_jobs
 
 
 def shortest(run, times=7):
@@ -103,3 +104,12 @@ def test_overlays_of_a_large_batch_need_little_memory():
 def test_jitter_of_a_large_batch_needs_little_memory():
     batch = pa.RecordBatch.from_pydict({"row_id": pa.array(np.arange(1500)), "pixels": made_up(1500, 2304)})
     assert most_memory(color_jitter_augment(Direct(), "pixels", 2304, 1, 0), batch) < 30
+
+
+def test_training_pictures_take_a_byte_a_pixel(spark, small_dir):
+    faces, small = (rows(spark, small_dir) for rows in (face_jobs.training_faces, face_jobs.training_pictures))
+    assert small.dtypes == [("row_id", "bigint"), ("pixels", "array<tinyint>")]
+    for job in (face_jobs.affine_augment, face_jobs.color_jitter_augment, face_jobs.cutout_noise_augment):
+        assert "tinyint" in job(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+    jittered = (color_jitter_augment(table, "pixels", 2304, 1, 0).orderBy("row_id").collect() for table in (faces, small))
+    assert next(jittered) == next(jittered) != []
