@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from loom.operators.communities import communities, modularity
+from loom.operators.communities import _pass, communities, modularity
 from loom.plans import graph_jobs
+from loom.session import cut_by_key, shuffle_parts
 from test_components import union_find
 
 
@@ -78,3 +80,30 @@ def test_edge_files(spark, tiny_dir):
 def test_no_edges(spark):
     table = spark.createDataFrame([], "src long, dst long")
     assert communities(table).collect() == [] and modularity(table, communities(table)) == 0
+
+
+def shuffled_rows(plan):
+    """Rows that the shuffles of an executed physical plan wrote; a reused one counts once."""
+    name = plan.getClass().getSimpleName()
+    if name.startswith("Reused"):
+        return 0
+    below = [plan.executedPlan()] if name == "AdaptiveSparkPlanExec" else [plan.plan()] if name.endswith("QueryStageExec") else [
+        plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(map(shuffled_rows, below))
+
+
+def test_a_pass_shuffles_each_link_once(spark):
+    parts, before = shuffle_parts(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    ids = spark.range(100).select(F.col("id").alias("node"))
+    links = ids.join(ids.toDF("other"), F.col("node") != F.col("other")).withColumn("weight", F.lit(1).cast("long"))
+    links = cut_by_key(links.repartition(parts, "node"), "node")
+    nodes = cut_by_key(ids.selectExpr("node", "99L AS degree", "node AS community", "false AS moved").repartition(parts, "node"), "node")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _pass(links, nodes, 9900, 0, parts)
+        assert len(found.collect()) == 100
+        active = nodes.where(F.pmod(F.xxhash64("node", F.lit(0)), F.lit(2)) == 0).count()
+        assert 99 * active <= shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 99 * active + 5 * 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
